@@ -27,7 +27,7 @@ def trim_spaces(c: ColumnOrName) -> Column:
 def digits_to_long(text: ColumnOrName) -> Column:
     """BIGINT of a string of one or more ASCII digits; NULL if not digits or too large."""
     t = _col(text)
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
 
 
 def normalize_primary_code(code: ColumnOrName) -> Column:
@@ -58,7 +58,7 @@ def parse_scan_code(field: ColumnOrName) -> Column:
 def parse_facings(field: ColumnOrName) -> Column:
     """Scan line facings field -> INT (optional leading minus) or NULL if unusable/missing."""
     t = trim_spaces(field)
-    return F.when(t.rlike("^-?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast("int"))
 
 
 def is_marker(code: ColumnOrName, markers: Iterable[int] = SHELF_MARKERS) -> Column:

@@ -12,7 +12,11 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-END_OF_DAY = F.expr("INTERVAL '23:59:59' HOUR TO SECOND")
+
+
+def end_of_day() -> Column:
+    """The 23:59:59 offset from midnight, as a day-time interval."""
+    return F.make_dt_interval(F.lit(0), F.lit(23), F.lit(59), F.lit(59))
 
 
 def ts_literal(value: str | _dt.datetime | _dt.date) -> Column:
@@ -31,7 +35,7 @@ def day_start(date_col: Column) -> Column:
 
 def day_end(date_col: Column) -> Column:
     """23:59:59 of a DATE, as TIMESTAMP_NTZ."""
-    return date_col.cast("timestamp_ntz") + END_OF_DAY
+    return date_col.cast("timestamp_ntz") + end_of_day()
 
 
 def year_bounds(year: int) -> tuple[str, str]:
@@ -51,5 +55,5 @@ def effective_end_day(end_ts: Column) -> Column:
     second only fits a period whose last day is the next date.
     """
     d = F.to_date(end_ts)
-    past_bound = end_ts > (d.cast("timestamp_ntz") + END_OF_DAY)
+    past_bound = end_ts > (d.cast("timestamp_ntz") + end_of_day())
     return F.when(past_bound, F.date_add(d, 1)).otherwise(d)

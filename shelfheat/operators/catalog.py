@@ -14,7 +14,7 @@ size is under the broadcast threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfheat.constants import UNMATCHED_SENTINEL
@@ -179,7 +179,7 @@ def invalid_catalog_codes(item_master: DataFrame) -> DataFrame:
     ).select(
         *ITEM_KEY, "primary_code",
         F.when(F.col("primary_code").isNull(), "missing")
-        .when(~trimmed.rlike("^[0-9]+$"), "not_digits")
+        .when(~trimmed.rlike(r"^[0-9]+\z"), "not_digits")
         .otherwise("overflow").alias("reason"),
         "stores",
     )

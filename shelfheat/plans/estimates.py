@@ -107,19 +107,21 @@ def _fit(history: DataFrame) -> DataFrame:
     return weekday.join(overall, sales.SALE_KEY)
 
 
-CANDIDATES = {
-    "mean": F.col("mean"),
-    "median": F.col("median"),
-    "weekday_median": F.col("dow_median"),
-    "blend": (F.col("median") + F.col("dow_median")) / 2,
-}
+def candidates() -> dict:
+    """Forecast rules over the fitted statistics, by name."""
+    return {
+        "mean": F.col("mean"),
+        "median": F.col("median"),
+        "weekday_median": F.col("dow_median"),
+        "blend": (F.col("median") + F.col("dow_median")) / 2,
+    }
 
 
 def _predict(fitted: DataFrame, target: DataFrame) -> DataFrame:
     on = target.withColumn("dow", F.dayofweek("sale_date"))
     joined = on.join(fitted, [*sales.SALE_KEY, "dow"], "left")
     return joined.select(*sales.SALE_KEY, "sale_date", "y", *[
-        F.greatest(F.coalesce(expr, F.lit(0.0)), F.lit(0.0)).alias(name) for name, expr in CANDIDATES.items()])
+        F.greatest(F.coalesce(expr, F.lit(0.0)), F.lit(0.0)).alias(name) for name, expr in candidates().items()])
 
 
 def item_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +144,9 @@ def item_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     recent = _dense_window(daily, active, recent_first, HISTORY_DAYS)
     older = _dense_window(daily, active, backtest_first, HISTORY_DAYS)
     scored = _predict(_fit(older), recent)
-    errors = scored.agg(*[F.sum(F.abs(F.col(n) - F.col("y"))).alias(n) for n in CANDIDATES]).first()
-    rule = min(CANDIDATES, key=lambda n: (errors[n] is None, errors[n] or 0.0))
+    names = list(candidates())
+    errors = scored.agg(*[F.sum(F.abs(F.col(n) - F.col("y"))).alias(n) for n in names]).first()
+    rule = min(names, key=lambda n: (errors[n] is None, errors[n] or 0.0))
 
     december = active.select(*sales.SALE_KEY, F.explode(F.sequence(
         F.lit(FORECAST_START), F.date_add(F.lit(FORECAST_START), FORECAST_DAYS - 1))).alias("sale_date")) \

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shelfheat.operators import grid
 from shelfheat.operators import periods as per
 from shelfheat.operators import report
+from shelfheat.plans import reference_views as rv
 from shelfheat.plans.common import REPORT_PERIOD, facings, facings_with_units, period_columns, tables
-from shelfheat.plans.sales import sales_for_requests
+from shelfheat.plans.sales import REQUEST_SALES, RESOLVED_REQUESTS, sales_for_requests
 from shelfheat.sources import storage
 from shelfheat.sources.tables import SourceTables
 
@@ -102,3 +103,54 @@ def request_heatmaps(spark: SparkSession, data_dir: str, out_dir: str | None = N
     path = storage.write_snapshot(cells, f"{out}/cells", partition_by=["request_id"])
     return storage.read_written(spark, path, cells.schema)
 
+
+
+# Reference SQL of the jobs above (DuckDB), used by the tests.
+
+SCALE_HEAT_SQL = rv.with_(*rv.UNIT_STEPS, rv.heat_steps()[0]) + """
+SELECT store_id, display_id, shelf, slot, units, heat FROM heated
+"""
+
+HEAT_COLORS_SQL = rv.with_(*rv.CELL_STEPS) + """
+SELECT store_id, display_id, shelf, slot, is_filler, heat, red, green, blue FROM colored
+"""
+
+SHELF_HEATMAP_SQL = rv.with_(*rv.CELL_STEPS) + "SELECT * FROM colored"
+
+PIVOT_GRID_SQL = rv.with_(*rv.CELL_STEPS) + """
+SELECT store_id, display_id, shelf, list(units ORDER BY slot) AS units_by_slot
+FROM colored GROUP BY store_id, display_id, shelf
+"""
+
+
+def _escaped(c: str) -> str:
+    return (f"replace(replace(replace(replace(COALESCE({c}, ''), '&', '&amp;'), '<', '&lt;'), "
+            f"'>', '&gt;'), '\"', '&quot;')")
+
+
+FORMAT_CELLS_SQL = rv.with_(*rv.CELL_STEPS) + f"""
+SELECT store_id, display_id, shelf, slot,
+  CASE WHEN is_filler THEN '<span style="background-color:rgba(160,173,173)"></span>'
+  ELSE '<span style="background-color:rgba(' || red || ',' || green || ',' || blue || ')"><a href="'
+       || '{report.DEFAULT_LINK_BASE}' || item_pk || '%257C' || item_cpk || '"><center>'
+       || {_escaped('brand')} || '<br>' || {_escaped('name')} || '<br> ' || {_escaped('size')}
+       || '<br>' || CAST(units AS VARCHAR) || '</a></center></span>' END AS cell_html
+FROM colored
+"""
+
+_REQUEST_UNITS = """
+request_units AS (
+  SELECT q.request_id, f.store_id, f.display_id, f.shelf, f.slot, f.scan_code, f.item_pk,
+         f.item_cpk, f.match_kind, f.brand, f.name, f.size,
+         CAST(CASE WHEN f.match_kind = 'none' THEN 0 ELSE COALESCE(s.units, 0) END
+              AS DECIMAL(28,3)) AS units
+  FROM resolved q JOIN facings f ON f.store_id = q.store_id
+  LEFT JOIN request_sales s ON s.request_id = q.request_id AND s.store_id = f.store_id
+    AND s.item_pk = f.item_pk AND s.item_cpk = f.item_cpk
+  WHERE q.valid
+)"""
+
+REQUEST_HEATMAPS_SQL = rv.with_(
+    *rv.FACING_STEPS, RESOLVED_REQUESTS, rv.LINES, REQUEST_SALES, _REQUEST_UNITS,
+    *rv.heat_steps("request_units", ("request_id",)),
+) + "SELECT * FROM colored"

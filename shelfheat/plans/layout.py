@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfheat.functions.periods import ts_literal
 from shelfheat.operators import layout as lay
+from shelfheat.plans import reference_views as rv
 from shelfheat.plans.common import layout, tables
 from shelfheat.sources import storage
 
@@ -75,3 +76,92 @@ def complete_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lay.layout_changes(tables(spark, data_dir).scan_files)
+
+
+# Reference SQL of the jobs above (DuckDB), used by the tests.
+
+PARSE_SCAN_FILES_SQL = rv.with_(rv.EXPORTS, rv.EXPORT_LINES, rv.PARSED) + """
+SELECT scan_id, store_id, display_id, seq, scan_code, facings FROM parsed
+"""
+
+SCAN_FILE_VALIDATION_SQL = rv.with_(rv.EXPORTS, rv.EXPORT_LINES, rv.PARSED, rv.EXPORT_CHECKS) + """
+SELECT c.scan_id, c.store_id, c.display_id, c.exported_at, c.data_lines, c.bad_codes,
+       c.bad_counts, d.deliveries, c.bad_counts = 0 AS valid,
+       row_number() OVER (PARTITION BY c.store_id, c.display_id
+                          ORDER BY c.exported_at DESC, c.scan_id DESC) = 1 AS is_current
+FROM export_checks c
+JOIN (SELECT scan_id, count(*) AS deliveries FROM scan_files GROUP BY scan_id) d
+  ON d.scan_id = c.scan_id
+"""
+
+_UP_TO_INGESTED = rv.LAYOUT_STEPS[:6]
+
+INGEST_SCAN_FILES_SQL = rv.with_(*_UP_TO_INGESTED) + """
+SELECT store_id, display_id, scan_id, seq, scan_code, facings FROM ingested
+"""
+
+EXPAND_FACINGS_SQL = rv.with_(*_UP_TO_INGESTED, rv.EXPANDED) + """
+SELECT store_id, display_id, seq, facing_no, scan_code FROM expanded
+"""
+
+ASSIGN_SHELVES_SQL = rv.with_(*_UP_TO_INGESTED, rv.EXPANDED, rv.SHELVED) + """
+SELECT store_id, display_id, seq, facing_no, scan_code, is_marker, shelf FROM shelved
+"""
+
+DROP_MARKERS_SQL = rv.with_(*_UP_TO_INGESTED, rv.EXPANDED, rv.SHELVED) + """
+SELECT store_id, display_id, seq, facing_no, scan_code, shelf FROM shelved WHERE NOT is_marker
+"""
+
+DISPLAY_LAYOUT_SQL = rv.with_(*rv.LAYOUT_STEPS) + """
+SELECT store_id, display_id, shelf, slot, seq, facing_no, scan_code FROM layout
+"""
+
+ASSIGN_SLOTS_SQL = DISPLAY_LAYOUT_SQL
+
+DISPLAY_LAYOUT_AS_OF_SQL = rv.with_(
+    *rv.LAYOUT_STEPS[:4],
+    rv.CURRENT_EXPORTS.replace(
+        "FROM export_checks)", f"FROM export_checks WHERE exported_at <= TIMESTAMP '{LAYOUT_AS_OF}')"),
+    *rv.LAYOUT_STEPS[5:],
+) + """
+SELECT l.store_id, l.display_id, c.scan_id, l.shelf, l.slot, l.seq, l.facing_no, l.scan_code
+FROM layout l JOIN current_exports c ON c.store_id = l.store_id AND c.display_id = l.display_id
+"""
+
+GRID_EXTENT_SQL = rv.with_(*rv.LAYOUT_STEPS) + """
+SELECT store_id, display_id, max(slot) AS width, max(shelf) AS height, count(*) AS facings,
+       count(DISTINCT shelf) AS shelves
+FROM layout GROUP BY store_id, display_id
+"""
+
+COMPLETE_GRID_SQL = rv.with_(*rv.LAYOUT_STEPS) + """
+SELECT store_id, display_id, shelf, slot, false AS is_filler, seq, facing_no, scan_code FROM layout
+UNION ALL
+SELECT s.store_id, s.display_id, s.shelf, CAST(g.slot AS INTEGER), true, NULL, NULL, NULL
+FROM (SELECT store_id, display_id, shelf, max(slot) AS n FROM layout GROUP BY ALL) s
+JOIN (SELECT store_id, display_id, max(slot) AS w FROM layout GROUP BY ALL) d
+  ON d.store_id = s.store_id AND d.display_id = s.display_id,
+LATERAL (SELECT unnest(generate_series(s.n + 1, d.w)) AS slot) g
+WHERE s.n < d.w
+"""
+
+LAYOUT_CHANGES_SQL = rv.with_(rv.EXPORTS, rv.EXPORT_LINES, rv.PARSED) + """
+, ranked AS (
+  SELECT scan_id, store_id, display_id,
+         row_number() OVER (PARTITION BY store_id, display_id ORDER BY exported_at DESC, scan_id DESC) AS rk,
+         count(*) OVER (PARTITION BY store_id, display_id) AS n
+  FROM exports
+), per_code AS (
+  SELECT r.store_id, r.display_id, p.scan_code,
+         sum(CASE WHEN r.rk = 2 THEN p.facings ELSE 0 END) AS old_facings,
+         sum(CASE WHEN r.rk = 1 THEN p.facings ELSE 0 END) AS new_facings
+  FROM ranked r JOIN parsed p ON p.scan_id = r.scan_id
+  WHERE r.rk <= 2 AND r.n >= 2 AND p.scan_code IS NOT NULL
+    AND NOT (p.scan_code BETWEEN 77985 AND 77999) AND p.facings IS NOT NULL AND p.facings >= 0
+  GROUP BY r.store_id, r.display_id, p.scan_code
+)
+SELECT store_id, display_id, scan_code, CAST(old_facings AS BIGINT) AS old_facings,
+       CAST(new_facings AS BIGINT) AS new_facings,
+       CASE WHEN old_facings = 0 THEN 'added' WHEN new_facings = 0 THEN 'removed' ELSE 'changed' END AS change
+FROM per_code WHERE old_facings <> new_facings
+"""

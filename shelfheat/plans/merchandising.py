@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from shelfheat.functions.periods import in_period, year_bounds
 from shelfheat.operators import catalog as cat
 from shelfheat.operators import sales
+from shelfheat.plans import reference_views as rv
 from shelfheat.plans.common import (
-    REPORT_PERIOD, facings, facings_with_units, identified_items, item_sales, period_columns, tables,
+    facings, facings_with_units, identified_items, item_sales, period_columns, tables,
 )
 
 DISPLAY = ["store_id", "display_id"]
 ITEM = ["item_pk", "item_cpk"]
-ZERO_UNITS = F.lit(0).cast("decimal(28,3)")
 
 
 def _per_item(fac: DataFrame, by: list[str]) -> DataFrame:
@@ -42,7 +42,7 @@ def summarize(fac: DataFrame, by: list[str]) -> DataFrame:
         *by, "facings",
         F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
         "unknown_facings", "zero_facings",
-        F.coalesce(F.col("units").cast("decimal(28,3)"), ZERO_UNITS).alias("units"),
+        F.coalesce(F.col("units"), F.lit(0)).cast("decimal(28,3)").alias("units"),
     )
 
 
@@ -232,11 +232,144 @@ def weekly_display_units(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-__all__ = [
-    "REPORT_PERIOD",
-    "display_sales_summary", "shelf_units", "store_display_rank", "top_sellers_per_display",
-    "bottom_sellers_per_display", "facing_productivity", "facing_share_gap",
-    "year_over_year_facings", "placement_swap_candidates", "items_sold_not_displayed",
-    "displayed_items_without_sales", "items_on_multiple_displays", "display_catalog_coverage",
-    "weekly_display_units",
-]
+
+
+# Reference SQL of the jobs above (DuckDB), used by the tests.
+
+def _summary_sql(by: str) -> str:
+    return rv.with_(*rv.UNIT_STEPS) + f"""
+, fc AS (
+  SELECT {by}, count(*) AS facings, count(*) FILTER (WHERE match_kind = 'none') AS unknown_facings,
+         count(*) FILTER (WHERE units = 0) AS zero_facings
+  FROM with_units GROUP BY {by}
+), pi AS (
+  SELECT {by}, item_pk, item_cpk, max(units) AS units FROM with_units
+  WHERE match_kind <> 'none' GROUP BY {by}, item_pk, item_cpk
+), ic AS (
+  SELECT {by}, count(*) AS items, sum(units) AS units FROM pi GROUP BY {by}
+)
+SELECT fc.*, COALESCE(ic.items, 0) AS items, CAST(COALESCE(ic.units, 0) AS DECIMAL(28,3)) AS units
+FROM fc LEFT JOIN ic USING ({by})
+"""
+
+
+DISPLAY_SALES_SUMMARY_SQL = f"""
+SELECT store_id, display_id, facings, items, unknown_facings, zero_facings, units
+FROM ({_summary_sql('store_id, display_id')})
+"""
+
+SHELF_UNITS_SQL = f"""
+SELECT store_id, display_id, shelf, facings, items, units
+FROM ({_summary_sql('store_id, display_id, shelf')})
+"""
+
+STORE_DISPLAY_RANK_SQL = f"""
+SELECT store_id, display_id, units,
+       CAST(rank() OVER (PARTITION BY store_id ORDER BY units DESC) AS INTEGER) AS display_rank
+FROM ({DISPLAY_SALES_SUMMARY_SQL})
+"""
+
+
+def _sellers_sql(direction: str) -> str:
+    return rv.with_(*rv.UNIT_STEPS) + f"""
+, firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY store_id, display_id, item_pk, item_cpk
+                                 ORDER BY shelf, slot) AS rn
+    FROM with_units WHERE match_kind <> 'none') WHERE rn = 1
+), per_item AS (
+  SELECT f.store_id, f.display_id, f.item_pk, f.item_cpk, f.brand, f.name, f.size, f.units,
+         (SELECT count(*) FROM with_units w WHERE w.store_id = f.store_id
+            AND w.display_id = f.display_id AND w.item_pk = f.item_pk AND w.item_cpk = f.item_cpk
+            AND w.match_kind <> 'none') AS facings
+  FROM firsts f
+)
+SELECT * FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY store_id, display_id ORDER BY units {direction}) AS INTEGER)
+            AS item_rank
+  FROM per_item) WHERE item_rank <= 3
+"""
+
+
+TOP_SELLERS_PER_DISPLAY_SQL = _sellers_sql("DESC")
+BOTTOM_SELLERS_PER_DISPLAY_SQL = _sellers_sql("ASC")
+
+FACING_PRODUCTIVITY_SQL = rv.with_(*rv.UNIT_STEPS, rv.PER_ITEM) + """
+SELECT store_id, display_id, item_pk, item_cpk, facings, units,
+       CAST(units AS DOUBLE) / facings AS units_per_facing
+FROM per_item
+"""
+
+FACING_SHARE_GAP_SQL = rv.with_(*rv.UNIT_STEPS, rv.PER_ITEM) + """
+, shares AS (
+  SELECT store_id, display_id, item_pk, item_cpk,
+         CAST(facings AS DOUBLE) / sum(facings) OVER d AS facing_share,
+         CASE WHEN sum(units) OVER d > 0
+              THEN CAST(units AS DOUBLE) / CAST(sum(units) OVER d AS DOUBLE) END AS unit_share
+  FROM per_item WINDOW d AS (PARTITION BY store_id, display_id)
+)
+SELECT *, unit_share - facing_share AS gap FROM shares
+"""
+
+YEAR_OVER_YEAR_FACINGS_SQL = rv.with_(
+    *rv.FACING_STEPS, rv.LINES,
+    rv.item_sales("sales_a", *year_bounds(2023)), rv.item_sales("sales_b", *year_bounds(2024)),
+) + """
+SELECT f.store_id, f.display_id, f.shelf, f.slot, f.item_pk, f.item_cpk, f.match_kind,
+       CAST(CASE WHEN f.match_kind = 'none' THEN 0 ELSE COALESCE(a.units, 0) END AS DECIMAL(28,3)) AS units_2023,
+       CAST(CASE WHEN f.match_kind = 'none' THEN 0 ELSE COALESCE(b.units, 0) END AS DECIMAL(28,3)) AS units_2024,
+       CAST(CASE WHEN f.match_kind = 'none' THEN 0 ELSE COALESCE(b.units, 0) END
+            - CASE WHEN f.match_kind = 'none' THEN 0 ELSE COALESCE(a.units, 0) END AS DECIMAL(29,3)) AS change
+FROM facings f
+LEFT JOIN sales_a a ON a.store_id = f.store_id AND a.item_pk = f.item_pk AND a.item_cpk = f.item_cpk
+LEFT JOIN sales_b b ON b.store_id = f.store_id AND b.item_pk = f.item_pk AND b.item_cpk = f.item_cpk
+"""
+
+ITEMS_SOLD_NOT_DISPLAYED_SQL = rv.with_(*rv.FACING_STEPS, rv.LINES, rv.ITEM_SALES) + """
+SELECT s.store_id, s.item_pk, s.item_cpk, s.units, s.lines,
+       EXISTS (SELECT 1 FROM item_master m WHERE m.store_id = s.store_id AND m.item_pk = s.item_pk
+               AND m.item_cpk = s.item_cpk) AS listed
+FROM item_sales s
+WHERE NOT EXISTS (SELECT 1 FROM facings f WHERE f.match_kind <> 'none' AND f.store_id = s.store_id
+                  AND f.item_pk = s.item_pk AND f.item_cpk = s.item_cpk)
+"""
+
+DISPLAYED_ITEMS_WITHOUT_SALES_SQL = rv.with_(*rv.UNIT_STEPS) + """
+SELECT w.store_id, w.display_id, w.item_pk, w.item_cpk, count(*) AS facings,
+       bool_or(s.store_id IS NOT NULL) AS had_lines
+FROM with_units w LEFT JOIN item_sales s
+  ON s.store_id = w.store_id AND s.item_pk = w.item_pk AND s.item_cpk = w.item_cpk
+WHERE w.match_kind <> 'none' AND w.units = 0
+GROUP BY w.store_id, w.display_id, w.item_pk, w.item_cpk
+"""
+
+ITEMS_ON_MULTIPLE_DISPLAYS_SQL = rv.with_(*rv.FACING_STEPS) + """
+SELECT store_id, item_pk, item_cpk, count(DISTINCT display_id) AS displays,
+       list(DISTINCT display_id ORDER BY display_id) AS display_ids, count(*) AS facings
+FROM facings WHERE match_kind <> 'none'
+GROUP BY store_id, item_pk, item_cpk
+HAVING count(DISTINCT display_id) >= 2
+"""
+
+DISPLAY_CATALOG_COVERAGE_SQL = rv.with_(*rv.FACING_STEPS) + """
+, listed AS (SELECT DISTINCT store_id, item_pk, item_cpk FROM item_master),
+shown AS (SELECT DISTINCT store_id, item_pk, item_cpk FROM facings WHERE match_kind <> 'none')
+SELECT l.store_id, count(*) AS listed_items, count(s.store_id) AS displayed_listed,
+       CAST(count(s.store_id) AS DOUBLE) / count(*) AS coverage
+FROM listed l LEFT JOIN shown s USING (store_id, item_pk, item_cpk)
+GROUP BY l.store_id
+"""
+
+WEEKLY_DISPLAY_UNITS_SQL = rv.with_(*rv.FACING_STEPS, rv.LINES) + f"""
+, daily AS (
+  SELECT store_id, item_pk, item_cpk, CAST(end_ts AS DATE) AS sale_date, sum(quantity) AS units
+  FROM lines WHERE {rv.VALID_CONDITION} AND {rv.KEYED_CONDITION} GROUP BY ALL
+), items AS (
+  SELECT DISTINCT store_id, display_id, item_pk, item_cpk FROM facings WHERE match_kind <> 'none'
+)
+SELECT i.store_id, i.display_id, CAST(date_trunc('week', d.sale_date) AS DATE) AS week_start,
+       CAST(sum(d.units) AS DECIMAL(28,3)) AS units,
+       count(DISTINCT d.item_pk::VARCHAR || ':' || d.item_cpk::VARCHAR) AS items_sold
+FROM items i JOIN daily d USING (store_id, item_pk, item_cpk)
+GROUP BY ALL
+"""

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfheat.functions.periods import day_end
 from shelfheat.operators import sales
+from shelfheat.plans import reference_views as rv
 from shelfheat.plans.common import facings, tables
 
 DAY_US = 86_400 * 1_000_000
@@ -30,8 +32,7 @@ def straddling_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     December of the year it starts in.
     """
     lines = tables(spark, data_dir).trans_lines
-    year_end = F.make_date(F.year("start_ts"), F.lit(12), F.lit(31)).cast("timestamp_ntz") \
-        + F.expr("INTERVAL '23:59:59' HOUR TO SECOND")
+    year_end = day_end(F.make_date(F.year("start_ts"), F.lit(12), F.lit(31)))
     lost = lines.filter(F.col("end_ts") > year_end)
     counted = sales.valid_condition() & F.col("item_pk").isNotNull() & F.col("item_cpk").isNotNull()
     flagged = sales.distinct_lines(lost.select(
@@ -99,3 +100,62 @@ def unknown_item_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(unlisted, 1)).alias("unlisted_here"),
         F.sum(F.when(unknown, F.col("quantity"))).cast("decimal(28,3)").alias("units_unknown"),
     )
+
+
+# Reference SQL of the jobs above (DuckDB), used by the tests.
+
+UNMATCHED_SCAN_CODES_SQL = rv.with_(*rv.FACING_STEPS) + """
+SELECT store_id, scan_code, count(*) AS facings, count(DISTINCT display_id) AS displays
+FROM facings WHERE match_kind = 'none' GROUP BY store_id, scan_code
+"""
+
+STRADDLING_TRANSACTIONS_SQL = rv.with_(rv.LINES) + f"""
+, lost AS (
+  SELECT * FROM lines
+  WHERE end_ts > CAST(make_date(year(start_ts), 12, 31) AS TIMESTAMP) + INTERVAL '23:59:59'
+)
+SELECT store_id, count(DISTINCT txn_id) AS transactions,
+       count(*) FILTER (WHERE {rv.VALID_CONDITION} AND {rv.KEYED_CONDITION}) AS valid_lines,
+       CAST(sum(quantity) FILTER (WHERE {rv.VALID_CONDITION} AND {rv.KEYED_CONDITION}) AS DECIMAL(28,3)) AS units
+FROM lost GROUP BY store_id
+"""
+
+VOID_SHARE_BY_STORE_SQL = rv.with_(rv.LINES) + f"""
+SELECT store_id, count(*) AS lines, count(*) FILTER (WHERE line_void = 1) AS line_voided,
+       count(*) FILTER (WHERE txn_void = 1) AS txn_voided, count(*) FILTER (WHERE line_type = 4) AS type_4,
+       count(*) FILTER (WHERE line_type IS NULL OR line_void IS NULL OR txn_void IS NULL) AS null_flags,
+       count(*) FILTER (WHERE {rv.VALID_CONDITION}) AS valid,
+       CAST(count(*) FILTER (WHERE {rv.VALID_CONDITION}) AS DOUBLE) / count(*) AS valid_share
+FROM lines GROUP BY store_id
+"""
+
+REPEATED_DELIVERIES_SQL = """
+SELECT line_id, any_value(store_id) AS store_id, any_value(posted_at) AS posted_at, count(*) AS copies
+FROM trans_lines GROUP BY line_id HAVING count(*) >= 2
+"""
+
+LATE_POSTED_LINES_SQL = rv.with_(rv.LINES) + """
+, delays AS (SELECT store_id, epoch_us(posted_at) - epoch_us(end_ts) AS d FROM lines)
+SELECT store_id, count(*) AS lines, count(*) FILTER (WHERE d > 86400000000) AS late_1d,
+       count(*) FILTER (WHERE d > 3 * 86400000000) AS late_3d,
+       count(*) FILTER (WHERE d > 30 * 86400000000) AS late_30d,
+       CAST(floor(max(d) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM delays GROUP BY store_id
+"""
+
+UNKNOWN_ITEM_LINES_SQL = rv.with_(rv.LINES) + f"""
+, v AS (
+  SELECT l.*,
+         EXISTS (SELECT 1 FROM item_master m WHERE m.item_pk = l.item_pk AND m.item_cpk = l.item_cpk) AS anywhere,
+         EXISTS (SELECT 1 FROM item_master m WHERE m.item_pk = l.item_pk AND m.item_cpk = l.item_cpk
+                 AND m.store_id = l.store_id) AS here
+  FROM lines l WHERE {rv.VALID_CONDITION}
+)
+SELECT store_id,
+       count(*) FILTER (WHERE item_pk IS NULL OR item_cpk IS NULL) AS null_key,
+       count(*) FILTER (WHERE item_pk IS NOT NULL AND item_cpk IS NOT NULL AND NOT anywhere) AS unknown_key,
+       count(*) FILTER (WHERE anywhere AND NOT here) AS unlisted_here,
+       CAST(sum(quantity) FILTER (WHERE item_pk IS NOT NULL AND item_cpk IS NOT NULL AND NOT anywhere)
+            AS DECIMAL(28,3)) AS units_unknown
+FROM v GROUP BY store_id
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfheat.operators import periods as per
 from shelfheat.operators import sales
+from shelfheat.plans import reference_views as rv
 from shelfheat.plans.common import REPORT_PERIOD, facings, facings_with_units, item_sales, period_columns, tables
 from shelfheat.sources import storage
 
@@ -125,3 +126,76 @@ def sales_for_requests(requests: DataFrame, lines: DataFrame) -> DataFrame:
 def request_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     return sales_for_requests(per.resolve_periods(t.period_requests), t.trans_lines)
+
+
+# Reference SQL of the jobs above (DuckDB), used by the tests.
+
+_LINE_COLUMNS_SQL = ", ".join(sales.LINE_COLUMNS)
+_P0, _P1 = REPORT_PERIOD
+
+INGEST_TRANS_LINES_SQL = f"""
+SELECT DISTINCT {_LINE_COLUMNS_SQL}, CAST(end_ts AS DATE) AS sale_date FROM trans_lines
+"""
+
+FILTER_STORE_SQL = f"""
+SELECT {_LINE_COLUMNS_SQL} FROM trans_lines
+WHERE store_id IN (SELECT store_id FROM stores ORDER BY store_id LIMIT 2)
+"""
+
+FILTER_PERIOD_SQL = f"""
+SELECT {_LINE_COLUMNS_SQL} FROM trans_lines WHERE {rv.period_condition(_P0, _P1)}
+"""
+
+FILTER_VALID_SALES_SQL = f"""
+SELECT {_LINE_COLUMNS_SQL} FROM trans_lines WHERE {rv.VALID_CONDITION}
+"""
+
+SUM_ITEM_SALES_SQL = rv.with_(rv.LINES, rv.ITEM_SALES) + "SELECT * FROM item_sales"
+
+RESTRICT_TO_DISPLAYED_SQL = rv.with_(*rv.FACING_STEPS, rv.LINES) + f"""
+SELECT {_LINE_COLUMNS_SQL} FROM lines l
+WHERE EXISTS (SELECT 1 FROM facings f WHERE f.match_kind <> 'none' AND f.store_id = l.store_id
+              AND f.item_pk = l.item_pk AND f.item_cpk = l.item_cpk)
+"""
+
+ATTACH_SALES_SQL = rv.with_(*rv.UNIT_STEPS) + "SELECT * FROM with_units"
+
+DAILY_ITEM_UNITS_SQL = rv.with_(rv.LINES) + f"""
+SELECT store_id, item_pk, item_cpk, CAST(end_ts AS DATE) AS sale_date,
+       CAST(sum(quantity) AS DECIMAL(28,3)) AS units, count(*) AS lines
+FROM lines WHERE {rv.VALID_CONDITION} AND {rv.KEYED_CONDITION}
+GROUP BY ALL
+"""
+
+RESOLVED_REQUESTS = """
+resolved AS (
+  SELECT request_id, nk AS norm_kind,
+         CASE WHEN valid THEN CAST(CAST(d1 AS DATE) AS TIMESTAMP) END AS period_start,
+         CASE WHEN valid THEN CAST(CAST(d2 AS DATE) AS TIMESTAMP) + INTERVAL '23:59:59' END AS period_end,
+         valid, store_id
+  FROM (
+    SELECT *,
+      CASE nk WHEN 'year' THEN year IS NOT NULL WHEN 'ytd' THEN as_of IS NOT NULL
+              WHEN 'custom' THEN start_date IS NOT NULL AND end_date IS NOT NULL ELSE false END AS valid,
+      CASE nk WHEN 'year' THEN make_date(year, 1, 1) WHEN 'ytd' THEN CAST(date_trunc('year', as_of) AS DATE)
+              WHEN 'custom' THEN start_date END AS d1,
+      CASE nk WHEN 'year' THEN make_date(year, 12, 31) WHEN 'ytd' THEN CAST(as_of - INTERVAL 1 DAY AS DATE)
+              WHEN 'custom' THEN end_date END AS d2
+    FROM (SELECT *, lower(trim(kind, ' ')) AS nk FROM period_requests)
+  )
+)"""
+
+RESOLVE_PERIODS_SQL = rv.with_(RESOLVED_REQUESTS) + "SELECT * FROM resolved"
+
+REQUEST_SALES = f"""
+request_sales AS (
+  SELECT q.request_id, l.store_id, l.item_pk, l.item_cpk,
+         CAST(sum(l.quantity) AS DECIMAL(28,3)) AS units, count(*) AS lines
+  FROM resolved q JOIN lines l
+    ON l.store_id = q.store_id AND l.start_ts >= q.period_start AND l.end_ts <= q.period_end
+  WHERE q.valid AND {rv.VALID_CONDITION}
+    AND l.item_pk IS NOT NULL AND l.item_cpk IS NOT NULL
+  GROUP BY q.request_id, l.store_id, l.item_pk, l.item_cpk
+)"""
+
+REQUEST_ITEM_SALES_SQL = rv.with_(RESOLVED_REQUESTS, rv.LINES, REQUEST_SALES) + "SELECT * FROM request_sales"

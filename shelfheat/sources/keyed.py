@@ -1,0 +1,71 @@
+"""Keyed tables updated by batches: each batch appends the new rows of the keys it touches.
+
+A batch writes its rows under ``<root>/batch=<n>/attempt=<id>/``; an attempt is
+visible once Spark's committer has written its ``_SUCCESS`` file. A retried
+batch writes identical rows again under a new attempt, so readers take, per
+key, the row of the greatest batch number and any one attempt of it. Nothing
+is ever rewritten or deleted, and a batch either shows completely or not at all.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shelfheat.sources.storage import list_children, path_exists
+
+BATCH_COLUMN = "_batch"
+
+
+def batch_dir(root: str, batch: int) -> str:
+    return f"{root.rstrip('/')}/batch={batch:012d}"
+
+
+def append_batch(df: DataFrame, root: str, batch: int, partition_by: list[str] | None = None) -> str:
+    """Write one batch's rows as a new committed attempt; returns its path."""
+    path = f"{batch_dir(root, batch)}/attempt={uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """Batch number -> one committed attempt path."""
+    out: dict[int, str] = {}
+    for b in list_children(spark, root):
+        if not b.startswith("batch="):
+            continue
+        n = int(b.split("=", 1)[1])
+        for a in list_children(spark, f"{root}/{b}"):
+            path = f"{root}/{b}/{a}"
+            if a.startswith("attempt=") and path_exists(spark, f"{path}/_SUCCESS"):
+                out[n] = path
+                break
+    return out
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All committed batch rows, with the batch number in ``_batch``."""
+    attempts = committed_attempts(spark, root)
+    if not attempts:
+        empty = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+        return spark.createDataFrame([], empty)
+    # One scan over the chosen attempt folders; the folder names give the batch.
+    with_parts = T.StructType([*schema.fields, T.StructField("batch", T.LongType()),
+                               T.StructField("attempt", T.StringType())])
+    rows = (spark.read.schema(with_parts).option("basePath", root.rstrip("/"))
+            .parquet(*[attempts[n] for n in sorted(attempts)]))
+    return rows.withColumnRenamed("batch", BATCH_COLUMN).drop("attempt")
+
+
+def latest_by_key(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Current table: per key, the row written by the greatest batch."""
+    rows = read_batches(spark, root, schema)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*schema.fieldNames())

@@ -71,3 +71,28 @@ TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
     "trans_lines": (TRANS_LINES, ("line_id", "txn_id", "store_id", "start_ts", "end_ts", "posted_at")),
     "period_requests": (PERIOD_REQUESTS, ("request_id", "store_id")),
 }
+
+# Tables the jobs maintain.
+
+ITEM_UNITS = T.StructType([
+    T.StructField("store_id", T.LongType()),
+    T.StructField("item_pk", T.LongType()),
+    T.StructField("item_cpk", T.LongType()),
+    T.StructField("units", T.DecimalType(28, 3)),
+    T.StructField("lines", T.LongType()),
+])
+
+DAILY_UNITS = T.StructType([
+    T.StructField("store_id", T.LongType()),
+    T.StructField("item_pk", T.LongType()),
+    T.StructField("item_cpk", T.LongType()),
+    T.StructField("sale_date", T.DateType()),
+    T.StructField("units", T.DecimalType(28, 3)),
+    T.StructField("lines", T.LongType()),
+])
+
+LATE_LINES = T.StructType([
+    *TRANS_LINES.fields,
+    T.StructField("sale_date", T.DateType()),
+    T.StructField("closes_at", T.TimestampNTZType()),
+])

@@ -11,9 +11,10 @@ import re
 import pytest
 
 from shelfheat.plans import catalog, heatmap, identity, layout, merchandising, quality, sales
+from shelfheat.streaming import jobs as streaming
 from tests.reference import compare
 
-MODULES = (catalog, layout, identity, sales, heatmap, merchandising, quality)
+MODULES = (catalog, layout, identity, sales, heatmap, merchandising, quality, streaming)
 
 
 def _pairs():

@@ -17,8 +17,6 @@ from shelfheat.plans.common import REPORT_PERIOD, facings, identified_items, ite
 
 # HyperLogLog sketch size (log2 of buckets): about 0.8% relative standard error.
 HLL_LG_K = 14
-# Relative standard error asked of approx_count_distinct.
-DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Items with more than this share of a store's lines are reported as heavy.
@@ -46,14 +44,18 @@ def approx_display_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_items_per_store_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct items sold per store and sale day.
-
-    Repeated deliveries cannot change a distinct count, so the lines need no
-    de-duplication shuffle: the sketch aggregate is the only shuffle.
+    """Distinct items sold per store and sale day.
+
+    Counted exactly in two aggregation steps: map-side partial aggregation
+    collapses the lines to one row per store, day and item before the
+    shuffle, then each store-day counts its rows. A sketch would move about as
+    much data here and can miss by one on days with only a few items, which
+    is a large relative error. Repeated deliveries cannot change a distinct
+    count, so the lines need no de-duplication shuffle.
     """
     lines = sales.keyed(sales.filter_valid_sales(tables(spark, data_dir).trans_lines))
-    return lines.groupBy("store_id", F.to_date("end_ts").alias("sale_date")).agg(
-        F.approx_count_distinct(F.xxhash64("item_pk", "item_cpk"), DISTINCT_RSD).cast("double").alias("items"))
+    per_item = lines.select("store_id", F.to_date("end_ts").alias("sale_date"), "item_pk", "item_cpk").distinct()
+    return per_item.groupBy("store_id", "sale_date").agg(F.count(F.lit(1)).cast("double").alias("items"))
 
 
 def approx_line_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.shelfheat.outputDir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
+# Scratch folder of a local-mode session without a checkpoint folder; kept in
+# the session's own settings because spark.checkpoint.dir is fixed at start.
+LOCAL_SCRATCH_CONF = "spark.shelfheat.localScratchDir"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -40,14 +43,14 @@ def shared_dir(spark: SparkSession) -> str:
     cluster an unset folder is an error, since a machine-local folder would not
     survive the loss of an executor.
     """
-    value = _conf(spark, CHECKPOINT_DIR_CONF)
+    value = _conf(spark, CHECKPOINT_DIR_CONF) or _conf(spark, LOCAL_SCRATCH_CONF)
     if value:
         return value.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_DIR_CONF} must name a shared folder on a cluster")
     value = tempfile.mkdtemp(prefix="shelfheat-")
-    spark.conf.set(CHECKPOINT_DIR_CONF, value)
+    spark.conf.set(LOCAL_SCRATCH_CONF, value)
     return value
 
 

@@ -38,7 +38,9 @@ def spark():
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        # spark.checkpoint.dir is fixed once the session starts; the library
+        # then uses its own local scratch setting.
+        session.conf.set("spark.shelfheat.localScratchDir", f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -36,6 +36,13 @@ DAY_KEY = [*SALE_KEY, "sale_date"]
 
 TABLE_ROWS = T.StructType([*schemas.DAILY_UNITS.fields, T.StructField("batch_day", T.DateType())])
 LEDGER_ROWS = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("sale_date", T.DateType())])
+# What the ledger records of each merged line (sale_date is its folder).
+MERGED_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    *[f for f in schemas.TRANS_LINES.fields if f.name in ("store_id", "item_pk", "item_cpk", "quantity")],
+    T.StructField("batch_day", T.DateType()),
+    T.StructField("sale_date", T.DateType()),
+])
 
 
 def _commits(spark: SparkSession, out: str) -> list[dict]:
@@ -88,7 +95,15 @@ def merge_run(spark: SparkSession, lines: DataFrame, days: list[dt.date], out: s
     run_lines = run_lines.dropDuplicates(["line_id"])
     ledger = _read_committed(spark, out, "ledger", LEDGER_ROWS)
     new_lines = run_lines.join(ledger, ["sale_date", "line_id"], "left_anti")
-    deltas = new_lines.groupBy(*DAY_KEY, "batch_day").agg(
+    # The run's new lines are written to the ledger once; the totals are read
+    # back from those files rather than recomputing the scan and anti-join.
+    # Range-partitioned so each write task covers few sale days while a busy
+    # day is still split across tasks.
+    ledger_path = f"{out}/ledger/run={run:06d}/attempt={attempt}"
+    (new_lines.select(*MERGED_LINES.fieldNames()).repartitionByRange("sale_date", "line_id")
+     .write.mode("errorifexists").partitionBy("sale_date").parquet(ledger_path))
+    merged = spark.read.schema(MERGED_LINES).parquet(ledger_path)
+    deltas = merged.groupBy(*DAY_KEY, "batch_day").agg(
         F.sum("quantity").alias("d_units"), F.count(F.lit(1)).alias("d_lines"))
     before = current_table(spark, out).select(
         *DAY_KEY, F.col("units").alias("_units0"), F.col("lines").alias("_lines0"))
@@ -103,8 +118,6 @@ def merge_run(spark: SparkSession, lines: DataFrame, days: list[dt.date], out: s
     )
     running.select(*TABLE_ROWS.fieldNames()).write.mode("errorifexists").parquet(
         f"{out}/rows/run={run:06d}/attempt={attempt}")
-    new_lines.select("line_id", "sale_date").write.mode("errorifexists").partitionBy("sale_date").parquet(
-        f"{out}/ledger/run={run:06d}/attempt={attempt}")
     write_marker(spark, f"{out}/_commits/run={run:06d}",
                  json.dumps({"run": run, "attempt": attempt, "days": [d.isoformat() for d in days]}))
 

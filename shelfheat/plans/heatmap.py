@@ -41,7 +41,9 @@ def shelf_heatmap(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     out = out_dir or storage.table_dir(spark, "heatmap_cells", data_dir)
     cells = cells_for(tables(spark, data_dir), period)
-    path = storage.write_snapshot(cells, out, partition_by=["store_id"])
+    # One task per store folder: a store's cells are small (its displays), and
+    # each folder then gets one file however many tasks computed the cells.
+    path = storage.write_snapshot(cells.repartition("store_id"), out, partition_by=["store_id"])
     return storage.read_written(spark, path, cells.schema)
 
 
@@ -100,7 +102,8 @@ def request_heatmaps(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "request_id", "store_id", "norm_kind", "reason")
     storage.write_snapshot(invalid.coalesce(1), f"{out}/invalid_requests")
     cells = request_cells(t)
-    path = storage.write_snapshot(cells, f"{out}/cells", partition_by=["request_id"])
+    # One task per request folder (a request covers one store's displays).
+    path = storage.write_snapshot(cells.repartition("request_id"), f"{out}/cells", partition_by=["request_id"])
     return storage.read_written(spark, path, cells.schema)
 
 

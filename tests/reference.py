@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, float):
         return ("f", None if math.isnan(v) else round(v, 9))
     if isinstance(v, int):
-        return ("f", v) if False else ("i", v)
+        return ("i", v)
     if isinstance(v, dt.datetime):
         return ("ts", v.replace(tzinfo=None).isoformat())
     if isinstance(v, dt.date):

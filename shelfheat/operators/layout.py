@@ -174,32 +174,51 @@ def display_layout(scan_files: DataFrame, as_of: Column | None = None,
     return lay_out(scans, markers)
 
 
-def layout_changes(scan_files: DataFrame, markers=SHELF_MARKERS,
-                   preamble: int = PREAMBLE_LINES) -> DataFrame:
-    """Codes whose facings differ between each display's two latest exports."""
+def facings_in_last_two_exports(scan_files: DataFrame, markers=SHELF_MARKERS,
+                                preamble: int = PREAMBLE_LINES) -> DataFrame:
+    """Per display exported at least twice: each code's facings in its two latest exports.
+
+    Exports are ordered by exported_at, then scan_id; the latest is ``new``, the
+    one before it ``old``, valid or not. Only data lines with a readable,
+    non-marker code and a non-negative count are counted. Columns: store_id,
+    display_id, scan_code, old_facings, new_facings (0 when absent) and
+    reset_at, the time of the latest export.
+    """
     exports = distinct_exports(scan_files)
     w = Window.partitionBy(*DISPLAY).orderBy(F.col("exported_at").desc(), F.col("scan_id").desc())
+    whole = Window.partitionBy(*DISPLAY)
     ranked = (exports.withColumn("_rank", F.row_number().over(w))
               .filter(F.col("_rank") <= 2)
-              .withColumn("_exports", F.count(F.lit(1)).over(Window.partitionBy(*DISPLAY)))
+              .withColumn("_exports", F.count(F.lit(1)).over(whole))
+              .withColumn("reset_at", F.max("exported_at").over(whole))
               .filter(F.col("_exports") == 2)
               .withColumn("lines", parsed_lines(F.col("content"), preamble)))
-    lines = ranked.select(*DISPLAY, "_rank", F.explode("lines").alias("line")).select(
-        *DISPLAY, "_rank", F.col("line.scan_code").alias("scan_code"),
+    lines = ranked.select(*DISPLAY, "reset_at", "_rank", F.explode("lines").alias("line")).select(
+        *DISPLAY, "reset_at", "_rank", F.col("line.scan_code").alias("scan_code"),
         F.col("line.facings").cast("bigint").alias("facings"))
     counted = lines.filter(
         F.col("scan_code").isNotNull() & ~is_marker("scan_code", markers)
         & F.col("facings").isNotNull() & (F.col("facings") >= 0))
-    per_code = counted.groupBy(*DISPLAY, "scan_code").agg(
+    return counted.groupBy(*DISPLAY, "scan_code").agg(
         F.sum(F.when(F.col("_rank") == 2, F.col("facings")).otherwise(F.lit(0).cast("bigint"))).alias("old_facings"),
         F.sum(F.when(F.col("_rank") == 1, F.col("facings")).otherwise(F.lit(0).cast("bigint"))).alias("new_facings"),
+        F.max("reset_at").alias("reset_at"),
     )
-    return per_code.filter(F.col("old_facings") != F.col("new_facings")).withColumn(
-        "change",
-        F.when(F.col("old_facings") == 0, "added")
-        .when(F.col("new_facings") == 0, "removed")
-        .otherwise("changed"),
-    )
+
+
+def facing_change(old: Column, new: Column) -> Column:
+    """'added', 'removed', 'changed' or 'same' for a move from ``old`` to ``new`` facings."""
+    return (F.when(old == new, "same").when(old == 0, "added")
+            .when(new == 0, "removed").otherwise("changed"))
+
+
+def layout_changes(scan_files: DataFrame, markers=SHELF_MARKERS,
+                   preamble: int = PREAMBLE_LINES) -> DataFrame:
+    """Codes whose facings differ between each display's two latest exports."""
+    per_code = facings_in_last_two_exports(scan_files, markers, preamble)
+    return per_code.filter(F.col("old_facings") != F.col("new_facings")).select(
+        *DISPLAY, "scan_code", "old_facings", "new_facings",
+        facing_change(F.col("old_facings"), F.col("new_facings")).alias("change"))
 
 
 def grid_extent(layout: DataFrame) -> DataFrame:

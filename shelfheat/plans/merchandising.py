@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from shelfheat.functions.periods import in_period, year_bounds
 from shelfheat.operators import catalog as cat
+from shelfheat.operators import layout as lay
 from shelfheat.operators import sales
 from shelfheat.plans import reference_views as rv
 from shelfheat.plans.common import (
-    facings, facings_with_units, identified_items, item_sales, period_columns, tables,
+    catalog, facings, facings_with_units, identified_items, item_sales, period_columns, tables,
 )
 
 DISPLAY = ["store_id", "display_id"]
@@ -234,6 +235,64 @@ def weekly_display_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def layout_change_impact(spark: SparkSession, data_dir: str, window_days: int = 28) -> DataFrame:
+    """Valid units of each re-laid-out display's items in the weeks before and after the reset.
+
+    For every display exported at least twice, its two latest exports give each
+    identified item's facings before (``old_facings``) and after
+    (``new_facings``); the reset day is the date of the latest export. The
+    item's valid units in its store are totalled over the ``window_days`` days
+    before the reset day and the ``window_days`` days after it (the reset day
+    itself, half old and half new, is in neither). ``days_before`` and
+    ``days_after`` count the days of each window that the store's sales data
+    covers, so a reset near the end of the data is not read as a drop.
+
+    Only lines of the items on such displays, in their stores, are read past
+    the first semi-join, and they are reduced to daily totals before they meet
+    the displays.
+    """
+    t = tables(spark, data_dir)
+    cat_rows = catalog(t)
+    per_code = lay.facings_in_last_two_exports(t.scan_files)
+    ident = cat.identified(cat.coalesce_identity(cat.lookup_alternate(cat.lookup_primary(per_code, cat_rows),
+                                                                      cat_rows)))
+    items = (ident.groupBy(*DISPLAY, "reset_at", *ITEM)
+             .agg(F.sum("old_facings").alias("old_facings"), F.sum("new_facings").alias("new_facings"))
+             .filter((F.col("old_facings") + F.col("new_facings")) > 0)
+             .withColumn("reset_date", F.to_date("reset_at")).drop("reset_at"))
+
+    shown = items.select(*sales.SALE_KEY).distinct()
+    daily = sales.daily_item_units(t.trans_lines.join(shown, sales.SALE_KEY, "left_semi"))
+    span = t.trans_lines.groupBy("store_id").agg(
+        F.min(F.to_date("end_ts")).alias("first_day"), F.max(F.to_date("end_ts")).alias("last_day"))
+
+    d, w = F.col("reset_date"), F.lit(window_days)
+    near = (F.col("sale_date") >= F.date_sub(d, window_days)) & (F.col("sale_date") <= F.date_add(d, window_days)) \
+        & (F.col("sale_date") != d)
+    joined = items.alias("i").join(
+        daily.alias("s"),
+        [F.col(f"i.{k}") == F.col(f"s.{k}") for k in sales.SALE_KEY] + [near], "left")
+    totals = joined.groupBy(*[F.col(f"i.{k}") for k in [*DISPLAY, *ITEM]], "reset_date",
+                            "old_facings", "new_facings").agg(
+        F.sum(F.when(F.col("sale_date") < d, F.col("units"))).alias("_before"),
+        F.sum(F.when(F.col("sale_date") > d, F.col("units"))).alias("_after"),
+    )
+
+    def covered(lo: F.Column, hi: F.Column) -> F.Column:
+        days = F.datediff(F.least(hi, F.col("last_day")), F.greatest(lo, F.col("first_day"))) + 1
+        return F.greatest(F.lit(0), F.coalesce(days, F.lit(0))).cast("int")
+
+    out = totals.join(span, "store_id", "left")
+    return out.select(
+        *DISPLAY, "reset_date", *ITEM, "old_facings", "new_facings",
+        lay.facing_change(F.col("old_facings"), F.col("new_facings")).alias("change"),
+        F.coalesce("_before", F.lit(0)).cast("decimal(28,3)").alias("units_before"),
+        F.coalesce("_after", F.lit(0)).cast("decimal(28,3)").alias("units_after"),
+        covered(F.date_sub(d, window_days), F.date_sub(d, 1)).alias("days_before"),
+        covered(F.date_add(d, 1), F.date_add(d, window_days)).alias("days_after"),
+    ).withColumn("window_days", w.cast("int"))
+
+
 # Reference SQL of the jobs above (DuckDB), used by the tests.
 
 def _summary_sql(by: str) -> str:
@@ -373,3 +432,60 @@ SELECT i.store_id, i.display_id, CAST(date_trunc('week', d.sale_date) AS DATE) A
 FROM items i JOIN daily d USING (store_id, item_pk, item_cpk)
 GROUP BY ALL
 """
+
+LAYOUT_CHANGE_IMPACT_SQL = rv.with_(rv.EXPORTS, rv.EXPORT_LINES, rv.PARSED, rv.CATALOG, rv.BY_PRIMARY,
+                                    rv.BY_ALT, rv.LINES) + f"""
+, ranked AS (
+  SELECT scan_id, store_id, display_id,
+         row_number() OVER (PARTITION BY store_id, display_id ORDER BY exported_at DESC, scan_id DESC) AS rk,
+         count(*) OVER (PARTITION BY store_id, display_id) AS n,
+         max(exported_at) OVER (PARTITION BY store_id, display_id) AS reset_at
+  FROM exports
+), per_code AS (
+  SELECT r.store_id, r.display_id, r.reset_at, p.scan_code,
+         sum(CASE WHEN r.rk = 2 THEN p.facings ELSE 0 END) AS old_facings,
+         sum(CASE WHEN r.rk = 1 THEN p.facings ELSE 0 END) AS new_facings
+  FROM ranked r JOIN parsed p ON p.scan_id = r.scan_id
+  WHERE r.rk <= 2 AND r.n >= 2 AND p.scan_code IS NOT NULL
+    AND NOT (p.scan_code BETWEEN 77985 AND 77999) AND p.facings IS NOT NULL AND p.facings >= 0
+  GROUP BY ALL
+), items AS (
+  SELECT c.store_id, c.display_id, CAST(c.reset_at AS DATE) AS reset_date,
+         COALESCE(p.item_pk, a.item_pk) AS item_pk, COALESCE(p.item_cpk, a.item_cpk) AS item_cpk,
+         sum(c.old_facings) AS old_facings, sum(c.new_facings) AS new_facings
+  FROM per_code c LEFT JOIN by_primary p ON c.scan_code = p.code LEFT JOIN by_alt a ON c.scan_code = a.code
+  WHERE p.item_pk IS NOT NULL OR a.item_pk IS NOT NULL
+  GROUP BY ALL
+  HAVING sum(c.old_facings) + sum(c.new_facings) > 0
+), daily AS (
+  SELECT store_id, item_pk, item_cpk, CAST(end_ts AS DATE) AS sale_date, sum(quantity) AS units
+  FROM lines WHERE {rv.VALID_CONDITION} AND {rv.KEYED_CONDITION}
+  GROUP BY ALL
+), span AS (
+  SELECT store_id, min(CAST(end_ts AS DATE)) AS first_day, max(CAST(end_ts AS DATE)) AS last_day
+  FROM trans_lines GROUP BY store_id
+), totals AS (
+  SELECT i.store_id, i.display_id, i.reset_date, i.item_pk, i.item_cpk, i.old_facings, i.new_facings,
+         sum(d.units) FILTER (WHERE d.sale_date < i.reset_date) AS before_units,
+         sum(d.units) FILTER (WHERE d.sale_date > i.reset_date) AS after_units
+  FROM items i LEFT JOIN daily d
+    ON d.store_id = i.store_id AND d.item_pk = i.item_pk AND d.item_cpk = i.item_cpk
+   AND d.sale_date BETWEEN i.reset_date - INTERVAL 28 DAY AND i.reset_date + INTERVAL 28 DAY
+   AND d.sale_date <> i.reset_date
+  GROUP BY ALL
+)
+SELECT t.store_id, t.display_id, t.reset_date, t.item_pk, t.item_cpk,
+       CAST(t.old_facings AS BIGINT) AS old_facings, CAST(t.new_facings AS BIGINT) AS new_facings,
+       CASE WHEN t.old_facings = t.new_facings THEN 'same' WHEN t.old_facings = 0 THEN 'added'
+            WHEN t.new_facings = 0 THEN 'removed' ELSE 'changed' END AS change,
+       CAST(COALESCE(t.before_units, 0) AS DECIMAL(28,3)) AS units_before,
+       CAST(COALESCE(t.after_units, 0) AS DECIMAL(28,3)) AS units_after,
+       CAST(greatest(0, COALESCE(date_diff('day', greatest(CAST(t.reset_date - INTERVAL 28 DAY AS DATE), s.first_day),
+                                           least(CAST(t.reset_date - INTERVAL 1 DAY AS DATE), s.last_day)) + 1, 0))
+            AS INTEGER) AS days_before,
+       CAST(greatest(0, COALESCE(date_diff('day', greatest(CAST(t.reset_date + INTERVAL 1 DAY AS DATE), s.first_day),
+                                           least(CAST(t.reset_date + INTERVAL 28 DAY AS DATE), s.last_day)) + 1, 0))
+            AS INTEGER) AS days_after,
+       28 AS window_days
+FROM totals t LEFT JOIN span s ON s.store_id = t.store_id
+"""

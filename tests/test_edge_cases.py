@@ -219,3 +219,46 @@ def test_labels_are_escaped_and_missing_ones_are_empty(spark):
     assert "&lt;b&gt;&amp;" in html and "<b>&" not in html
     assert "nan" not in html and "None" not in html
     assert '<center><br>&lt;b&gt;&amp;<br> <br>2.000</a>' in html
+
+
+# Layout resets
+
+
+def test_layout_change_impact_by_hand(spark):
+    import tempfile
+
+    from shelfheat.plans import merchandising
+
+    folder = tempfile.mkdtemp(prefix="shelfheat-reset-")
+    old = (1, 11, "tea", dt.datetime(2024, 3, 1, 8), b.PREAMBLE + "41001\t2\n52002\t1\n")
+    new = (2, 11, "tea", dt.datetime(2024, 3, 10, 8), b.PREAMBLE + "41001\t2\n63003\t3\n")
+    b.scan_files(spark, [old, new]).write.parquet(f"{folder}/scan_files.parquet")
+    b.items(spark, [(11, 1, 1, "41001", "A", "a", "1"), (11, 2, 1, "52002", "B", "b", "1"),
+                    (11, 3, 1, "99", "C", "c", "1")]).write.parquet(f"{folder}/item_master.parquet")
+    b.alt_codes(spark, [(3, 1, "A63003")]).write.parquet(f"{folder}/alt_codes.parquet")
+
+    def at(day, hour=10):
+        start = dt.datetime(2024, 3, day, hour)
+        return start, start + dt.timedelta(minutes=3)
+
+    b.lines(spark, [
+        b.line(1, 11, 1, 4, *at(9)),             # day before the reset
+        b.line(2, 11, 1, 6, *at(10)),            # reset day: in neither window
+        b.line(3, 11, 1, 5, *at(11)),            # day after
+        b.line(4, 11, 3, 7, *at(12)),
+        b.line(5, 11, 2, 9, *at(1, 9)),          # nine days before
+        b.line(6, 11, 1, 100, *at(13), line_void=1),
+        b.line(7, 11, 1, 1, dt.datetime(2024, 1, 1, 9), dt.datetime(2024, 1, 1, 9, 1)),  # outside the window
+    ]).write.parquet(f"{folder}/trans_lines.parquet")
+
+    rows = {r["item_pk"]: r for r in merchandising.layout_change_impact(spark, folder, window_days=28).collect()}
+    assert set(rows) == {1, 2, 3}
+    one, two, three = rows[1], rows[2], rows[3]
+    assert (one["old_facings"], one["new_facings"], one["change"]) == (2, 2, "same")
+    assert (two["change"], three["change"]) == ("removed", "added")
+    assert one["reset_date"] == dt.date(2024, 3, 10)
+    assert (one["units_before"], one["units_after"]) == (Decimal("4"), Decimal("5"))
+    assert (two["units_before"], two["units_after"]) == (Decimal("9"), Decimal("0"))
+    assert (three["units_before"], three["units_after"]) == (Decimal("0"), Decimal("7"))
+    # The store's lines run from 1 January to 13 March (the voided line still shows the extract's span).
+    assert (one["days_before"], one["days_after"]) == (28, 3)

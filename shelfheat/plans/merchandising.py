@@ -293,6 +293,44 @@ def layout_change_impact(spark: SparkSession, data_dir: str, window_days: int =
     ).withColumn("window_days", w.cast("int"))
 
 
+def facing_elasticity(spark: SparkSession, data_dir: str, min_stores: int = 2) -> DataFrame:
+    """Per item, how its 2024 units vary with the facings stores give it.
+
+    For every store that displays an identified item, the item's facings are
+    counted over all the store's current displays and paired with its valid
+    units in that store. Per item, a least-squares line of units on facings
+    across those stores gives ``units_per_extra_facing`` (the slope),
+    ``base_units`` (the intercept) and ``fit_r2``; these are NULL when every
+    store gives the item the same number of facings. ``units_per_facing`` is
+    total units over total facings. Items shown in fewer than ``min_stores``
+    stores are left out. The regression sums merge map-side, so an item shown
+    in every store still reaches one task as one partial row per task.
+    """
+    fac = facings_with_units(tables(spark, data_dir))
+    per_store = cat.identified(fac).groupBy("store_id", *ITEM).agg(
+        F.count(F.lit(1)).alias("facings"), F.max("units").alias("units"))
+    x, y = F.col("facings").cast("double"), F.col("units").cast("double")
+    per_item = per_store.groupBy(*ITEM).agg(
+        F.count(F.lit(1)).alias("stores"),
+        F.min("facings").alias("min_facings"),
+        F.max("facings").alias("max_facings"),
+        F.sum("facings").alias("_facings"),
+        F.sum("units").alias("_units"),
+        F.regr_slope(y, x).alias("_slope"),
+        F.regr_intercept(y, x).alias("_intercept"),
+        F.regr_r2(y, x).alias("_r2"),
+    ).filter(F.col("stores") >= min_stores)
+    varies = F.col("min_facings") < F.col("max_facings")
+    return per_item.select(
+        *ITEM, "stores", "min_facings", "max_facings",
+        F.col("_units").cast("decimal(28,3)").alias("units"),
+        F.round(F.col("_units").cast("double") / F.col("_facings"), 6).alias("units_per_facing"),
+        F.when(varies, F.round("_slope", 6)).alias("units_per_extra_facing"),
+        F.when(varies, F.round("_intercept", 6)).alias("base_units"),
+        F.when(varies, F.round("_r2", 6)).alias("fit_r2"),
+    )
+
+
 # Reference SQL of the jobs above (DuckDB), used by the tests.
 
 def _summary_sql(by: str) -> str:
@@ -489,3 +527,23 @@ SELECT t.store_id, t.display_id, t.reset_date, t.item_pk, t.item_cpk,
        28 AS window_days
 FROM totals t LEFT JOIN span s ON s.store_id = t.store_id
 """
+
+FACING_ELASTICITY_SQL = rv.with_(*rv.UNIT_STEPS) + """
+, per_store AS (
+  SELECT store_id, item_pk, item_cpk, count(*) AS facings, max(units) AS units
+  FROM with_units WHERE match_kind <> 'none' GROUP BY ALL
+), per_item AS (
+  SELECT item_pk, item_cpk, count(*) AS stores, min(facings) AS min_facings, max(facings) AS max_facings,
+         sum(facings) AS f, sum(units) AS u,
+         regr_slope(CAST(units AS DOUBLE), CAST(facings AS DOUBLE)) AS slope,
+         regr_intercept(CAST(units AS DOUBLE), CAST(facings AS DOUBLE)) AS intercept,
+         regr_r2(CAST(units AS DOUBLE), CAST(facings AS DOUBLE)) AS r2
+  FROM per_store GROUP BY ALL HAVING count(*) >= 2
+)
+SELECT item_pk, item_cpk, stores, min_facings, max_facings, CAST(u AS DECIMAL(28,3)) AS units,
+       round(CAST(u AS DOUBLE) / f, 6) AS units_per_facing,
+       CASE WHEN min_facings < max_facings THEN round(slope, 6) END AS units_per_extra_facing,
+       CASE WHEN min_facings < max_facings THEN round(intercept, 6) END AS base_units,
+       CASE WHEN min_facings < max_facings THEN round(r2, 6) END AS fit_r2
+FROM per_item
+"""

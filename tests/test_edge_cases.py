@@ -262,3 +262,31 @@ def test_layout_change_impact_by_hand(spark):
     assert (three["units_before"], three["units_after"]) == (Decimal("0"), Decimal("7"))
     # The store's lines run from 1 January to 13 March (the voided line still shows the extract's span).
     assert (one["days_before"], one["days_after"]) == (28, 3)
+
+
+def test_facing_elasticity_by_hand(spark):
+    import tempfile
+
+    from shelfheat.plans import merchandising
+
+    folder = tempfile.mkdtemp(prefix="shelfheat-elasticity-")
+    # Item 1 gets 1, 2 and 4 facings in stores 21, 22 and 23 and sells 3, 5 and 9:
+    # units = 1 + 2 * facings exactly. Item 2 has one facing everywhere.
+    exports = [(n, store, "tea", dt.datetime(2024, 1, 1), b.PREAMBLE + f"41001\t{f}\n52002\t1\n")
+               for n, (store, f) in enumerate([(21, 1), (22, 2), (23, 4)], start=1)]
+    b.scan_files(spark, exports).write.parquet(f"{folder}/scan_files.parquet")
+    b.items(spark, [(21, 1, 1, "41001", "A", "a", "1"), (21, 2, 1, "52002", "B", "b", "1")]
+            ).write.parquet(f"{folder}/item_master.parquet")
+    b.alt_codes(spark, []).write.parquet(f"{folder}/alt_codes.parquet")
+    sold = [(21, 3), (22, 5), (23, 9)]
+    june = (dt.datetime(2024, 6, 1, 10), dt.datetime(2024, 6, 1, 10, 5))
+    b.lines(spark, [b.line(n, store, 1, q, *june) for n, (store, q) in enumerate(sold, start=1)]
+            ).write.parquet(f"{folder}/trans_lines.parquet")
+
+    rows = {r["item_pk"]: r for r in merchandising.facing_elasticity(spark, folder).collect()}
+    one, two = rows[1], rows[2]
+    assert (one["stores"], one["min_facings"], one["max_facings"]) == (3, 1, 4)
+    assert one["units"] == Decimal("17")
+    assert one["units_per_facing"] == round(17 / 7, 6)
+    assert (one["units_per_extra_facing"], one["base_units"], one["fit_r2"]) == (2.0, 1.0, 1.0)
+    assert two["units"] == Decimal("0") and two["units_per_extra_facing"] is None

@@ -4,9 +4,11 @@ A batch is the set of lines posted on one calendar day; batches are merged in
 date order. Merging a batch adds its new lines to the totals of the
 (store, item, sale day) keys it touches and leaves other keys as they were. A
 line delivered again in a later batch is recognised in the ledger of lines
-already merged, which is partitioned by sale day: a repeat has the same sale
+already merged, which is partitioned by sale month: a repeat has the same sale
 day as its original, so each batch reads only the ledger partitions of the
-sale days it touches (dynamic partition pruning on the join).
+months it touches (dynamic partition pruning on the join). Months rather than
+days keep the folders few: late postings reach back about three months, so a
+daily batch touches about as much of the ledger either way.
 
 Runs of consecutive pending batches are merged by one Spark job: the new lines
 of every batch in the run are totalled per key and batch, a running sum in
@@ -35,13 +37,15 @@ from shelfheat.sources.storage import list_children, path_exists, read_marker, w
 DAY_KEY = [*SALE_KEY, "sale_date"]
 
 TABLE_ROWS = T.StructType([*schemas.DAILY_UNITS.fields, T.StructField("batch_day", T.DateType())])
-LEDGER_ROWS = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("sale_date", T.DateType())])
-# What the ledger records of each merged line (sale_date is its folder).
+LEDGER_ROWS = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("sale_date", T.DateType()),
+                            T.StructField("sale_month", T.DateType())])
+# What the ledger records of each merged line (sale_month is its folder).
 MERGED_LINES = T.StructType([
     T.StructField("line_id", T.LongType()),
     *[f for f in schemas.TRANS_LINES.fields if f.name in ("store_id", "item_pk", "item_cpk", "quantity")],
     T.StructField("batch_day", T.DateType()),
     T.StructField("sale_date", T.DateType()),
+    T.StructField("sale_month", T.DateType()),
 ])
 
 
@@ -81,7 +85,8 @@ def batch_lines(lines: DataFrame) -> DataFrame:
     """Valid keyed lines with their batch (posting day) and sale day."""
     return keyed(lines.filter(valid_condition())).select(
         "line_id", *SALE_KEY, "quantity",
-        F.to_date("end_ts").alias("sale_date"), F.to_date("posted_at").alias("batch_day"))
+        F.to_date("end_ts").alias("sale_date"), F.to_date("posted_at").alias("batch_day"),
+        F.trunc(F.to_date("end_ts"), "month").alias("sale_month"))
 
 
 def merge_run(spark: SparkSession, lines: DataFrame, days: list[dt.date], out: str, run: int) -> None:
@@ -94,14 +99,14 @@ def merge_run(spark: SparkSession, lines: DataFrame, days: list[dt.date], out: s
     # Copies share posted_at, so one batch holds them all; keep each line once.
     run_lines = run_lines.dropDuplicates(["line_id"])
     ledger = _read_committed(spark, out, "ledger", LEDGER_ROWS)
-    new_lines = run_lines.join(ledger, ["sale_date", "line_id"], "left_anti")
+    new_lines = run_lines.join(ledger, ["sale_month", "sale_date", "line_id"], "left_anti")
     # The run's new lines are written to the ledger once; the totals are read
     # back from those files rather than recomputing the scan and anti-join.
-    # Range-partitioned so each write task covers few sale days while a busy
-    # day is still split across tasks.
+    # Range-partitioned so each write task covers few sale months while a busy
+    # month is still split across tasks.
     ledger_path = f"{out}/ledger/run={run:06d}/attempt={attempt}"
     (new_lines.select(*MERGED_LINES.fieldNames()).repartitionByRange("sale_date", "line_id")
-     .write.mode("errorifexists").partitionBy("sale_date").parquet(ledger_path))
+     .write.mode("errorifexists").partitionBy("sale_month").parquet(ledger_path))
     merged = spark.read.schema(MERGED_LINES).parquet(ledger_path)
     deltas = merged.groupBy(*DAY_KEY, "batch_day").agg(
         F.sum("quantity").alias("d_units"), F.count(F.lit(1)).alias("d_lines"))

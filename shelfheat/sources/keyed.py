@@ -5,6 +5,12 @@ visible once Spark's committer has written its ``_SUCCESS`` file. A retried
 batch writes identical rows again under a new attempt, so readers take, per
 key, the row of the greatest batch number and any one attempt of it. Nothing
 is ever rewritten or deleted, and a batch either shows completely or not at all.
+
+A long-running table is compacted by writing, under ``<root>/base=<n>/``, every
+key's newest row as of batch ``n`` (with the batch number it came from).
+Readers then start from the newest committed base and read only the batches
+after it, so reading the table costs its size plus the recent batches rather
+than its whole history.
 """
 
 from __future__ import annotations
@@ -34,11 +40,10 @@ def append_batch(df: DataFrame, root: str, batch: int, partition_by: list[str] |
     return path
 
 
-def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
-    """Batch number -> one committed attempt path."""
+def _committed(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
     out: dict[int, str] = {}
     for b in list_children(spark, root):
-        if not b.startswith("batch="):
+        if not b.startswith(prefix):
             continue
         n = int(b.split("=", 1)[1])
         for a in list_children(spark, f"{root}/{b}"):
@@ -49,18 +54,55 @@ def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
     return out
 
 
+def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """Batch number -> one committed attempt path."""
+    return _committed(spark, root, "batch=")
+
+
+def newest_base(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """(batch number, path) of the newest committed compaction, if any."""
+    bases = _committed(spark, root, "base=")
+    if not bases:
+        return None
+    n = max(bases)
+    return n, bases[n]
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All committed batch rows, with the batch number in ``_batch``."""
+    """Committed rows with their batch number in ``_batch``: the newest base, then later batches."""
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    base = newest_base(spark, root)
+    since = base[0] if base else -1
+    attempts = {n: p for n, p in committed_attempts(spark, root).items() if n > since}
+    parts = []
+    if base:
+        parts.append(spark.read.schema(with_batch).parquet(base[1]))
+    if attempts:
+        # One scan over the chosen attempt folders; the folder names give the batch.
+        with_parts = T.StructType([*schema.fields, T.StructField("batch", T.LongType()),
+                                   T.StructField("attempt", T.StringType())])
+        rows = (spark.read.schema(with_parts).option("basePath", root.rstrip("/"))
+                .parquet(*[attempts[n] for n in sorted(attempts)]))
+        parts.append(rows.withColumnRenamed("batch", BATCH_COLUMN).drop("attempt"))
+    if not parts:
+        return spark.createDataFrame([], with_batch)
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> str | None:
+    """Write every key's newest row as the base for the latest committed batch."""
     attempts = committed_attempts(spark, root)
     if not attempts:
-        empty = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-        return spark.createDataFrame([], empty)
-    # One scan over the chosen attempt folders; the folder names give the batch.
-    with_parts = T.StructType([*schema.fields, T.StructField("batch", T.LongType()),
-                               T.StructField("attempt", T.StringType())])
-    rows = (spark.read.schema(with_parts).option("basePath", root.rstrip("/"))
-            .parquet(*[attempts[n] for n in sorted(attempts)]))
-    return rows.withColumnRenamed("batch", BATCH_COLUMN).drop("attempt")
+        return None
+    n = max(attempts)
+    rows = read_batches(spark, root, schema).filter(F.col(BATCH_COLUMN) <= n)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    newest = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*values, BATCH_COLUMN), F.col(BATCH_COLUMN)).alias("_v"))
+    out = newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [*values, BATCH_COLUMN]])
+    path = f"{root.rstrip('/')}/base={n:012d}/attempt={uuid.uuid4().hex}"
+    out.select(*schema.fieldNames(), BATCH_COLUMN).write.mode("errorifexists").parquet(path)
+    return path
 
 
 def latest_by_key(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:

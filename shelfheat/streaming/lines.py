@@ -28,6 +28,8 @@ from shelfheat.sources.storage import path_exists
 DEDUP_DELAY = "7 days"
 # Days after the end of a sale day in which its lines still count.
 CLOSE_AFTER_DAYS = 4
+# Keyed tables are compacted after every this many micro-batches.
+COMPACT_EVERY = 100
 
 
 def source_glob(path: str) -> str:
@@ -80,6 +82,8 @@ def start_item_units(spark: SparkSession, source: str, out: str, period: tuple[s
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         keyed_table.append_batch(batch, f"{out}/totals", batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            keyed_table.compact(spark, f"{out}/totals", schemas.ITEM_UNITS, SALE_KEY)
         if on_batch is not None:
             on_batch(batch, batch_id)
 
@@ -122,6 +126,8 @@ def start_daily_units(spark: SparkSession, source: str, out: str, available_now:
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         keyed_table.append_batch(batch.drop("last_posted"), f"{out}/daily_units", batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            keyed_table.compact(spark, f"{out}/daily_units", schemas.DAILY_UNITS, [*SALE_KEY, "sale_date"])
         closed = batch.agg(F.date_sub(F.to_date(F.max("last_posted")), CLOSE_AFTER_DAYS).alias("closed_through"))
         keyed_table.append_batch(closed, f"{out}/closed_days", batch_id)
         batch.unpersist()

@@ -72,3 +72,17 @@ def test_streaming_item_units_rerun_changes_nothing(spark, small_dir):
     second = sorted(tuple(r) for r in jobs.streaming_item_units(spark, small_dir, out).select(*cols).collect())
     assert first == second
     assert first
+
+
+def test_streaming_item_units_with_compaction_equals_the_batch_totals(spark, small_dir, monkeypatch):
+    from shelfheat.plans import sales as sales_plans
+    from shelfheat.sources import keyed
+    from shelfheat.streaming import lines
+
+    monkeypatch.setattr(lines, "COMPACT_EVERY", 1)
+    out = tempfile.mkdtemp(prefix="shelfheat-stream-")
+    cols = ["store_id", "item_pk", "item_cpk", "units", "lines"]
+    got = sorted(tuple(r) for r in jobs.streaming_item_units(spark, small_dir, out).select(*cols).collect())
+    assert keyed.newest_base(spark, f"{out}/totals") is not None
+    want = sorted(tuple(r) for r in sales_plans.sum_item_sales(spark, small_dir).select(*cols).collect())
+    assert got == want

@@ -1,0 +1,50 @@
+"""Keyed batch tables: newest row per key, retried batches, and compaction."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import types as T
+
+from shelfheat.sources import keyed
+
+SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+
+
+def _current(spark, root):
+    return sorted(tuple(r) for r in keyed.latest_by_key(spark, root, SCHEMA, ["k"]).collect())
+
+
+def test_newest_row_per_key_survives_retries_and_compaction(spark):
+    root = tempfile.mkdtemp(prefix="shelfheat-keyed-")
+    batches = [[(1, 10), (2, 20)], [(2, 21)], [(3, 30), (1, 11)], [(2, 22)], [(4, 40)]]
+
+    def write(n):
+        keyed.append_batch(spark.createDataFrame(batches[n], SCHEMA), root, n)
+
+    for n in range(3):
+        write(n)
+    write(1)  # a retried batch writes the same rows again under a new attempt
+    assert _current(spark, root) == [(1, 11), (2, 21), (3, 30)]
+
+    assert keyed.compact(spark, root, SCHEMA, ["k"]) is not None
+    assert keyed.newest_base(spark, root)[0] == 2
+    # After compaction, only the base is read for batches up to 2.
+    assert keyed.read_batches(spark, root, SCHEMA).count() == 3
+    assert _current(spark, root) == [(1, 11), (2, 21), (3, 30)]
+
+    write(3)
+    write(4)
+    assert _current(spark, root) == [(1, 11), (2, 22), (3, 30), (4, 40)]
+    assert keyed.read_batches(spark, root, SCHEMA).count() == 5
+
+    keyed.compact(spark, root, SCHEMA, ["k"])
+    assert keyed.newest_base(spark, root)[0] == 4
+    assert _current(spark, root) == [(1, 11), (2, 22), (3, 30), (4, 40)]
+    assert keyed.read_batches(spark, root, SCHEMA).count() == 4
+
+
+def test_compacting_an_empty_table_does_nothing(spark):
+    root = tempfile.mkdtemp(prefix="shelfheat-keyed-")
+    assert keyed.compact(spark, root, SCHEMA, ["k"]) is None
+    assert keyed.read_batches(spark, root, SCHEMA).count() == 0

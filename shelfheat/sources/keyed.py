@@ -100,8 +100,24 @@ def compact(spark: SparkSession, root: str, schema: T.StructType, keys: list[str
     newest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values, BATCH_COLUMN), F.col(BATCH_COLUMN)).alias("_v"))
     out = newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [*values, BATCH_COLUMN]])
+    return _write_base(out.select(*schema.fieldNames(), BATCH_COLUMN), root, n)
+
+
+def compact_groups(spark: SparkSession, root: str, schema: T.StructType, group: list[str]) -> str | None:
+    """For tables that replace whole groups: keep each group's rows from its newest batch."""
+    attempts = committed_attempts(spark, root)
+    if not attempts:
+        return None
+    n = max(attempts)
+    rows = read_batches(spark, root, schema).filter(F.col(BATCH_COLUMN) <= n)
+    newest = rows.groupBy(*group).agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    kept = rows.join(newest, [*group, BATCH_COLUMN], "left_semi")
+    return _write_base(kept.select(*schema.fieldNames(), BATCH_COLUMN), root, n)
+
+
+def _write_base(rows: DataFrame, root: str, n: int) -> str:
     path = f"{root.rstrip('/')}/base={n:012d}/attempt={uuid.uuid4().hex}"
-    out.select(*schema.fieldNames(), BATCH_COLUMN).write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
     return path
 
 

@@ -6,7 +6,8 @@ After each micro-batch, the displays showing an item whose total changed are
 recomputed whole (their heat depends on their lowest and highest units) and
 written as that display's new version; displays without any change keep their
 cells. Readers take each display's newest version, so a display's cells are
-replaced as one unit.
+replaced as one unit. Every ``COMPACT_EVERY`` micro-batches the versions are
+compacted to each display's newest one.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from shelfheat.operators import layout as lay
 from shelfheat.operators.sales import SALE_KEY, attach_sales
 from shelfheat.sources import keyed as keyed_table
 from shelfheat.sources import storage
+from shelfheat.streaming import lines as line_streams
 from shelfheat.streaming.lines import current_item_units, start_item_units
 
 DISPLAY = lay.DISPLAY
@@ -51,6 +53,8 @@ def start_shelf_heatmap(spark: SparkSession, scan_files: DataFrame, item_master:
         shown = facings.join(affected, DISPLAY, "left_semi")
         cells = grid.heatmap_cells(attach_sales(shown, current_item_units(spark, out)))
         keyed_table.append_batch(cells, cells_root, batch_id + 1)
+        if batch_id % line_streams.COMPACT_EVERY == line_streams.COMPACT_EVERY - 1:
+            keyed_table.compact_groups(spark, cells_root, _cells_schema(spark, facings), DISPLAY)
 
     return start_item_units(spark, line_source, out, period, available_now, max_files_per_trigger,
                             on_batch=refresh)

@@ -86,3 +86,15 @@ def test_streaming_item_units_with_compaction_equals_the_batch_totals(spark, sma
     assert keyed.newest_base(spark, f"{out}/totals") is not None
     want = sorted(tuple(r) for r in sales_plans.sum_item_sales(spark, small_dir).select(*cols).collect())
     assert got == want
+
+
+def test_streaming_heatmap_with_compaction_equals_the_batch_cells(spark, small_dir, monkeypatch):
+    from shelfheat.plans import heatmap as heatmap_plans
+    from shelfheat.plans.common import tables
+    from shelfheat.streaming import lines
+
+    monkeypatch.setattr(lines, "COMPACT_EVERY", 1)
+    out = tempfile.mkdtemp(prefix="shelfheat-stream-")
+    got = sorted(tuple(r) for r in jobs.streaming_shelf_heatmap(spark, small_dir, out).collect())
+    want = sorted(tuple(r) for r in heatmap_plans.cells_for(tables(spark, small_dir)).collect())
+    assert got == want

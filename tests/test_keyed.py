@@ -48,3 +48,14 @@ def test_compacting_an_empty_table_does_nothing(spark):
     root = tempfile.mkdtemp(prefix="shelfheat-keyed-")
     assert keyed.compact(spark, root, SCHEMA, ["k"]) is None
     assert keyed.read_batches(spark, root, SCHEMA).count() == 0
+
+
+def test_group_compaction_keeps_each_groups_newest_version(spark):
+    root = tempfile.mkdtemp(prefix="shelfheat-keyed-")
+    # Group 1 is written whole in batches 0 and 2, group 2 only in batch 1.
+    batches = [[(1, 10), (1, 11)], [(2, 20)], [(1, 12)]]
+    for n, rows in enumerate(batches):
+        keyed.append_batch(spark.createDataFrame(rows, SCHEMA), root, n)
+    keyed.compact_groups(spark, root, SCHEMA, ["k"])
+    got = sorted((r["k"], r["v"], r[keyed.BATCH_COLUMN]) for r in keyed.read_batches(spark, root, SCHEMA).collect())
+    assert got == [(1, 12, 2), (2, 20, 1)]

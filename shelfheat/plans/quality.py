@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfheat.functions.periods import day_end
+from shelfheat.operators import catalog as cat
+from shelfheat.operators import layout as lay
 from shelfheat.operators import sales
 from shelfheat.plans import reference_views as rv
 from shelfheat.plans.common import facings, tables
@@ -102,6 +104,57 @@ def unknown_item_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stale_layouts(spark: SparkSession, data_dir: str, recent_days: int = 28,
+                  max_age_days: int = 180) -> DataFrame:
+    """Per display, how far its layout on file can be trusted, to schedule rescans.
+
+    For the export in effect for each display: whether it is valid, its age in
+    days at the store's latest sale day (``data_through``), its facings and
+    unknown facings, and how many of its identified items had no net valid
+    sales in the last ``recent_days`` days up to ``data_through``
+    (``unsold_items``). Items that stop selling are often items no longer on
+    the shelf. ``needs_rescan`` is true for an invalid export, an export older
+    than ``max_age_days``, or one where more than half the identified items
+    went unsold.
+
+    Only lines of displayed items are read past the first semi-join, and their
+    daily totals, not lines, meet the store's latest day.
+    """
+    t = tables(spark, data_dir)
+    exports = lay.select_exports(t.scan_files).select(*lay.DISPLAY, "scan_id", "exported_at", "valid")
+    fac = facings(t)
+    per_display = fac.groupBy(*lay.DISPLAY).agg(
+        F.count(F.lit(1)).alias("facings"),
+        F.count(F.when(F.col("match_kind") == "none", 1)).alias("unknown_facings"))
+    shown = cat.identified(fac).select(*lay.DISPLAY, *sales.SALE_KEY[1:]).distinct()
+
+    span = t.trans_lines.groupBy("store_id").agg(F.max(F.to_date("end_ts")).alias("data_through"))
+    lines = t.trans_lines.join(shown.select(*sales.SALE_KEY).distinct(), sales.SALE_KEY, "left_semi")
+    recent = (sales.daily_item_units(lines).join(span, "store_id")
+              .filter(F.col("sale_date") > F.date_sub("data_through", recent_days))
+              .groupBy(*sales.SALE_KEY).agg(F.sum("units").alias("recent_units")))
+    items = (shown.join(recent, sales.SALE_KEY, "left")
+             .groupBy(*lay.DISPLAY).agg(
+                 F.count(F.lit(1)).alias("items"),
+                 F.count(F.when(F.coalesce(F.col("recent_units"), F.lit(0)) <= 0, 1)).alias("unsold_items")))
+
+    out = (exports.join(per_display, lay.DISPLAY, "left").join(items, lay.DISPLAY, "left")
+           .join(span, "store_id", "left"))
+    n_items = F.coalesce(F.col("items"), F.lit(0)).cast("bigint")
+    unsold = F.coalesce(F.col("unsold_items"), F.lit(0)).cast("bigint")
+    age = F.datediff("data_through", F.to_date("exported_at"))
+    share = F.when(n_items > 0, F.round(unsold / n_items, 6))
+    return out.select(
+        *lay.DISPLAY, "scan_id", "valid", F.to_date("exported_at").alias("export_date"), "data_through",
+        age.alias("age_days"),
+        F.coalesce(F.col("facings"), F.lit(0)).cast("bigint").alias("facings"),
+        F.coalesce(F.col("unknown_facings"), F.lit(0)).cast("bigint").alias("unknown_facings"),
+        n_items.alias("items"), unsold.alias("unsold_items"), share.alias("unsold_share"),
+        (~F.col("valid") | F.coalesce(age > max_age_days, F.lit(False)) | F.coalesce(share > 0.5, F.lit(False)))
+        .alias("needs_rescan"),
+    )
+
+
 # Reference SQL of the jobs above (DuckDB), used by the tests.
 
 UNMATCHED_SCAN_CODES_SQL = rv.with_(*rv.FACING_STEPS) + """
@@ -159,3 +212,46 @@ SELECT store_id,
             AS DECIMAL(28,3)) AS units_unknown
 FROM v GROUP BY store_id
 """
+
+STALE_LAYOUTS_SQL = rv.with_(*rv.FACING_STEPS, rv.LINES) + f"""
+, per_display AS (
+  SELECT store_id, display_id, count(*) AS facings,
+         count(*) FILTER (WHERE match_kind = 'none') AS unknown_facings
+  FROM facings GROUP BY ALL
+), shown AS (
+  SELECT DISTINCT store_id, display_id, item_pk, item_cpk FROM facings WHERE match_kind <> 'none'
+), span AS (
+  SELECT store_id, max(CAST(end_ts AS DATE)) AS data_through FROM trans_lines GROUP BY store_id
+), daily AS (
+  SELECT store_id, item_pk, item_cpk, CAST(end_ts AS DATE) AS sale_date, sum(quantity) AS units
+  FROM lines WHERE {rv.VALID_CONDITION} AND {rv.KEYED_CONDITION}
+  GROUP BY ALL
+), recent AS (
+  SELECT d.store_id, d.item_pk, d.item_cpk, sum(d.units) AS recent_units
+  FROM daily d JOIN span s ON s.store_id = d.store_id
+  WHERE d.sale_date > s.data_through - INTERVAL 28 DAY
+  GROUP BY ALL
+), items AS (
+  SELECT sh.store_id, sh.display_id, count(*) AS items,
+         count(*) FILTER (WHERE COALESCE(r.recent_units, 0) <= 0) AS unsold_items
+  FROM shown sh LEFT JOIN recent r
+    ON r.store_id = sh.store_id AND r.item_pk = sh.item_pk AND r.item_cpk = sh.item_cpk
+  GROUP BY ALL
+)
+SELECT c.store_id, c.display_id, c.scan_id, c.bad_counts = 0 AS valid,
+       CAST(c.exported_at AS DATE) AS export_date, s.data_through,
+       CAST(date_diff('day', CAST(c.exported_at AS DATE), s.data_through) AS INTEGER) AS age_days,
+       CAST(COALESCE(p.facings, 0) AS BIGINT) AS facings,
+       CAST(COALESCE(p.unknown_facings, 0) AS BIGINT) AS unknown_facings,
+       CAST(COALESCE(i.items, 0) AS BIGINT) AS items,
+       CAST(COALESCE(i.unsold_items, 0) AS BIGINT) AS unsold_items,
+       CASE WHEN COALESCE(i.items, 0) > 0 THEN round(i.unsold_items / i.items, 6) END AS unsold_share,
+       NOT (c.bad_counts = 0)
+         OR COALESCE(date_diff('day', CAST(c.exported_at AS DATE), s.data_through) > 180, false)
+         OR COALESCE(CASE WHEN COALESCE(i.items, 0) > 0 THEN round(i.unsold_items / i.items, 6) END > 0.5, false)
+         AS needs_rescan
+FROM current_exports c
+LEFT JOIN per_display p ON p.store_id = c.store_id AND p.display_id = c.display_id
+LEFT JOIN items i ON i.store_id = c.store_id AND i.display_id = c.display_id
+LEFT JOIN span s ON s.store_id = c.store_id
+"""

@@ -290,3 +290,35 @@ def test_facing_elasticity_by_hand(spark):
     assert one["units_per_facing"] == round(17 / 7, 6)
     assert (one["units_per_extra_facing"], one["base_units"], one["fit_r2"]) == (2.0, 1.0, 1.0)
     assert two["units"] == Decimal("0") and two["units_per_extra_facing"] is None
+
+
+def test_stale_layouts_by_hand(spark):
+    import tempfile
+
+    from shelfheat.plans import quality
+
+    folder = tempfile.mkdtemp(prefix="shelfheat-stale-")
+    exports = [
+        (1, 11, "fresh", dt.datetime(2024, 3, 1), b.PREAMBLE + "41001\t1\n52002\t1\n"),
+        (2, 11, "quiet", dt.datetime(2024, 3, 1), b.PREAMBLE + "52002\t1\n63003\t1\n88888\t1\n"),
+        (3, 11, "broken", dt.datetime(2024, 3, 1), b.PREAMBLE + "41001\t-1\n"),
+    ]
+    b.scan_files(spark, exports).write.parquet(f"{folder}/scan_files.parquet")
+    b.items(spark, [(11, 1, 1, "41001", "A", "a", "1"), (11, 2, 1, "52002", "B", "b", "1"),
+                    (11, 3, 1, "63003", "C", "c", "1")]).write.parquet(f"{folder}/item_master.parquet")
+    b.alt_codes(spark, []).write.parquet(f"{folder}/alt_codes.parquet")
+    day = dt.datetime(2024, 4, 20, 10)
+    b.lines(spark, [
+        b.line(1, 11, 1, 2, day, day + dt.timedelta(minutes=2)),
+        b.line(2, 11, 2, 1, day, day + dt.timedelta(minutes=2)),
+        b.line(3, 11, 3, 5, dt.datetime(2024, 2, 1, 10), dt.datetime(2024, 2, 1, 10, 2)),  # not recent
+    ]).write.parquet(f"{folder}/trans_lines.parquet")
+
+    rows = {r["display_id"]: r for r in quality.stale_layouts(spark, folder).collect()}
+    fresh, quiet, broken = rows["fresh"], rows["quiet"], rows["broken"]
+    assert fresh["data_through"] == dt.date(2024, 4, 20) and fresh["age_days"] == 50
+    assert (fresh["items"], fresh["unsold_items"], fresh["needs_rescan"]) == (2, 0, False)
+    assert (quiet["facings"], quiet["unknown_facings"], quiet["items"], quiet["unsold_items"]) == (3, 1, 2, 1)
+    assert quiet["unsold_share"] == 0.5 and quiet["needs_rescan"] is False
+    assert (broken["valid"], broken["facings"], broken["needs_rescan"]) == (False, 0, True)
+    assert broken["unsold_share"] is None

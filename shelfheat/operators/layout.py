@@ -221,6 +221,51 @@ def layout_changes(scan_files: DataFrame, markers=SHELF_MARKERS,
         facing_change(F.col("old_facings"), F.col("new_facings")).alias("change"))
 
 
+def export_history_changes(scan_files: DataFrame, markers=SHELF_MARKERS,
+                           preamble: int = PREAMBLE_LINES) -> DataFrame:
+    """Codes whose facings changed from each export of a display to the next.
+
+    Exports of a display are ordered by exported_at, then scan_id. Each
+    export's counted facings per code (readable non-marker codes, non-negative
+    counts) are emitted twice: as ``new`` for the export itself and as ``old``
+    for the export after it, so one aggregation per (export, code) pairs every
+    export with its predecessor without joining exports. Columns: store_id,
+    display_id, scan_id, exported_at, prev_scan_id, prev_exported_at,
+    scan_code, old_facings, new_facings, change.
+    """
+    w = Window.partitionBy(*DISPLAY).orderBy("exported_at", "scan_id")
+    exports = (distinct_exports(scan_files)
+               .withColumn("prev_scan_id", F.lag("scan_id").over(w))
+               .withColumn("prev_exported_at", F.lag("exported_at").over(w))
+               .withColumn("next_scan_id", F.lead("scan_id").over(w))
+               .withColumn("lines", parsed_lines(F.col("content"), preamble)))
+    lines = exports.select(*DISPLAY, "scan_id", "next_scan_id", F.explode("lines").alias("line")).select(
+        *DISPLAY, "scan_id", "next_scan_id", F.col("line.scan_code").alias("scan_code"),
+        F.col("line.facings").cast("bigint").alias("facings"))
+    counted = lines.filter(
+        F.col("scan_code").isNotNull() & ~is_marker("scan_code", markers)
+        & F.col("facings").isNotNull() & (F.col("facings") >= 0))
+    per_code = counted.groupBy(*DISPLAY, "scan_id", "next_scan_id", "scan_code").agg(
+        F.sum("facings").alias("facings"))
+    roles = F.array(
+        F.struct(F.col("scan_id").alias("export"), F.lit(0).cast("bigint").alias("old"),
+                 F.col("facings").alias("new")),
+        F.struct(F.col("next_scan_id").alias("export"), F.col("facings").alias("old"),
+                 F.lit(0).cast("bigint").alias("new")),
+    )
+    emitted = per_code.select(*DISPLAY, "scan_code", F.explode(roles).alias("r")).filter(
+        F.col("r.export").isNotNull())
+    paired = emitted.groupBy(*DISPLAY, F.col("r.export").alias("scan_id"), "scan_code").agg(
+        F.sum("r.old").alias("old_facings"), F.sum("r.new").alias("new_facings"))
+    with_prev = paired.join(
+        exports.filter(F.col("prev_scan_id").isNotNull())
+        .select(*DISPLAY, "scan_id", "exported_at", "prev_scan_id", "prev_exported_at"),
+        [*DISPLAY, "scan_id"])
+    return with_prev.filter(F.col("old_facings") != F.col("new_facings")).select(
+        *DISPLAY, "scan_id", "exported_at", "prev_scan_id", "prev_exported_at", "scan_code",
+        "old_facings", "new_facings", facing_change(F.col("old_facings"), F.col("new_facings")).alias("change"))
+
+
 def grid_extent(layout: DataFrame) -> DataFrame:
     """Per display: width (highest slot), height (highest shelf), facings and shelves."""
     return layout.groupBy(*DISPLAY).agg(

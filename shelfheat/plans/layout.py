@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfheat.functions.periods import ts_literal
+from shelfheat.operators import catalog as cat
 from shelfheat.operators import layout as lay
 from shelfheat.plans import reference_views as rv
-from shelfheat.plans.common import layout, tables
+from shelfheat.plans.common import catalog, layout, tables
 from shelfheat.sources import storage
 
 # Moment at which display_layout_as_of reconstructs the layouts by default.
@@ -78,6 +79,24 @@ def layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lay.layout_changes(tables(spark, data_dir).scan_files)
 
 
+def display_item_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a display's assortment, export by export.
+
+    Each export of a display is compared with the one before it: one row per
+    code whose facings changed, with the item the code identifies (primary
+    code first, then alternate; NULL key and match_kind 'none' when unknown).
+    Unlike layout_changes, which looks at the two latest exports only, this
+    keeps the whole history, so resets can be counted and dated per display.
+    """
+    t = tables(spark, data_dir)
+    cat_rows = catalog(t)
+    changes = lay.export_history_changes(t.scan_files)
+    ident = cat.coalesce_identity(cat.lookup_alternate(cat.lookup_primary(changes, cat_rows), cat_rows))
+    return ident.select(
+        *lay.DISPLAY, "scan_id", "exported_at", "prev_scan_id", "prev_exported_at", "scan_code",
+        "item_pk", "item_cpk", "match_kind", "old_facings", "new_facings", "change")
+
+
 # Reference SQL of the jobs above (DuckDB), used by the tests.
 
 PARSE_SCAN_FILES_SQL = rv.with_(rv.EXPORTS, rv.EXPORT_LINES, rv.PARSED) + """
@@ -165,3 +184,37 @@ SELECT store_id, display_id, scan_code, CAST(old_facings AS BIGINT) AS old_facin
        CASE WHEN old_facings = 0 THEN 'added' WHEN new_facings = 0 THEN 'removed' ELSE 'changed' END AS change
 FROM per_code WHERE old_facings <> new_facings
 """
+
+DISPLAY_ITEM_CHURN_SQL = rv.with_(rv.EXPORTS, rv.EXPORT_LINES, rv.PARSED, rv.CATALOG, rv.BY_PRIMARY,
+                                  rv.BY_ALT) + """
+, ordered AS (
+  SELECT scan_id, store_id, display_id, exported_at,
+         lag(scan_id) OVER w AS prev_scan_id, lag(exported_at) OVER w AS prev_exported_at
+  FROM exports WINDOW w AS (PARTITION BY store_id, display_id ORDER BY exported_at, scan_id)
+), counted AS (
+  SELECT scan_id, scan_code, sum(facings) AS facings FROM parsed
+  WHERE scan_code IS NOT NULL AND NOT (scan_code BETWEEN 77985 AND 77999)
+    AND facings IS NOT NULL AND facings >= 0
+  GROUP BY ALL
+), codes AS (
+  SELECT o.scan_id AS export, c.scan_code FROM ordered o JOIN counted c ON c.scan_id = o.scan_id
+  WHERE o.prev_scan_id IS NOT NULL
+  UNION
+  SELECT o.scan_id AS export, c.scan_code FROM ordered o JOIN counted c ON c.scan_id = o.prev_scan_id
+), pairs AS (
+  SELECT o.store_id, o.display_id, o.scan_id, o.exported_at, o.prev_scan_id, o.prev_exported_at,
+         k.scan_code, CAST(COALESCE(p.facings, 0) AS BIGINT) AS old_facings,
+         CAST(COALESCE(n.facings, 0) AS BIGINT) AS new_facings
+  FROM ordered o JOIN codes k ON k.export = o.scan_id
+  LEFT JOIN counted n ON n.scan_id = o.scan_id AND n.scan_code = k.scan_code
+  LEFT JOIN counted p ON p.scan_id = o.prev_scan_id AND p.scan_code = k.scan_code
+)
+SELECT x.store_id, x.display_id, x.scan_id, x.exported_at, x.prev_scan_id, x.prev_exported_at, x.scan_code,
+       COALESCE(bp.item_pk, ba.item_pk) AS item_pk, COALESCE(bp.item_cpk, ba.item_cpk) AS item_cpk,
+       CASE WHEN bp.item_pk IS NOT NULL THEN 'primary' WHEN ba.item_pk IS NOT NULL THEN 'alternate'
+            ELSE 'none' END AS match_kind,
+       x.old_facings, x.new_facings,
+       CASE WHEN x.old_facings = 0 THEN 'added' WHEN x.new_facings = 0 THEN 'removed' ELSE 'changed' END AS change
+FROM pairs x LEFT JOIN by_primary bp ON bp.code = x.scan_code LEFT JOIN by_alt ba ON ba.code = x.scan_code
+WHERE x.old_facings <> x.new_facings
+"""

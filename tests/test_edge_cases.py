@@ -322,3 +322,16 @@ def test_stale_layouts_by_hand(spark):
     assert quiet["unsold_share"] == 0.5 and quiet["needs_rescan"] is False
     assert (broken["valid"], broken["facings"], broken["needs_rescan"]) == (False, 0, True)
     assert broken["unsold_share"] is None
+
+
+def test_every_export_is_compared_with_the_one_before(spark):
+    exports = [
+        (1, 11, "tea", dt.datetime(2024, 1, 1), b.PREAMBLE + "41001\t2\n52002\t1\n"),
+        (3, 11, "tea", dt.datetime(2024, 6, 1), b.PREAMBLE + "41001\t1\n52002\t1\n63003\t2\n"),
+        (2, 11, "tea", dt.datetime(2024, 3, 1), b.PREAMBLE + "41001\t2\n52002\t1\n"),
+        (4, 11, "other", dt.datetime(2024, 6, 1), b.PREAMBLE + "41001\t1\n"),
+    ]
+    got = sorted((r["scan_id"], r["prev_scan_id"], r["scan_code"], r["old_facings"], r["new_facings"], r["change"])
+                 for r in layout.export_history_changes(b.scan_files(spark, exports)).collect())
+    # Export 2 repeats export 1 exactly; export 3 changes two codes against export 2.
+    assert got == [(3, 2, 41001, 2, 1, "changed"), (3, 2, 63003, 0, 2, "added")]

@@ -98,3 +98,22 @@ def test_streaming_heatmap_with_compaction_equals_the_batch_cells(spark, small_d
     got = sorted(tuple(r) for r in jobs.streaming_shelf_heatmap(spark, small_dir, out).collect())
     want = sorted(tuple(r) for r in heatmap_plans.cells_for(tables(spark, small_dir)).collect())
     assert got == want
+
+
+def test_streaming_item_units_on_the_rocksdb_state_store(spark, small_dir):
+    from shelfheat.plans import sales as sales_plans
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        out = tempfile.mkdtemp(prefix="shelfheat-stream-")
+        cols = ["store_id", "item_pk", "item_cpk", "units", "lines"]
+        got = sorted(tuple(r) for r in jobs.streaming_item_units(spark, small_dir, out).select(*cols).collect())
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    want = sorted(tuple(r) for r in sales_plans.sum_item_sales(spark, small_dir).select(*cols).collect())
+    assert got == want

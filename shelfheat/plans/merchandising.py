@@ -331,6 +331,42 @@ def facing_elasticity(spark: SparkSession, data_dir: str, min_stores: int = 2) -
     )
 
 
+def shelf_height_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where on the shelf a store's 2024 units come from, by shelf number.
+
+    Within each display an identified item's store total is split across the
+    shelves it stands on in proportion to its facings there, so an item with
+    two facings on shelf 2 and one on shelf 4 gives two thirds of its units to
+    shelf 2. Per store and shelf number: facings (identified and unknown),
+    items (display and item pairs on the shelf), attributed units, units per identified facing, and the shelf's share
+    of the store's attributed units (the shares of a store sum to 1). Shelf 1 is
+    the first shelf of an export. The share is a window over one store's shelf
+    numbers, a handful of rows.
+    """
+    fac = facings_with_units(tables(spark, data_dir))
+    known = cat.identified(fac)
+    per_shelf_item = known.groupBy(*DISPLAY, "shelf", *ITEM).agg(
+        F.count(F.lit(1)).alias("f"), F.max("units").alias("units"))
+    w_item = Window.partitionBy(*DISPLAY, *ITEM)
+    attributed = per_shelf_item.withColumn(
+        "_units", F.col("units").cast("double") * F.col("f") / F.sum("f").over(w_item))
+    shelves = attributed.groupBy("store_id", "shelf").agg(
+        F.sum("f").alias("facings"), F.count(F.lit(1)).alias("items"), F.sum("_units").alias("_units"))
+    unknown = fac.filter(F.col("match_kind") == "none").groupBy("store_id", "shelf").agg(
+        F.count(F.lit(1)).alias("unknown_facings"))
+    out = shelves.join(unknown, ["store_id", "shelf"], "full")
+    store_units = F.sum("_units").over(Window.partitionBy("store_id"))
+    return out.select(
+        "store_id", "shelf",
+        F.coalesce("facings", F.lit(0)).cast("bigint").alias("facings"),
+        F.coalesce("unknown_facings", F.lit(0)).cast("bigint").alias("unknown_facings"),
+        F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
+        F.round(F.coalesce("_units", F.lit(0.0)), 6).alias("units"),
+        F.when(F.col("facings") > 0, F.round(F.col("_units") / F.col("facings"), 6)).alias("units_per_facing"),
+        F.when(store_units != 0, F.round(F.coalesce("_units", F.lit(0.0)) / store_units, 6)).alias("unit_share"),
+    )
+
+
 # Reference SQL of the jobs above (DuckDB), used by the tests.
 
 def _summary_sql(by: str) -> str:
@@ -547,3 +583,28 @@ SELECT item_pk, item_cpk, stores, min_facings, max_facings, CAST(u AS DECIMAL(28
        CASE WHEN min_facings < max_facings THEN round(r2, 6) END AS fit_r2
 FROM per_item
 """
+
+SHELF_HEIGHT_UNITS_SQL = rv.with_(*rv.UNIT_STEPS) + """
+, per_shelf_item AS (
+  SELECT store_id, display_id, shelf, item_pk, item_cpk, count(*) AS f, max(units) AS units
+  FROM with_units WHERE match_kind <> 'none' GROUP BY ALL
+), attributed AS (
+  SELECT *, CAST(units AS DOUBLE) * f / sum(f) OVER (PARTITION BY store_id, display_id, item_pk, item_cpk) AS a
+  FROM per_shelf_item
+), shelves AS (
+  SELECT store_id, shelf, sum(f) AS facings, count(*) AS items, sum(a) AS u FROM attributed GROUP BY ALL
+), unknown AS (
+  SELECT store_id, shelf, count(*) AS unknown_facings FROM with_units WHERE match_kind = 'none' GROUP BY ALL
+), joined AS (
+  SELECT COALESCE(s.store_id, k.store_id) AS store_id, COALESCE(s.shelf, k.shelf) AS shelf,
+         s.facings, k.unknown_facings, s.items, s.u
+  FROM shelves s FULL JOIN unknown k ON k.store_id = s.store_id AND k.shelf = s.shelf
+)
+SELECT store_id, shelf, CAST(COALESCE(facings, 0) AS BIGINT) AS facings,
+       CAST(COALESCE(unknown_facings, 0) AS BIGINT) AS unknown_facings,
+       CAST(COALESCE(items, 0) AS BIGINT) AS items, round(COALESCE(u, 0.0), 6) AS units,
+       CASE WHEN facings > 0 THEN round(u / facings, 6) END AS units_per_facing,
+       CASE WHEN sum(u) OVER (PARTITION BY store_id) <> 0
+            THEN round(COALESCE(u, 0.0) / sum(u) OVER (PARTITION BY store_id), 6) END AS unit_share
+FROM joined
+"""

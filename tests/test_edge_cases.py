@@ -335,3 +335,26 @@ def test_every_export_is_compared_with_the_one_before(spark):
                  for r in layout.export_history_changes(b.scan_files(spark, exports)).collect())
     # Export 2 repeats export 1 exactly; export 3 changes two codes against export 2.
     assert got == [(3, 2, 41001, 2, 1, "changed"), (3, 2, 63003, 0, 2, "added")]
+
+
+def test_shelf_height_units_split_by_facings(spark):
+    import tempfile
+
+    from shelfheat.plans import merchandising
+
+    folder = tempfile.mkdtemp(prefix="shelfheat-height-")
+    body = "41001\t2\n77985\t1\n41001\t1\n52002\t1\n88888\t1\n"
+    b.scan_files(spark, [(1, 11, "tea", dt.datetime(2024, 1, 1), b.PREAMBLE + body)]
+                 ).write.parquet(f"{folder}/scan_files.parquet")
+    b.items(spark, [(11, 1, 1, "41001", "A", "a", "1"), (11, 2, 1, "52002", "B", "b", "1")]
+            ).write.parquet(f"{folder}/item_master.parquet")
+    b.alt_codes(spark, []).write.parquet(f"{folder}/alt_codes.parquet")
+    june = (dt.datetime(2024, 6, 1, 10), dt.datetime(2024, 6, 1, 10, 5))
+    b.lines(spark, [b.line(1, 11, 1, 9, *june), b.line(2, 11, 2, 3, *june)]
+            ).write.parquet(f"{folder}/trans_lines.parquet")
+
+    rows = {r["shelf"]: r for r in merchandising.shelf_height_units(spark, folder).collect()}
+    # Item 1 (9 units) has two facings on shelf 1 and one on shelf 2; item 2 (3 units) is on shelf 2.
+    assert (rows[1]["facings"], rows[1]["items"], rows[1]["units"], rows[1]["unit_share"]) == (2, 1, 6.0, 0.5)
+    assert (rows[2]["facings"], rows[2]["unknown_facings"], rows[2]["items"], rows[2]["units"]) == (2, 1, 2, 6.0)
+    assert rows[2]["units_per_facing"] == 3.0 and rows[2]["unit_share"] == 0.5

@@ -43,6 +43,26 @@ def approx_display_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         "store_id", "display_id", F.coalesce("reach", F.lit(0.0)).alias("reach"))
 
 
+def approx_display_hourly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct 2024 transactions per display and hour of day.
+
+    The hour is that of the transaction's end (the till). As in
+    approx_display_reach, lines become one HLL sketch of txn_id per store,
+    item and hour, merged map-side, and each display unions its items' sketches
+    hour by hour, so lines are never fanned out to displays. One row per
+    display and hour with at least one transaction; it shows when each display
+    is shopped, to time restocking.
+    """
+    t = tables(spark, data_dir)
+    start, end = period_columns(REPORT_PERIOD)
+    lines = sales.keyed(sales.filter_valid_sales(sales.filter_period(t.trans_lines, start, end)))
+    sketches = lines.groupBy(*sales.SALE_KEY, F.hour("end_ts").alias("hour")).agg(
+        F.hll_sketch_agg("txn_id", HLL_LG_K).alias("sketch"))
+    items = identified_items(facings(t))
+    return items.join(sketches, sales.SALE_KEY).groupBy("store_id", "display_id", "hour").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double").alias("reach"))
+
+
 def approx_distinct_items_per_store_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct items sold per store and sale day.
 

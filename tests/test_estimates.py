@@ -124,3 +124,18 @@ def test_demand_forecast_beats_mean_baseline(spark, data_dir):
     model = sum(abs(got[k] - a) for k, (_, a) in truth.items())
     baseline = sum(abs(m - a) for (m, a) in truth.values())
     assert model <= baseline, (model, baseline)
+
+
+def test_display_hourly_reach_within_five_percent(spark, data_dir):
+    got = _by_key(estimates.approx_display_hourly_reach(spark, data_dir).collect(), 3)
+    sql = rv.with_(*rv.FACING_STEPS, rv.LINES) + f"""
+    , items AS (SELECT DISTINCT store_id, display_id, item_pk, item_cpk FROM facings WHERE match_kind <> 'none')
+    SELECT i.store_id, i.display_id, hour(l.end_ts) AS hour, count(DISTINCT l.txn_id) AS reach
+    FROM items i JOIN (SELECT * FROM lines WHERE {VALID} AND {IN_2024}) l
+      ON l.store_id = i.store_id AND l.item_pk = i.item_pk AND l.item_cpk = i.item_cpk
+    GROUP BY ALL
+    """
+    exact = _by_key(duck(data_dir).sql(sql).fetchall(), 3)
+    assert got.keys() == exact.keys()
+    for k, (reach,) in exact.items():
+        assert abs(got[k][0] - reach) <= 0.05 * reach, (k, got[k][0], reach)

@@ -367,6 +367,44 @@ def shelf_height_units(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+TREND_FIRST_WEEK = "2024-07-01"
+TREND_WEEKS = 26
+
+
+def display_sales_trend(spark: SparkSession, data_dir: str, first_week: str = TREND_FIRST_WEEK,
+                        weeks: int = TREND_WEEKS, threshold: float = 0.01) -> DataFrame:
+    """Whether each display's items are selling more or less, week over week.
+
+    Weekly units come from weekly_display_units over ``weeks`` Monday-start
+    weeks from ``first_week`` (by default the 26 weeks from 1 July to
+    23 December 2024), with 0 for a week without sales. Per display: the mean
+    weekly units, the least-squares slope of units on the week number, the
+    slope relative to the mean, the fit's r2, and ``trend``: 'falling' or
+    'rising' when the relative slope is at least ``threshold`` (1% of the mean
+    per week) down or up, 'flat' otherwise, 'no sales' without any units. Each
+    display's group is exactly ``weeks`` rows.
+    """
+    t = tables(spark, data_dir)
+    weekly = weekly_display_units(spark, data_dir)
+    displays = identified_items(facings(t)).select(*DISPLAY).distinct()
+    first = F.to_date(F.lit(first_week))
+    grid = displays.select(*DISPLAY, F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("week_no")) \
+        .withColumn("week_start", F.date_add(first, F.col("week_no") * 7))
+    dense = grid.join(weekly.select(*DISPLAY, "week_start", "units"), [*DISPLAY, "week_start"], "left") \
+        .select(*DISPLAY, "week_no", F.coalesce(F.col("units").cast("double"), F.lit(0.0)).alias("y"))
+    fit = dense.groupBy(*DISPLAY).agg(
+        F.avg("y").alias("_mean"),
+        F.regr_slope("y", F.col("week_no").cast("double")).alias("_slope"),
+        F.regr_r2("y", F.col("week_no").cast("double")).alias("_r2"))
+    relative = F.when(F.col("_mean") != 0, F.col("_slope") / F.col("_mean"))
+    trend = (F.when(F.col("_mean") == 0, "no sales")
+             .when(relative <= -threshold, "falling").when(relative >= threshold, "rising").otherwise("flat"))
+    return fit.select(
+        *DISPLAY, F.lit(weeks).alias("weeks"), F.round("_mean", 6).alias("mean_weekly_units"),
+        F.round("_slope", 6).alias("slope_per_week"), F.round(relative, 6).alias("relative_slope"),
+        F.round("_r2", 6).alias("fit_r2"), trend.alias("trend"))
+
+
 # Reference SQL of the jobs above (DuckDB), used by the tests.
 
 def _summary_sql(by: str) -> str:
@@ -608,3 +646,26 @@ SELECT store_id, shelf, CAST(COALESCE(facings, 0) AS BIGINT) AS facings,
             THEN round(COALESCE(u, 0.0) / sum(u) OVER (PARTITION BY store_id), 6) END AS unit_share
 FROM joined
 """
+
+DISPLAY_SALES_TREND_SQL = (
+    "WITH weekly AS (" + WEEKLY_DISPLAY_UNITS_SQL + "), " + rv.with_(*rv.FACING_STEPS).removeprefix("WITH ") + """
+, displays AS (SELECT DISTINCT store_id, display_id FROM facings WHERE match_kind <> 'none')
+, grid AS (
+  SELECT d.store_id, d.display_id, w.week_no,
+         CAST(DATE '2024-07-01' + w.week_no * INTERVAL 7 DAY AS DATE) AS week_start
+  FROM displays d, (SELECT unnest(range(26)) AS week_no) w
+), dense AS (
+  SELECT g.store_id, g.display_id, g.week_no, COALESCE(CAST(k.units AS DOUBLE), 0.0) AS y
+  FROM grid g LEFT JOIN weekly k
+    ON k.store_id = g.store_id AND k.display_id = g.display_id AND k.week_start = g.week_start
+), fit AS (
+  SELECT store_id, display_id, avg(y) AS m, regr_slope(y, CAST(week_no AS DOUBLE)) AS s,
+         regr_r2(y, CAST(week_no AS DOUBLE)) AS r2
+  FROM dense GROUP BY ALL
+)
+SELECT store_id, display_id, 26 AS weeks, round(m, 6) AS mean_weekly_units, round(s, 6) AS slope_per_week,
+       round(CASE WHEN m <> 0 THEN s / m END, 6) AS relative_slope, round(r2, 6) AS fit_r2,
+       CASE WHEN m = 0 THEN 'no sales' WHEN s / m <= -0.01 THEN 'falling' WHEN s / m >= 0.01 THEN 'rising'
+            ELSE 'flat' END AS trend
+FROM fit
+""")

@@ -358,3 +358,25 @@ def test_shelf_height_units_split_by_facings(spark):
     assert (rows[1]["facings"], rows[1]["items"], rows[1]["units"], rows[1]["unit_share"]) == (2, 1, 6.0, 0.5)
     assert (rows[2]["facings"], rows[2]["unknown_facings"], rows[2]["items"], rows[2]["units"]) == (2, 1, 2, 6.0)
     assert rows[2]["units_per_facing"] == 3.0 and rows[2]["unit_share"] == 0.5
+
+
+def test_display_sales_trend_by_hand(spark):
+    import tempfile
+
+    from shelfheat.plans import merchandising
+
+    folder = tempfile.mkdtemp(prefix="shelfheat-trend-")
+    b.scan_files(spark, [(1, 11, "tea", dt.datetime(2024, 1, 1), b.PREAMBLE + "41001\t1\n")]
+                 ).write.parquet(f"{folder}/scan_files.parquet")
+    b.items(spark, [(11, 1, 1, "41001", "A", "a", "1")]).write.parquet(f"{folder}/item_master.parquet")
+    b.alt_codes(spark, []).write.parquet(f"{folder}/alt_codes.parquet")
+    # Week w (from Monday 1 July 2024) sells 10 + w units, on its Wednesday.
+    lines = []
+    for w in range(26):
+        day = dt.datetime(2024, 7, 3, 10) + dt.timedelta(days=7 * w)
+        lines.append(b.line(w + 1, 11, 1, 10 + w, day, day + dt.timedelta(minutes=2)))
+    b.lines(spark, lines).write.parquet(f"{folder}/trans_lines.parquet")
+
+    row = merchandising.display_sales_trend(spark, folder).first()
+    assert (row["weeks"], row["mean_weekly_units"], row["slope_per_week"], row["fit_r2"]) == (26, 22.5, 1.0, 1.0)
+    assert row["relative_slope"] == round(1 / 22.5, 6) and row["trend"] == "rising"

@@ -7,7 +7,9 @@ to hold the distinct values of a busy store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfheat.functions.periods import day_end
@@ -15,7 +17,7 @@ from shelfheat.operators import catalog as cat
 from shelfheat.operators import layout as lay
 from shelfheat.operators import sales
 from shelfheat.plans import reference_views as rv
-from shelfheat.plans.common import facings, tables
+from shelfheat.plans.common import facings, identified_items, tables
 
 DAY_US = 86_400 * 1_000_000
 
@@ -155,6 +157,58 @@ def stale_layouts(spark: SparkSession, data_dir: str, recent_days: int = 28,
     )
 
 
+GAP_YEAR = 2024
+
+
+def longest_sales_gaps(spark: SparkSession, data_dir: str, year: int = GAP_YEAR,
+                       min_gap_days: int = 7, min_daily_units: float = 1.0) -> DataFrame:
+    """Each displayed item's longest run of days without sales in a year, to spot stock-outs.
+
+    A sale day is a day of the year with positive net valid units of the item
+    in the store. Gaps are the runs of days between consecutive sale days, and
+    before the first and after the last (bounded by the year); with no sale day
+    the whole year is one gap. ``suspect`` marks items that sell at least
+    ``min_daily_units`` a day on average yet went ``min_gap_days`` or more
+    without a sale: a fast mover that stops is usually out of stock or off
+    the shelf. The gaps come from ``lag`` over each item's sale days, at most
+    one row per day of the year per key.
+    """
+    t = tables(spark, data_dir)
+    first, last = _dt.date(year, 1, 1), _dt.date(year, 12, 31)
+    days_in_year = (last - first).days + 1
+    shown = identified_items(facings(t)).select(*sales.SALE_KEY).distinct()
+    lines = t.trans_lines.join(shown, sales.SALE_KEY, "left_semi")
+    daily = sales.daily_item_units(lines).filter(F.col("sale_date").between(F.lit(first), F.lit(last)))
+    sold = daily.filter(F.col("units") > 0)
+    w = Window.partitionBy(*sales.SALE_KEY).orderBy("sale_date")
+    prev = F.coalesce(F.lag("sale_date").over(w), F.date_sub(F.lit(first), 1))
+    gaps_before = sold.select(*sales.SALE_KEY, F.date_add(prev, 1).alias("gap_start"),
+                              F.date_sub("sale_date", 1).alias("gap_end"))
+    after_last = sold.groupBy(*sales.SALE_KEY).agg(F.max("sale_date").alias("_last")).select(
+        *sales.SALE_KEY, F.date_add("_last", 1).alias("gap_start"), F.lit(last).alias("gap_end"))
+    gaps = gaps_before.unionByName(after_last).withColumn(
+        "gap_days", F.datediff("gap_end", "gap_start") + 1).filter(F.col("gap_days") > 0)
+    # Longest gap first; of equally long gaps, the earliest.
+    longest = gaps.groupBy(*sales.SALE_KEY).agg(F.max(F.struct(
+        "gap_days", F.datediff(F.lit(last), "gap_start").alias("_earliness"), "gap_start", "gap_end")).alias("_g"))
+    totals = daily.groupBy(*sales.SALE_KEY).agg(
+        F.sum("units").alias("_units"), F.count(F.when(F.col("units") > 0, 1)).alias("sale_days"))
+    out = shown.join(totals, sales.SALE_KEY, "left").join(longest, sales.SALE_KEY, "left")
+    # An item with no sale day in the year has the whole year as its gap.
+    none_sold = F.coalesce(F.col("sale_days"), F.lit(0)) == 0
+    gap_days = F.when(none_sold, F.lit(days_in_year)).otherwise(F.coalesce(F.col("_g.gap_days"), F.lit(0)))
+    avg = F.round(F.coalesce(F.col("_units"), F.lit(0)).cast("double") / days_in_year, 6)
+    return out.select(
+        *sales.SALE_KEY,
+        F.coalesce("sale_days", F.lit(0)).cast("bigint").alias("sale_days"),
+        avg.alias("avg_daily_units"),
+        gap_days.cast("int").alias("longest_gap_days"),
+        F.when(none_sold, F.lit(first)).otherwise(F.col("_g.gap_start")).alias("gap_start"),
+        F.when(none_sold, F.lit(last)).otherwise(F.col("_g.gap_end")).alias("gap_end"),
+        ((avg >= min_daily_units) & (gap_days >= min_gap_days)).alias("suspect"),
+    )
+
+
 # Reference SQL of the jobs above (DuckDB), used by the tests.
 
 UNMATCHED_SCAN_CODES_SQL = rv.with_(*rv.FACING_STEPS) + """
@@ -255,3 +309,46 @@ LEFT JOIN per_display p ON p.store_id = c.store_id AND p.display_id = c.display_
 LEFT JOIN items i ON i.store_id = c.store_id AND i.display_id = c.display_id
 LEFT JOIN span s ON s.store_id = c.store_id
 """
+
+LONGEST_SALES_GAPS_SQL = rv.with_(*rv.FACING_STEPS, rv.LINES) + f"""
+, shown AS (SELECT DISTINCT store_id, item_pk, item_cpk FROM facings WHERE match_kind <> 'none')
+, daily AS (
+  SELECT store_id, item_pk, item_cpk, CAST(end_ts AS DATE) AS sale_date, sum(quantity) AS units
+  FROM lines WHERE {rv.VALID_CONDITION} AND {rv.KEYED_CONDITION}
+    AND CAST(end_ts AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+  GROUP BY ALL
+), sold AS (SELECT * FROM daily WHERE units > 0)
+, gaps AS (
+  SELECT store_id, item_pk, item_cpk,
+         CAST(COALESCE(lag(sale_date) OVER (PARTITION BY store_id, item_pk, item_cpk ORDER BY sale_date),
+                       DATE '2023-12-31') + INTERVAL 1 DAY AS DATE) AS gap_start,
+         CAST(sale_date - INTERVAL 1 DAY AS DATE) AS gap_end
+  FROM sold
+  UNION ALL
+  SELECT store_id, item_pk, item_cpk, CAST(max(sale_date) + INTERVAL 1 DAY AS DATE), DATE '2024-12-31'
+  FROM sold GROUP BY ALL
+), sized AS (
+  SELECT *, date_diff('day', gap_start, gap_end) + 1 AS gap_days FROM gaps
+), longest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY store_id, item_pk, item_cpk
+                                 ORDER BY gap_days DESC, gap_start) AS rk
+    FROM sized WHERE gap_days > 0) WHERE rk = 1
+), totals AS (
+  SELECT store_id, item_pk, item_cpk, sum(units) AS u, count(*) FILTER (WHERE units > 0) AS sale_days
+  FROM daily GROUP BY ALL
+), joined AS (
+  SELECT s.store_id, s.item_pk, s.item_cpk, COALESCE(t.sale_days, 0) AS sale_days,
+         round(CAST(COALESCE(t.u, 0) AS DOUBLE) / 366, 6) AS avg_daily_units,
+         CASE WHEN COALESCE(t.sale_days, 0) = 0 THEN 366 ELSE COALESCE(g.gap_days, 0) END AS gap_days,
+         CASE WHEN COALESCE(t.sale_days, 0) = 0 THEN DATE '2024-01-01' ELSE g.gap_start END AS gap_start,
+         CASE WHEN COALESCE(t.sale_days, 0) = 0 THEN DATE '2024-12-31' ELSE g.gap_end END AS gap_end
+  FROM shown s
+  LEFT JOIN totals t ON t.store_id = s.store_id AND t.item_pk = s.item_pk AND t.item_cpk = s.item_cpk
+  LEFT JOIN longest g ON g.store_id = s.store_id AND g.item_pk = s.item_pk AND g.item_cpk = s.item_cpk
+)
+SELECT store_id, item_pk, item_cpk, CAST(sale_days AS BIGINT) AS sale_days, avg_daily_units,
+       CAST(gap_days AS INTEGER) AS longest_gap_days, gap_start, gap_end,
+       avg_daily_units >= 1.0 AND gap_days >= 7 AS suspect
+FROM joined
+"""

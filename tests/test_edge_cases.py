@@ -380,3 +380,40 @@ def test_display_sales_trend_by_hand(spark):
     row = merchandising.display_sales_trend(spark, folder).first()
     assert (row["weeks"], row["mean_weekly_units"], row["slope_per_week"], row["fit_r2"]) == (26, 22.5, 1.0, 1.0)
     assert row["relative_slope"] == round(1 / 22.5, 6) and row["trend"] == "rising"
+
+
+def test_longest_sales_gaps_by_hand(spark):
+    import tempfile
+
+    from shelfheat.plans import quality
+
+    folder = tempfile.mkdtemp(prefix="shelfheat-gaps-")
+    b.scan_files(spark, [(1, 11, "tea", dt.datetime(2024, 1, 1), b.PREAMBLE + "41001\t1\n52002\t1\n63003\t1\n")]
+                 ).write.parquet(f"{folder}/scan_files.parquet")
+    b.items(spark, [(11, 1, 1, "41001", "A", "a", "1"), (11, 2, 1, "52002", "B", "b", "1"),
+                    (11, 3, 1, "63003", "C", "c", "1")]).write.parquet(f"{folder}/item_master.parquet")
+    b.alt_codes(spark, []).write.parquet(f"{folder}/alt_codes.parquet")
+
+    def sale(n, item, day, q):
+        start = dt.datetime.combine(day, dt.time(10))
+        return b.line(n, 11, item, q, start, start + dt.timedelta(minutes=2))
+
+    rows = [sale(1, 1, dt.date(2024, 7, 1), 1), sale(2, 1, dt.date(2024, 7, 2), 1)]
+    day, n = dt.date(2024, 1, 1), 3
+    while day.year == 2024:
+        if not dt.date(2024, 3, 1) <= day <= dt.date(2024, 3, 10):
+            rows.append(sale(n, 3, day, 2))
+            n += 1
+        day += dt.timedelta(days=1)
+    b.lines(spark, rows).write.parquet(f"{folder}/trans_lines.parquet")
+
+    got = {r["item_pk"]: r for r in quality.longest_sales_gaps(spark, folder).collect()}
+    # Item 1: 182 days before 1 July and 182 after 2 July; the earlier gap is kept.
+    assert (got[1]["sale_days"], got[1]["longest_gap_days"]) == (2, 182)
+    assert (got[1]["gap_start"], got[1]["gap_end"], got[1]["suspect"]) == (dt.date(2024, 1, 1), dt.date(2024, 6, 30), False)
+    # Item 2 never sold: the whole year.
+    assert (got[2]["sale_days"], got[2]["longest_gap_days"], got[2]["gap_start"]) == (0, 366, dt.date(2024, 1, 1))
+    # Item 3 sells two a day but stopped for ten days in March.
+    assert (got[3]["sale_days"], got[3]["longest_gap_days"]) == (356, 10)
+    assert got[3]["gap_start"] == dt.date(2024, 3, 1) and got[3]["suspect"] is True
+    assert got[3]["avg_daily_units"] == round(712 / 366, 6)

@@ -6,7 +6,9 @@ exported_at, then scan_id) replaces the display: its layout rows are written
 first and its version record last, so readers switch a display to the new
 layout in one step and never see a half-written one. A repeated delivery or an
 export older than the current one changes nothing. Invalid exports become the
-current version with no rows and are written to the quarantine.
+current version with no rows and are written to the quarantine. Every
+``COMPACT_EVERY`` micro-batches the rows and versions are compacted to each
+display's newest batch.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import types as T
 from shelfheat.operators import layout as lay
 from shelfheat.sources import keyed as keyed_table
 from shelfheat.sources import schemas
+from shelfheat.streaming import lines as line_streams
 from shelfheat.streaming.lines import source_glob
 
 DISPLAY = lay.DISPLAY
@@ -67,6 +70,11 @@ def apply_exports(spark: SparkSession, batch: DataFrame, out: str, batch_id: int
                                              F.lit("facings count missing or negative").alias("reason")),
         f"{out}/quarantine", batch_id)
     keyed_table.append_batch(newer.select(*VERSIONS.fieldNames()), f"{out}/versions", batch_id)
+    if batch_id % line_streams.COMPACT_EVERY == line_streams.COMPACT_EVERY - 1:
+        # A display's newest batch holds its current version (only newer
+        # exports are written), so keeping it per display loses nothing.
+        keyed_table.compact_groups(spark, f"{out}/rows", LAYOUT_ROWS, DISPLAY)
+        keyed_table.compact_groups(spark, f"{out}/versions", VERSIONS, DISPLAY)
     newer.unpersist()
     latest.unpersist()
 

@@ -117,3 +117,17 @@ def test_streaming_item_units_on_the_rocksdb_state_store(spark, small_dir):
             spark.conf.set(key, before)
     want = sorted(tuple(r) for r in sales_plans.sum_item_sales(spark, small_dir).select(*cols).collect())
     assert got == want
+
+
+def test_streaming_layouts_with_compaction_equal_the_batch_layout(spark, small_dir, monkeypatch):
+    from shelfheat.plans import layout as layout_plans
+    from shelfheat.sources import keyed
+    from shelfheat.streaming import lines
+
+    monkeypatch.setattr(lines, "COMPACT_EVERY", 1)
+    out = tempfile.mkdtemp(prefix="shelfheat-stream-")
+    cols = ["store_id", "display_id", "shelf", "slot", "scan_code"]
+    got = sorted(tuple(r) for r in jobs.streaming_scan_layouts(spark, small_dir, out).select(*cols).collect())
+    assert keyed.newest_base(spark, f"{out}/versions") is not None
+    want = sorted(tuple(r) for r in layout_plans.display_layout(spark, small_dir).select(*cols).collect())
+    assert got == want

@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
 def end_of_day() -> Column:
     """The 23:59:59 offset from midnight, as a day-time interval."""
     return F.make_dt_interval(F.lit(0), F.lit(23), F.lit(59), F.lit(59))

@@ -71,7 +71,6 @@ def code_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.code_conflict_groups(build(tables(spark, data_dir)))
 
 
-
 # Reference SQL of the jobs above (DuckDB), used by the tests.
 
 READ_POS_TABLE_SQL = """

@@ -107,7 +107,6 @@ def request_heatmaps(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return storage.read_written(spark, path, cells.schema)
 
 
-
 # Reference SQL of the jobs above (DuckDB), used by the tests.
 
 SCALE_HEAT_SQL = rv.with_(*rv.UNIT_STEPS, rv.heat_steps()[0]) + """

@@ -233,8 +233,6 @@ def weekly_display_units(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-
-
 def layout_change_impact(spark: SparkSession, data_dir: str, window_days: int = 28) -> DataFrame:
     """Valid units of each re-laid-out display's items in the weeks before and after the reset.
 

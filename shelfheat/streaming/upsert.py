@@ -55,6 +55,11 @@ def _commits(spark: SparkSession, out: str) -> list[dict]:
             for name in list_children(spark, root) if name.startswith("run=")]
 
 
+def committed_runs(spark: SparkSession, out: str) -> int:
+    """How many merge runs have committed."""
+    return len(_commits(spark, out))
+
+
 def committed_days(spark: SparkSession, out: str) -> set[dt.date]:
     return {dt.date.fromisoformat(d) for c in _commits(spark, out) for d in c["days"]}
 

@@ -37,12 +37,12 @@ def test_upsert_stops_resumes_and_reruns(spark, small_dir):
     # Resume in several runs; the result equals the batch answer over everything.
     resumed = upsert.incremental_upsert(spark, lines, out, batches_per_run=100)
     assert _rows(resumed) == _batch_answer(lines)
-    runs = len(upsert._commits(spark, out))
+    runs = upsert.committed_runs(spark, out)
     assert runs > 2
 
     # A rerun finds nothing pending: no new run and the same table.
     again = upsert.incremental_upsert(spark, lines, out)
-    assert len(upsert._commits(spark, out)) == runs
+    assert upsert.committed_runs(spark, out) == runs
     assert _rows(again) == _rows(resumed)
 
 

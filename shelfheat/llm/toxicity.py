@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shelfheat.llm.columns import unused_name
 
-# Labelled documents used for fitting, at most; chosen by hash, so alike at every run.
+# Labelled documents used for fitting, about; chosen by hash, so alike at every run.
 TRAINING_DOCUMENTS = 4000
 # Distinct words used for fitting, about.
 TRAINING_WORDS = 40_000
@@ -174,6 +174,7 @@ def _curve(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
+    """Train the machine on labelled texts, then the curve on their worst words."""
     toxic_documents = sum(labels)
     if toxic_documents in (0, len(labels)):
         share = (toxic_documents + 0.5) / (len(labels) + 1)
@@ -208,10 +209,12 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on a bounded sample of the documents with a label."""
+    """Fit on the documents with a label, or on a sample of about `TRAINING_DOCUMENTS` of them."""
     known = labels.where("toxic is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    rows = docs.where("text is not null").select("doc_id", "text").join(known, "doc_id")
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).collect()
+    labelled = docs.where("text is not null").join(known, "doc_id", "left_semi").count()
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, TRAINING_DOCUMENTS / max(1, labelled)))
+    # The sample's labels are bounded, so the texts stay where they are.
+    sample = docs.select("doc_id", "text").join(F.broadcast(known.where(share)), "doc_id").where("text is not null").collect()
     return fit([row.text for row in sample], [int(row.toxic > 0) for row in sample])
 
 

@@ -29,9 +29,9 @@ from shelfheat.llm.columns import unused_name
 # Labelled documents used for fitting, about; chosen by hash, so alike at every run.
 TRAINING_DOCUMENTS = 4000
 # Distinct words used for fitting, about.
-TRAINING_WORDS = 40_000
-LANDMARKS = 384
-ROUNDS = 4
+TRAINING_WORDS = 30_000
+LANDMARKS = 256
+ROUNDS = 3
 THRESHOLD = 0.7
 
 _SPAN = 6

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
 from typing import Any
@@ -26,7 +27,8 @@ _SUFFIXED_WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{
 _UNUSUAL_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200b\u2028\u2029\u202f\u205f\u3000]")
 _RUNS = ("  ", " \n", "\n ", "\n\n")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-_KEPT_PIECES = 250_000
+_AFTER_LATIN = "\u0250"
+_KEPT_PIECES = 400_000
 _LONGEST_KEPT_PIECE = 64
 _SLICE = 1_000_000
 
@@ -99,22 +101,29 @@ class PieceEncoder:
             singles = list(letters)
         order = dict.fromkeys([*singles, *merged])
         ranks = {packed(token): rank for rank, token in enumerate(order)}
-        self._id_of_rank = np.array([model["vocab"][token] for token in order], IDS)
-        if np.array_equal(self._id_of_rank, np.arange(len(order))):
-            self._id_of_rank = None
+        # Without a suffix, tokens are numbered in the order of their merges.
+        self._id_of_rank = [model["vocab"][token] for token in order].__getitem__
         self._merge = tiktoken.Encoding(
             "pieces", pat_str=r"[^\n]+\n" if suffix else _BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
         self._suffixed = bool(suffix)
         self._words = RememberedWords(lambda word: self._piece(word if word[:1] == "\n" else " " + word))
 
+    def _normalised(self, piece: str) -> str:
+        """What the tokenizer's own normaliser makes of a piece; plain for Latin letters."""
+        if piece.isascii():
+            return piece.lower()
+        if max(piece) < _AFTER_LATIN:
+            return "".join(map(str.lower, unicodedata.normalize("NFC", piece)))
+        return self._tokenizer.normalizer.normalize_str(piece)
+
     def _piece(self, piece: str) -> bytes:
+        if not piece:
+            return b""
         if self._suffixed:
-            piece = piece.lower() if piece.isascii() else self._tokenizer.normalizer.normalize_str(piece)
-            piece = "".join([word + "\n" for word in _SUFFIXED_WORDS.findall(piece)])
-        if self._id_of_rank is None:
-            return array("I", self._merge(piece)).tobytes()
-        return self._id_of_rank[self._merge(piece)].tobytes() if piece else b""
+            piece = "".join([word + "\n" for word in _SUFFIXED_WORDS.findall(self._normalised(piece))])
+            return array("I", map(self._id_of_rank, self._merge(piece))).tobytes()
+        return array("I", self._merge(piece)).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Packed ids of a text; None counts as empty."""

@@ -40,11 +40,15 @@ _END = b""
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
+    """Compressed with the first bytes of all values together, then the second ones, and so on."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def _unpacked(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
 
 
 def is_held_out(doc_id: int | None, folds: int = 7, fold: int = 2) -> bool:
@@ -143,9 +147,12 @@ def _count_words(chunks: DataFrame, buckets: int) -> DataFrame:
         found = np.concatenate([_unpacked(data, "i8") for data in group["counts"]])
         counts = np.bincount(place, found, len(known)).astype(np.int64)
         bucket, edges = int(group["bucket"].iloc[0]), np.cumsum([len(part) for part in words])[:-1]
+        # Frequent words get small numbers, which pack better.
+        rank = np.empty(len(known), np.int64)
+        rank[np.argsort(-counts, kind="stable")] = np.arange(len(known))
         rows = [(-1, bucket, None, None, _tally(counts))]
         for chunk, part in zip(group["chunk"], np.split(place, edges)):
-            rows.append((chunk, bucket, _packed((part * buckets + bucket).astype("u4")), _packed(counts[part]), None))
+            rows.append((chunk, bucket, _packed((rank[part] * buckets + bucket).astype("u4")), _packed(counts[part]), None))
         return pd.DataFrame(rows, columns=["chunk", "bucket", "numbers", "counts", "tally"])
 
     dealt = chunks.mapInPandas(deal, "bucket int, chunk long, words binary, counts binary")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfheat.constants import UNMATCHED_SENTINEL
 from shelfheat.functions.codes import code_text, normalize_alt_code, normalize_primary_code
+from shelfheat.operators.components import connected_components
 
 ITEM_KEY = ["item_pk", "item_cpk"]
 LABELS = ["brand", "name", "size"]
@@ -185,52 +186,21 @@ def invalid_catalog_codes(item_master: DataFrame) -> DataFrame:
     )
 
 
-def code_conflict_groups(catalog: DataFrame, max_rounds: int = 64, checkpoint_every: int = 4) -> DataFrame:
+def code_conflict_groups(catalog: DataFrame) -> DataFrame:
     """Connected components of items linked by sharing any lookup code.
 
-    Label propagation over the item-code bipartite graph: every item starts with
-    its own key as label; each round a code takes the smallest label of its
-    items and each item the smallest label of its codes. Rounds repeat until no
-    label changes. Each round is two shuffled aggregations over the edge table,
-    and the lineage is cut with ``checkpoint()`` every few rounds so a long
-    chain of items neither grows the plan nor replays from the start after an
-    executor loss.
+    Every item of a code is linked to the code's smallest item, so a code of many
+    items adds one link per item. A group is named by its smallest item.
     """
-    from shelfheat.sources.storage import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(catalog.sparkSession)
     item = F.struct(F.col("item_pk"), F.col("item_cpk"))
-    edges = (catalog.select(F.col("primary_key").alias("code"), item.alias("item"))
-             .unionByName(catalog.select(F.col("alt_key").alias("code"), item.alias("item")))
-             .filter(F.col("code").isNotNull()).distinct())
-    # Codes held by a single item link nothing.
-    shared = edges.groupBy("code").agg(F.count(F.lit(1)).alias("n")).filter("n >= 2").select("code")
-    edges = edges.join(shared, "code", "left_semi").checkpoint()
-    labels = edges.select("item").distinct().withColumn("label", F.col("item")).checkpoint()
-    cached = []
-    for round_no in range(1, max_rounds + 1):
-        code_label = edges.join(labels, "item").groupBy("code").agg(F.min("label").alias("label"))
-        item_label = edges.join(code_label, "code").groupBy("item").agg(F.min("label").alias("new_label"))
-        updated = labels.join(item_label, "item", "left").select(
-            "item", F.least("label", F.coalesce("new_label", "label")).alias("label"),
-            F.coalesce(F.col("new_label") < F.col("label"), F.lit(False)).alias("_changed"))
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.persist()
-            cached.append(updated)
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"code groups did not converge in {max_rounds} rounds")
-    labels = labels.checkpoint()
-    for df in cached:
-        df.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("item.item_pk").alias("item_pk"), F.col("item.item_cpk").alias("item_cpk"),
-        F.col("label.item_pk").alias("group_pk"), F.col("label.item_cpk").alias("group_cpk"),
-        F.col("group_size").cast("bigint").alias("group_size"),
-    ).filter(F.col("group_size") >= 2)
+    held = (catalog.select(F.col("primary_key").alias("code"), item.alias("item"))
+            .unionByName(catalog.select(F.col("alt_key").alias("code"), item.alias("item")))
+            .filter(F.col("code").isNotNull()).distinct())
+    smallest = held.groupBy("code").agg(F.min("item").alias("smallest"))
+    labels = connected_components(held.join(smallest, "code"), "item", "smallest")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node.item_pk").alias("item_pk"), F.col("node.item_cpk").alias("item_cpk"),
+        F.col("component.item_pk").alias("group_pk"), F.col("component.item_cpk").alias("group_cpk"),
+        "group_size",
+    )

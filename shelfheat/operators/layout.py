@@ -30,7 +30,7 @@ def parsed_lines(content: Column, preamble: int = PREAMBLE_LINES) -> Column:
     Lines split at LF with a trailing CR removed; the preamble lines are skipped,
     then empty lines. Fields split at TAB; fields after the second are ignored.
     """
-    lines = F.transform(F.split(content, "\n"), lambda x: F.regexp_replace(x, "\r$", ""))
+    lines = F.transform(F.split(content, "\n"), lambda x: F.regexp_replace(x, "\r\\z", ""))
     data = F.filter(lines, lambda x, i: (i >= preamble) & (x != ""))
 
     def parse(line: Column) -> Column:

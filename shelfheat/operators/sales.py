@@ -91,7 +91,7 @@ def restrict_to_displayed(lines: DataFrame, facings: DataFrame) -> DataFrame:
     item on the line side is split by adaptive skew-join handling.
     """
     shown = (facings.filter(F.col("match_kind") != "none").select(*SALE_KEY).distinct())
-    return distinct_lines(lines).join(shown, SALE_KEY, "left_semi").select(*lines.columns)
+    return distinct_lines(lines.join(shown, SALE_KEY, "left_semi").select(*lines.columns))
 
 
 def attach_sales(facings: DataFrame, item_sales: DataFrame) -> DataFrame:

@@ -40,12 +40,15 @@ def append_batch(df: DataFrame, root: str, batch: int, partition_by: list[str] |
     return path
 
 
-def _committed(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+def _committed(spark: SparkSession, root: str, prefix: str, after: int = -1, newest_only: bool = False) -> dict[int, str]:
+    """Number -> one committed attempt; folders up to number ``after`` are not opened."""
     out: dict[int, str] = {}
-    for b in list_children(spark, root):
-        if not b.startswith(prefix):
+    for b in sorted(list_children(spark, root), reverse=True):
+        if not b.startswith(prefix) or (newest_only and out):
             continue
         n = int(b.split("=", 1)[1])
+        if n <= after:
+            break
         for a in list_children(spark, f"{root}/{b}"):
             path = f"{root}/{b}/{a}"
             if a.startswith("attempt=") and path_exists(spark, f"{path}/_SUCCESS"):
@@ -54,14 +57,14 @@ def _committed(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
     return out
 
 
-def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
-    """Batch number -> one committed attempt path."""
-    return _committed(spark, root, "batch=")
+def committed_attempts(spark: SparkSession, root: str, after: int = -1) -> dict[int, str]:
+    """Batch number -> one committed attempt path, of the batches after a number."""
+    return _committed(spark, root, "batch=", after)
 
 
 def newest_base(spark: SparkSession, root: str) -> tuple[int, str] | None:
     """(batch number, path) of the newest committed compaction, if any."""
-    bases = _committed(spark, root, "base=")
+    bases = _committed(spark, root, "base=", newest_only=True)
     if not bases:
         return None
     n = max(bases)
@@ -73,7 +76,7 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     with_batch = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
     base = newest_base(spark, root)
     since = base[0] if base else -1
-    attempts = {n: p for n, p in committed_attempts(spark, root).items() if n > since}
+    attempts = committed_attempts(spark, root, since)
     parts = []
     if base:
         parts.append(spark.read.schema(with_batch).parquet(base[1]))
@@ -89,9 +92,32 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
+def summed(rows: DataFrame, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Per key, the sums of all other columns (NULL where every value is NULL)."""
+    values = [f for f in schema.fields if f.name not in keys]
+    return rows.groupBy(*keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in values]).select(*schema.fieldNames())
+
+
+def current_sums(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Current table of a root whose batches hold what each adds to its keys."""
+    return summed(read_batches(spark, root, schema), schema, keys)
+
+
+def compact_sums(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> str | None:
+    """Write every key's sums as the base for the latest committed batch."""
+    base = newest_base(spark, root)
+    attempts = committed_attempts(spark, root, base[0] if base else -1)
+    if not attempts:
+        return None
+    n = max(attempts)
+    rows = read_batches(spark, root, schema).filter(F.col(BATCH_COLUMN) <= n)
+    return _write_base(summed(rows, schema, keys).withColumn(BATCH_COLUMN, F.lit(n).cast("bigint")), root, n)
+
+
 def compact(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> str | None:
     """Write every key's newest row as the base for the latest committed batch."""
-    attempts = committed_attempts(spark, root)
+    base = newest_base(spark, root)
+    attempts = committed_attempts(spark, root, base[0] if base else -1)
     if not attempts:
         return None
     n = max(attempts)
@@ -105,7 +131,8 @@ def compact(spark: SparkSession, root: str, schema: T.StructType, keys: list[str
 
 def compact_groups(spark: SparkSession, root: str, schema: T.StructType, group: list[str]) -> str | None:
     """For tables that replace whole groups: keep each group's rows from its newest batch."""
-    attempts = committed_attempts(spark, root)
+    base = newest_base(spark, root)
+    attempts = committed_attempts(spark, root, base[0] if base else -1)
     if not attempts:
         return None
     n = max(attempts)

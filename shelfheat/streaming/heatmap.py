@@ -1,13 +1,13 @@
 """Keep every display's heat-map cells current while sales lines arrive as a stream.
 
-The identified facings of every display are computed once from the scans and
-the catalog and written as a table. Item totals follow the item-units stream.
-After each micro-batch, the displays showing an item whose total changed are
-recomputed whole (their heat depends on their lowest and highest units) and
-written as that display's new version; displays without any change keep their
-cells. Readers take each display's newest version, so a display's cells are
-replaced as one unit. Every ``COMPACT_EVERY`` micro-batches the versions are
-compacted to each display's newest one.
+Every start identifies the facings of all displays anew from the scans and the catalog and
+writes all displays' cells from the totals so far, so changed, invalid or removed
+layouts and catalog changes take effect. Item totals follow the item-units stream. After each
+micro-batch, the displays showing an item whose total changed are recomputed whole
+(their heat depends on their lowest and highest units) and written as that display's new
+version; the others keep their cells. Readers take each display's newest version from the newest
+start whose cells are complete. Every ``COMPACT_EVERY`` micro-batches the versions are compacted to
+each display's newest one.
 """
 
 from __future__ import annotations
@@ -36,16 +36,12 @@ def _cells_schema(spark: SparkSession, facings: DataFrame):
 def start_shelf_heatmap(spark: SparkSession, scan_files: DataFrame, item_master: DataFrame,
                         alt_codes: DataFrame, line_source: str, out: str, period: tuple[str, str],
                         available_now: bool = True, max_files_per_trigger: int | None = None):
-    facings_path = storage.write_snapshot(
-        cat.facing_identity(lay.display_layout(scan_files), cat.build_catalog(item_master, alt_codes)),
-        f"{out}/facings")
-    facings = spark.read.parquet(facings_path)
-    cells_root = f"{out}/cells"
-    if not keyed_table.committed_attempts(spark, cells_root):
-        # Before any sales arrive every display shows zero units.
-        none_sold = spark.createDataFrame([], "store_id BIGINT, item_pk BIGINT, item_cpk BIGINT, "
-                                              "units DECIMAL(28,3), lines BIGINT")
-        keyed_table.append_batch(grid.heatmap_cells(attach_sales(facings, none_sold)), cells_root, 0)
+    root = f"{out}/versions/{storage.new_snapshot_name()}"
+    cat.facing_identity(lay.display_layout(scan_files), cat.build_catalog(item_master, alt_codes)).write.parquet(f"{root}/facings")
+    facings = spark.read.parquet(f"{root}/facings")
+    cells_root = f"{root}/cells"
+    # Numbered below every micro-batch's own cells.
+    keyed_table.append_batch(grid.heatmap_cells(attach_sales(facings, current_item_units(spark, out))), cells_root, 0)
 
     def refresh(updates: DataFrame, batch_id: int) -> None:
         touched = updates.select(*SALE_KEY).distinct()
@@ -62,8 +58,9 @@ def start_shelf_heatmap(spark: SparkSession, scan_files: DataFrame, item_master:
 
 def current_cells(spark: SparkSession, out: str) -> DataFrame:
     """Each display's cells from the newest version written for it."""
-    facings = storage.read_current(spark, f"{out}/facings")
-    schema = _cells_schema(spark, facings)
-    rows = keyed_table.read_batches(spark, f"{out}/cells", schema)
+    starts = [f"{out}/versions/{name}" for name in sorted(storage.list_children(spark, f"{out}/versions"), reverse=True)]
+    root = next(start for start in starts if keyed_table.committed_attempts(spark, f"{start}/cells"))
+    schema = _cells_schema(spark, spark.read.parquet(f"{root}/facings"))
+    rows = keyed_table.read_batches(spark, f"{root}/cells", schema)
     newest = rows.groupBy(*DISPLAY).agg(F.max(keyed_table.BATCH_COLUMN).alias(keyed_table.BATCH_COLUMN))
     return rows.join(newest, [*DISPLAY, keyed_table.BATCH_COLUMN], "left_semi").select(*grid.CELL_COLUMNS)

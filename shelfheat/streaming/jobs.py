@@ -37,8 +37,7 @@ def streaming_item_units(spark: SparkSession, data_dir: str, out_dir: str | None
 def streaming_daily_units(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily units per store and item, each day closing 72 hours after it ends."""
     out = _out(spark, "streaming_daily_units", data_dir, out_dir)
-    for q in lines.start_daily_units(spark, table_path(data_dir, "trans_lines"), out):
-        q.awaitTermination()
+    lines.start_daily_units(spark, table_path(data_dir, "trans_lines"), out).awaitTermination()
     return lines.current_daily_units(spark, out)
 
 

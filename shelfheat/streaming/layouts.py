@@ -45,9 +45,11 @@ LAYOUT_ROWS = T.StructType([
 ])
 
 
-def current_versions(spark: SparkSession, out: str) -> DataFrame:
-    """Per display, the export currently in effect (the newest one seen)."""
+def current_versions(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Per display, the newest export seen, or seen before a batch."""
     rows = keyed_table.read_batches(spark, f"{out}/versions", VERSIONS)
+    if before is not None:
+        rows = rows.filter(F.col(keyed_table.BATCH_COLUMN) < before)
     newest = rows.groupBy(*DISPLAY).agg(F.max(F.struct("exported_at", "scan_id", "valid")).alias("_v"))
     return newest.select(*DISPLAY, "_v.exported_at", "_v.scan_id", "_v.valid")
 
@@ -55,7 +57,8 @@ def current_versions(spark: SparkSession, out: str) -> DataFrame:
 def apply_exports(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> None:
     """Apply one micro-batch of delivered export files."""
     latest = lay.select_exports(batch).persist()
-    current = current_versions(spark, out).select(
+    # Compared with earlier batches only, a repeated batch writes the same rows again.
+    current = current_versions(spark, out, before=batch_id).select(
         *DISPLAY, F.col("exported_at").alias("_cur_at"), F.col("scan_id").alias("_cur_id"))
     newer = latest.join(current, DISPLAY, "left").filter(
         F.col("_cur_at").isNull()

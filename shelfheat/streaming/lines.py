@@ -1,35 +1,33 @@
 """Structured Streaming over point-of-sale lines as they reach the extract.
 
-Lines arrive in posting order. Repeated deliveries are identical rows, so they
-share ``posted_at``: de-duplicating by ``line_id`` within a watermark on the
-posting time removes every repeat that arrives within ``DEDUP_DELAY`` of its
-original, with state that is dropped once the watermark passes. A repeat that
-arrives even later is behind the watermark and is discarded by the same
-operator, so it is never counted either. Lines posted late are still new in
-posting time, so they always count.
-
-Each query keeps its offsets, de-duplication and aggregation state in a
-checkpoint folder under the session's shared folder, so a stopped query
-restarts where it left off without losing or double counting lines.
+Lines may arrive in any order and be delivered again at any time. Every micro-batch
+keeps the lines that no earlier batch delivered, by a ledger of all lines counted so far,
+and adds their sums to the keys they touch. So each line counts once however late it or its
+repeat arrives, and the answer does not depend on how files fall into batches.
+
+The ledger is a table partitioned by sale month; a batch reads only the line ids of the
+months it touches. Nothing stays in memory between batches. Ledger and sums are written
+per batch, and a batch repeated after a stop compares with earlier batches only, so it writes
+the same rows again and readers take either copy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfheat.functions.periods import in_period, ts_literal
 from shelfheat.operators.sales import SALE_KEY, keyed, valid_condition
 from shelfheat.sources import keyed as keyed_table
 from shelfheat.sources import schemas
-from shelfheat.sources.storage import path_exists
 
-# How long after a line's posting time a repeated delivery is still recognised.
-DEDUP_DELAY = "7 days"
 # Days after the end of a sale day in which its lines still count.
 CLOSE_AFTER_DAYS = 4
 # Keyed tables are compacted after every this many micro-batches.
 COMPACT_EVERY = 100
+DAY_KEY = [*SALE_KEY, "sale_date"]
+LEDGER = T.StructType([*schemas.TRANS_LINES.fields, T.StructField("sale_month", T.DateType())])
 
 
 def source_glob(path: str) -> str:
@@ -48,23 +46,26 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(source_glob(path))
 
 
-def deduplicated(lines: DataFrame) -> DataFrame:
-    """Each line_id once, by a watermark on posting time (see module notes)."""
-    return (lines.withColumn("_posted", F.col("posted_at").cast("timestamp"))
-            .withWatermark("_posted", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["line_id"]))
+def _first_deliveries(spark: SparkSession, lines: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """Lines that no earlier batch delivered, each once, as written to the ledger."""
+    lines = lines.dropDuplicates(["line_id"]).withColumn("sale_month", F.trunc(F.to_date("end_ts"), "month"))
+    lines = lines.persist()
+    months = [row["sale_month"] for row in lines.select("sale_month").distinct().collect()]
+    seen = keyed_table.read_batches(spark, f"{out}/ledger", LEDGER).filter(
+        F.col("sale_month").isin(months) & (F.col(keyed_table.BATCH_COLUMN) < batch_id))
+    new = lines.join(seen.select("sale_month", "line_id"), ["sale_month", "line_id"], "left_anti")
+    path = keyed_table.append_batch(new.select(*LEDGER.fieldNames()), f"{out}/ledger", batch_id, ["sale_month"])
+    lines.unpersist()
+    return spark.read.schema(LEDGER).parquet(path)
 
 
-def item_unit_updates(lines: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Streaming valid units per store and item over one period (update mode)."""
-    valid = keyed(deduplicated(lines).filter(
-        valid_condition() & in_period(F.col("start_ts"), F.col("end_ts"), start, end)))
-    return valid.groupBy(*SALE_KEY).agg(
+def _sums(lines: DataFrame, keys: list[str]) -> DataFrame:
+    return lines.groupBy(*keys).agg(
         F.sum("quantity").cast("decimal(28,3)").alias("units"), F.count(F.lit(1)).alias("lines"))
 
 
-def _run(query_writer, checkpoint: str, available_now: bool):
-    writer = query_writer.option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, apply, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -72,81 +73,64 @@ def _run(query_writer, checkpoint: str, available_now: bool):
 def start_item_units(spark: SparkSession, source: str, out: str, period: tuple[str, str],
                      available_now: bool = True, max_files_per_trigger: int | None = None,
                      on_batch=None):
-    """Start the item-units stream; every micro-batch appends its updated totals.
+    """Start the item-units stream; every micro-batch adds its new lines to the totals.
 
-    ``on_batch(updates, batch_id)`` is called after the totals are written, for
+    ``on_batch(changes, batch_id)`` is called after the totals are written, for
     jobs that build on them.
     """
-    updates = item_unit_updates(read_line_stream(spark, source, max_files_per_trigger),
-                                ts_literal(period[0]), ts_literal(period[1]))
+    in_report = in_period(F.col("start_ts"), F.col("end_ts"), ts_literal(period[0]), ts_literal(period[1]))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.append_batch(batch, f"{out}/totals", batch_id)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = _first_deliveries(spark, keyed(batch.filter(valid_condition() & in_report)), out, batch_id)
+        changes = _sums(new, SALE_KEY).persist()
+        keyed_table.append_batch(changes, f"{out}/totals", batch_id)
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            keyed_table.compact(spark, f"{out}/totals", schemas.ITEM_UNITS, SALE_KEY)
+            keyed_table.compact_sums(spark, f"{out}/totals", schemas.ITEM_UNITS, SALE_KEY)
         if on_batch is not None:
-            on_batch(batch, batch_id)
+            on_batch(changes, batch_id)
+        changes.unpersist()
 
-    return _run(updates.writeStream.outputMode("update").foreachBatch(publish),
+    return _run(read_line_stream(spark, source, max_files_per_trigger), apply,
                 f"{out}/_checkpoints/item_units", available_now)
 
 
 def current_item_units(spark: SparkSession, out: str) -> DataFrame:
-    return keyed_table.latest_by_key(spark, f"{out}/totals", schemas.ITEM_UNITS, SALE_KEY)
-
-
-def daily_lines(lines: DataFrame) -> DataFrame:
-    """Deduplicated valid keyed lines with sale_date and their closing time."""
-    valid = keyed(deduplicated(lines).filter(valid_condition()))
-    sale_date = F.to_date("end_ts")
-    return (valid.withColumn("sale_date", sale_date)
-            .withColumn("closes_at", F.date_add(sale_date, CLOSE_AFTER_DAYS).cast("timestamp_ntz")))
+    return keyed_table.current_sums(spark, f"{out}/totals", schemas.ITEM_UNITS, SALE_KEY)
 
 
 def start_daily_units(spark: SparkSession, source: str, out: str, available_now: bool = True,
                       max_files_per_trigger: int | None = None):
-    """Start the two daily-units streams: day totals and the late-lines table.
+    """Start the daily-units stream: day totals and the late-lines table.
 
     A line counts for its sale day only if it was posted before the day closes
     (``CLOSE_AFTER_DAYS`` days after the sale date at 00:00, i.e. 72 hours after
     the day ends); otherwise it goes to the late table. The rule depends only on
-    the line itself, so a closed day's totals never change again. Every
-    micro-batch appends the updated day totals and records the last posting
-    time it saw: sale days up to that date minus ``CLOSE_AFTER_DAYS`` are final.
+    the line itself. Every micro-batch also records the last posting day it saw:
+    sale days up to ``CLOSE_AFTER_DAYS`` before it are final once all files posted
+    by then have arrived.
     """
-    stream = read_line_stream(spark, source, max_files_per_trigger)
-    lines = daily_lines(stream)
-    counted = lines.filter(F.col("posted_at") < F.col("closes_at"))
-    totals = counted.groupBy(*SALE_KEY, "sale_date").agg(
-        F.sum("quantity").cast("decimal(28,3)").alias("units"),
-        F.count(F.lit(1)).alias("lines"),
-        F.max("posted_at").alias("last_posted"))
-    late = lines.filter(F.col("posted_at") >= F.col("closes_at")).drop("_posted")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        keyed_table.append_batch(batch.drop("last_posted"), f"{out}/daily_units", batch_id)
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            keyed_table.compact(spark, f"{out}/daily_units", schemas.DAILY_UNITS, [*SALE_KEY, "sale_date"])
-        closed = batch.agg(F.date_sub(F.to_date(F.max("last_posted")), CLOSE_AFTER_DAYS).alias("closed_through"))
+    sale_date = F.to_date("end_ts")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = _first_deliveries(spark, keyed(batch.filter(valid_condition())), out, batch_id)
+        new = new.withColumn("sale_date", sale_date).withColumn(
+            "closes_at", F.date_add(sale_date, CLOSE_AFTER_DAYS).cast("timestamp_ntz"))
+        in_time = F.col("posted_at") < F.col("closes_at")
+        keyed_table.append_batch(_sums(new.filter(in_time), DAY_KEY), f"{out}/daily_units", batch_id)
+        keyed_table.append_batch(new.filter(~in_time).select(*schemas.LATE_LINES.fieldNames()), f"{out}/late_lines", batch_id)
+        closed = new.agg(F.date_sub(F.to_date(F.max("posted_at")), CLOSE_AFTER_DAYS).alias("closed_through"))
         keyed_table.append_batch(closed, f"{out}/closed_days", batch_id)
-        batch.unpersist()
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            keyed_table.compact_sums(spark, f"{out}/daily_units", schemas.DAILY_UNITS, DAY_KEY)
 
-    q_totals = _run(totals.writeStream.outputMode("update").foreachBatch(publish),
-                    f"{out}/_checkpoints/daily_units", available_now)
-    q_late = _run(late.writeStream.outputMode("append").format("parquet")
-                  .option("path", f"{out}/late_lines"), f"{out}/_checkpoints/late_lines", available_now)
-    return q_totals, q_late
+    return _run(read_line_stream(spark, source, max_files_per_trigger), apply,
+                f"{out}/_checkpoints/daily_units", available_now)
 
 
 def current_daily_units(spark: SparkSession, out: str) -> DataFrame:
-    return keyed_table.latest_by_key(spark, f"{out}/daily_units", schemas.DAILY_UNITS,
-                                     [*SALE_KEY, "sale_date"])
+    return keyed_table.current_sums(spark, f"{out}/daily_units", schemas.DAILY_UNITS, DAY_KEY)
 
 
 def late_lines(spark: SparkSession, out: str) -> DataFrame:
-    """Valid lines that arrived after their sale day closed (read through the sink's log)."""
-    path = f"{out}/late_lines"
-    if not path_exists(spark, f"{path}/_spark_metadata"):
-        return spark.createDataFrame([], schemas.LATE_LINES)
-    return spark.read.schema(schemas.LATE_LINES).parquet(path)
+    """Valid lines that were posted after their sale day closed."""
+    return keyed_table.read_batches(spark, f"{out}/late_lines", schemas.LATE_LINES).drop(keyed_table.BATCH_COLUMN)

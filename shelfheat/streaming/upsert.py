@@ -17,7 +17,9 @@ earlier runs is added. Every run writes its rows and ledger entries under a
 fresh attempt folder and then a commit record naming that attempt; only
 committed attempts are ever read. So a run that stops part-way leaves nothing
 visible, rerunning a committed batch changes nothing, and the next run resumes
-at the first batch without a commit record.
+at the first batch without a commit record. The record also holds how many rows each day had;
+a day that has grown since is merged again, which adds only the lines not in the ledger. Every
+``WHOLE_EVERY`` runs, a run writes the whole table, and readers start from the last of these.
 """
 
 from __future__ import annotations
@@ -35,8 +37,10 @@ from shelfheat.sources import schemas
 from shelfheat.sources.storage import list_children, path_exists, read_marker, write_marker
 
 DAY_KEY = [*SALE_KEY, "sale_date"]
+WHOLE_EVERY = 20
 
-TABLE_ROWS = T.StructType([*schemas.DAILY_UNITS.fields, T.StructField("batch_day", T.DateType())])
+TABLE_ROWS = T.StructType([*schemas.DAILY_UNITS.fields, T.StructField("batch_day", T.DateType()),
+                           T.StructField("run", T.IntegerType())])
 LEDGER_ROWS = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("sale_date", T.DateType()),
                             T.StructField("sale_month", T.DateType())])
 # What the ledger records of each merged line (sale_month is its folder).
@@ -60,29 +64,32 @@ def committed_runs(spark: SparkSession, out: str) -> int:
     return len(_commits(spark, out))
 
 
-def committed_days(spark: SparkSession, out: str) -> set[dt.date]:
-    return {dt.date.fromisoformat(d) for c in _commits(spark, out) for d in c["days"]}
+def committed_days(spark: SparkSession, out: str) -> dict[dt.date, int]:
+    """The merged posting days with the rows each had."""
+    return {dt.date.fromisoformat(day): rows for c in _commits(spark, out) for day, rows in c["days"].items()}
 
 
 def _read_committed(spark: SparkSession, out: str, table: str, schema: T.StructType) -> DataFrame:
-    paths = [f"{out}/{table}/run={c['run']:06d}/attempt={c['attempt']}" for c in _commits(spark, out)]
+    """All committed rows of a table in one scan; of ``rows``, from the last whole copy on."""
+    commits = sorted(_commits(spark, out), key=lambda c: c["run"])
+    if table == "rows":
+        whole = [k for k, c in enumerate(commits) if c["run"] % WHOLE_EVERY == WHOLE_EVERY - 1]
+        commits = commits[whole[-1]:] if whole else commits
+    paths = [f"{out}/{table}/run={c['run']:06d}/attempt={c['attempt']}" for c in commits]
     paths = [p for p in paths if path_exists(spark, p)]
     if not paths:
         return spark.createDataFrame([], schema)
-    # One read per run (each run covers up to a year of batches), so the
-    # folder layout of one run never mixes with another's.
-    parts = [spark.read.schema(schema).parquet(p) for p in paths]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    folders = [T.StructField(name, kind) for name, kind in (("run", T.IntegerType()), ("attempt", T.StringType()))
+               if name not in schema.fieldNames()]
+    rows = spark.read.schema(T.StructType([*schema.fields, *folders])).option("basePath", f"{out}/{table}").parquet(*paths)
+    return rows.select(*schema.fieldNames())
 
 
 def current_table(spark: SparkSession, out: str) -> DataFrame:
     """The units table: each key's value after the latest batch that touched it."""
     rows = _read_committed(spark, out, "rows", TABLE_ROWS)
     values = ["units", "lines"]
-    latest = rows.groupBy(*DAY_KEY).agg(F.max_by(F.struct(*values), F.col("batch_day")).alias("_v"))
+    latest = rows.groupBy(*DAY_KEY).agg(F.max_by(F.struct(*values), F.struct("run", "batch_day")).alias("_v"))
     return latest.select(*DAY_KEY, "_v.units", "_v.lines")
 
 
@@ -94,13 +101,13 @@ def batch_lines(lines: DataFrame) -> DataFrame:
         F.trunc(F.to_date("end_ts"), "month").alias("sale_month"))
 
 
-def merge_run(spark: SparkSession, lines: DataFrame, days: list[dt.date], out: str, run: int) -> None:
-    """Merge the batches of ``days`` (consecutive pending posting days, in order)."""
+def merge_run(spark: SparkSession, lines: DataFrame, days: dict[dt.date, int], out: str, run: int) -> None:
+    """Merge the batches of ``days`` (consecutive pending posting days with their rows)."""
     attempt = uuid.uuid4().hex
     lo, hi = min(days), max(days)
     run_lines = (batch_lines(lines)
                  .filter(F.col("batch_day").between(F.lit(lo), F.lit(hi)))
-                 .filter(F.col("batch_day").isin(days)))
+                 .filter(F.col("batch_day").isin(list(days))))
     # Copies share posted_at, so one batch holds them all; keep each line once.
     run_lines = run_lines.dropDuplicates(["line_id"])
     ledger = _read_committed(spark, out, "ledger", LEDGER_ROWS)
@@ -126,10 +133,16 @@ def merge_run(spark: SparkSession, lines: DataFrame, days: list[dt.date], out: s
         .cast("decimal(28,3)").alias("units"),
         (F.coalesce("_lines0", F.lit(0)) + F.sum("d_lines").over(w)).cast("bigint").alias("lines"),
     )
-    running.select(*TABLE_ROWS.fieldNames()).write.mode("errorifexists").parquet(
+    columns = [name for name in TABLE_ROWS.fieldNames() if name != "run"]
+    rows = running.select(*columns)
+    if run % WHOLE_EVERY == WHOLE_EVERY - 1:
+        # Values from before this run, dated before its first batch.
+        earlier = current_table(spark, out).withColumn("batch_day", F.lit(lo - dt.timedelta(days=1)))
+        rows = rows.unionByName(earlier.select(*columns))
+    rows.write.mode("errorifexists").parquet(
         f"{out}/rows/run={run:06d}/attempt={attempt}")
     write_marker(spark, f"{out}/_commits/run={run:06d}",
-                 json.dumps({"run": run, "attempt": attempt, "days": [d.isoformat() for d in days]}))
+                 json.dumps({"run": run, "attempt": attempt, "days": {d.isoformat(): n for d, n in days.items()}}))
 
 
 def incremental_upsert(spark: SparkSession, lines: DataFrame, out: str, max_batches: int | None = None,
@@ -140,12 +153,12 @@ def incremental_upsert(spark: SparkSession, lines: DataFrame, out: str, max_batc
     ``batches_per_run`` bounds how many are merged by one Spark job.
     """
     done = committed_days(spark, out)
-    days = [r["batch_day"] for r in batch_lines(lines).select("batch_day").distinct().orderBy("batch_day").collect()]
-    pending = [d for d in days if d not in done]
+    found = batch_lines(lines).groupBy("batch_day").count().orderBy("batch_day").collect()
+    pending = [(r["batch_day"], r["count"]) for r in found if done.get(r["batch_day"]) != r["count"]]
     if max_batches is not None:
         pending = pending[:max_batches]
     run = len(_commits(spark, out))
     for i in range(0, len(pending), batches_per_run):
-        merge_run(spark, lines, pending[i:i + batches_per_run], out, run)
+        merge_run(spark, lines, dict(pending[i:i + batches_per_run]), out, run)
         run += 1
     return current_table(spark, out)

@@ -131,3 +131,67 @@ def test_streaming_layouts_with_compaction_equal_the_batch_layout(spark, small_d
     assert keyed.newest_base(spark, f"{out}/versions") is not None
     want = sorted(tuple(r) for r in layout_plans.display_layout(spark, small_dir).select(*cols).collect())
     assert got == want
+
+
+def _posted(spark, folder, day, line_id, quantity):
+    # Made-up sale of one item, delivered as a file of its own.
+    sold = dt.datetime(2024, day.month, day.day, 9, 0)
+    row = b.line(line_id, 5, 100, quantity, sold, sold, posted=dt.datetime(2024, day.month, day.day, 9, 5))
+    b.lines(spark, [row]).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_lines_count_once_in_any_arrival_order_and_across_restarts(spark):
+    from shelfheat.streaming import lines as streams
+
+    folder, out, daily = (tempfile.mkdtemp(prefix="shelfheat-arrivals-") for _ in range(3))
+    source = f"{folder}/lines"
+    period = ("2024-01-01 00:00:00", "2024-12-31 23:59:59")
+    days = [dt.date(2024, 6, 1), dt.date(2024, 6, 2), dt.date(2024, 3, 1), dt.date(2024, 3, 2), dt.date(2024, 6, 3)]
+    for number, day in enumerate(days):
+        _posted(spark, source, day, number, number + 1)
+        if number in (2, 4):
+            streams.start_item_units(spark, source, out, period, max_files_per_trigger=1).awaitTermination()
+            streams.start_daily_units(spark, source, daily, max_files_per_trigger=1).awaitTermination()
+    _posted(spark, source, days[2], 2, 3)  # delivered again months later
+    streams.start_item_units(spark, source, out, period, max_files_per_trigger=1).awaitTermination()
+    streams.start_daily_units(spark, source, daily, max_files_per_trigger=1).awaitTermination()
+    (total,) = streams.current_item_units(spark, out).collect()
+    assert (float(total["units"]), total["lines"]) == (15.0, 5)
+    assert streams.current_daily_units(spark, daily).count() == 5
+
+
+def test_upsert_merges_lines_added_to_a_merged_day(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "WHOLE_EVERY", 2)
+    sold = dt.datetime(2024, 3, 1, 10, 0)
+    rows = [b.line(k, 5, 100 + k % 2, k, sold, sold, posted=dt.datetime(2024, 3, 1, 10, k)) for k in range(1, 7)]
+    out = tempfile.mkdtemp(prefix="shelfheat-upsert-")
+    for known in (2, 3, 5, 6):
+        lines = b.lines(spark, rows[:known])
+        assert _rows(upsert.incremental_upsert(spark, lines, out)) == _batch_answer(lines)
+    runs = upsert.committed_runs(spark, out)
+    upsert.incremental_upsert(spark, lines, out)
+    assert upsert.committed_runs(spark, out) == runs == 4
+
+
+def test_a_repeated_layout_batch_changes_nothing(spark, small_dir):
+    from shelfheat.streaming import layouts
+
+    files = SourceTables(spark, small_dir).scan_files
+    out = tempfile.mkdtemp(prefix="shelfheat-layouts-")
+    cells = lambda: sorted(tuple(r) for r in layouts.current_layout(spark, out).collect())
+    layouts.apply_exports(spark, files, out, 0)
+    before = cells()
+    for _ in range(3):
+        layouts.apply_exports(spark, files, out, 0)
+        assert cells() == before != []
+
+
+def test_a_long_chain_of_shared_codes_is_one_group(spark):
+    from shelfheat.operators import catalog
+
+    # Made-up catalog: each item shares a code with the next.
+    rows = [(k, 1, k, k + 1) for k in range(500)]
+    chain = spark.createDataFrame(rows, "item_pk long, item_cpk long, primary_key long, alt_key long")
+    groups = catalog.code_conflict_groups(chain).collect()
+    assert len(groups) == 500
+    assert {(g["group_pk"], g["group_size"]) for g in groups} == {(0, 500)}

@@ -48,3 +48,8 @@ def resolve_periods(requests: DataFrame) -> DataFrame:
         "store_id",
         reason.alias("reason"),
     )
+
+
+def invalid_requests(requests: DataFrame) -> DataFrame:
+    """Requests that name no period, with the reason."""
+    return resolve_periods(requests).filter(~F.col("valid")).select("request_id", "store_id", "norm_kind", "reason")

@@ -11,13 +11,15 @@ from shelfheat.operators.layout import DISPLAY
 
 DEFAULT_LINK_BASE = "https://backoffice.example/item#pk="
 
-_CSS = (
-    "body{background-color:white;font-family:Verdana;}"
-    "a{color:black;text-decoration:none;}"
-    ".container{display:flex;align-items:center;justify-content:center;}"
-    ".grid{display:grid;}"
-    ".grid span{overflow:hidden;padding:2px;margin:2px;font-size:8px;display:flex;"
-    "align-items:center;justify-content:space-evenly;}"
+# A sheet of paper-like tiles; each tile is one facing. Tiles share the shelf's width.
+_STYLE = (
+    ":root { --tile: 7.5rem; font: 400 0.7rem/1.3 system-ui, sans-serif; color: #222 } "
+    "header { padding: 1rem 1.5rem; border-bottom: 2px solid #222 } "
+    "h1 { margin: 0; font-size: 1.4rem } "
+    "header p { margin: 0.3rem 0 0; font-size: 0.95rem } "
+    "section { display: grid; gap: 3px; padding: 1.5rem; overflow-x: auto } "
+    "section > span { min-height: 5rem; border-radius: 4px } "
+    "section a { display: block; padding: 4px; color: inherit; text-decoration: none; overflow-wrap: anywhere }"
 )
 
 
@@ -41,37 +43,56 @@ def format_cells(cells: DataFrame, link_base: str = DEFAULT_LINK_BASE) -> DataFr
     return cells.select(*DISPLAY, "shelf", "slot", cell_html(link_base).alias("cell_html"))
 
 
+def page(title: Column, display: Column, first_day: Column, last_day: Column, width: Column, body: Column) -> Column:
+    """A complete HTML document: store, display and dates above the display's cells, shelf by shelf."""
+    heading = F.concat(escape_html(title), F.lit(" · "), escape_html(display))
+    dates = F.concat(F.date_format(first_day, "yyyy-MM-dd"), F.lit(" to "), F.date_format(last_day, "yyyy-MM-dd"))
+    return F.concat(
+        F.lit('<!DOCTYPE html><html lang="en"><meta charset="utf-8"><title>'), heading,
+        F.lit("</title><style>" + _STYLE + "</style><header><h1>"), heading,
+        F.lit("</h1><p>Units sold from "), dates,
+        F.lit('</p></header><section style="grid-template-columns: repeat('), width.cast("string"),
+        F.lit(', var(--tile))">'), body, F.lit("</section></html>"),
+    )
+
+
+def gathered(cell_markup: DataFrame, keys: list[str]) -> DataFrame:
+    """Per report, its width and its cells' markup in row-major order.
+
+    A display holds at most one export file's worth of cells.
+    """
+    return cell_markup.groupBy(*keys).agg(
+        F.max("slot").cast("int").alias("width"),
+        F.array_join(F.transform(
+            F.array_sort(F.collect_list(F.struct("shelf", "slot", "cell_html"))), lambda c: c["cell_html"]), "").alias("body"),
+    )
+
+
 def assemble_reports(cell_markup: DataFrame, stores: DataFrame, period_start: Column,
                      period_end: Column) -> DataFrame:
-    """One HTML document per display: its cells in row-major order in a CSS grid.
+    """One HTML document per display, under the store title and the period's first and last dates."""
+    titled = gathered(cell_markup, list(DISPLAY)).join(stores.select("store_id", "title"), "store_id", "left")
+    title = F.rtrim(F.coalesce("title", F.lit("")))
+    html = page(title, F.col("display_id"), period_start, period_end, F.col("width"), F.col("body"))
+    return titled.select(*DISPLAY, html.alias("html"))
+
+
+def request_reports(cells: DataFrame, requests: DataFrame, stores: DataFrame,
+                    link_base: str = DEFAULT_LINK_BASE) -> DataFrame:
+    """One report per request and display, with the request's own dates.
 
-    The grid is ``width`` columns by ``height`` rows (skipped shelves below the
-    top occupied shelf count toward the height, trailing empty ones do not), under
-    the store title and the period's first and last dates. A display's cells are
-    gathered with ``collect_list`` and sorted by (shelf, slot); a display holds
-    at most one export file's worth of cells.
+    ``cells`` are heat-map cells with ``request_id``; ``requests`` have their resolved periods.
     """
-    per_display = cell_markup.groupBy(*DISPLAY).agg(
-        F.max("slot").alias("width"),
-        F.max("shelf").alias("height"),
-        F.array_sort(F.collect_list(F.struct("shelf", "slot", "cell_html"))).alias("_cells"),
-    )
-    titles = stores.select("store_id", F.col("title"))
-    body = F.array_join(F.transform("_cells", lambda c: c["cell_html"]), "")
-    header = F.concat(
-        escape_html(F.rtrim(F.col("title"))), F.lit("&nbsp;&nbsp;&nbsp;&nbsp;"),
-        F.date_format(period_start, "yyyy-MM-dd"), F.lit(" - "), F.date_format(period_end, "yyyy-MM-dd"),
-    )
-    html = F.concat(
-        F.lit("<!DOCTYPE html><html><head><meta charset=\"utf-8\"><title>Shelf heat map - "),
-        escape_html(F.col("display_id")), F.lit("</title><style>"), F.lit(_CSS),
-        F.lit(".grid{grid-template-columns:repeat("), F.col("width").cast("string"),
-        F.lit(",100px);grid-template-rows:repeat("), F.col("height").cast("string"),
-        F.lit(",85px);}</style></head><body><div class=\"topnav\"><a>"), header,
-        F.lit("</a></div><div class=\"container\"><div class=\"grid\">"), body,
-        F.lit("</div></div></body></html>"),
-    )
-    return per_display.join(titles, "store_id", "left").select(*DISPLAY, html.alias("html"))
+    keys = ["request_id", *DISPLAY]
+    markup = cells.select(*keys, "shelf", "slot", cell_html(link_base).alias("cell_html"))
+    products = cells.groupBy(*keys).agg(F.count_if(~F.col("is_filler")).alias("products"))
+    periods = requests.select("request_id", F.to_date("period_start").alias("period_from"),
+                              F.to_date("period_end").alias("period_to"))
+    titled = (gathered(markup, keys).join(products, keys).join(periods, "request_id")
+              .join(stores.select("store_id", "title"), "store_id", "left")
+              .withColumn("title", F.coalesce("title", F.lit(""))))
+    html = page(F.col("title"), F.col("display_id"), F.col("period_from"), F.col("period_to"), F.col("width"), F.col("body"))
+    return titled.select(*keys, "title", "period_from", "period_to", "width", "products", html.alias("html"))
 
 
 def write_reports(reports: DataFrame, root: str) -> str:

@@ -45,6 +45,13 @@ def filter_period(lines: DataFrame, start, end) -> DataFrame:
     return lines.filter(in_period(F.col("start_ts"), F.col("end_ts"), _ts(start), _ts(end)))
 
 
+def on_days(lines: DataFrame, first, last) -> DataFrame:
+    """Lines whose sale day is one of first..last (dates), as a filter that reaches the scan."""
+    end = (F.col("end_ts") >= F.lit(first).cast("timestamp_ntz")) & (
+        F.col("end_ts") < F.date_add(F.lit(last), 1).cast("timestamp_ntz"))
+    return lines.filter(end)
+
+
 def valid_condition(excluded_types: Iterable[int] = EXCLUDED_LINE_TYPES) -> Column:
     """Line type set and not excluded, line and transaction not voided; NULL fails."""
     return (F.col("line_type").isNotNull()

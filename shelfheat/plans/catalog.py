@@ -13,9 +13,10 @@ from shelfheat.sources import storage
 from shelfheat.sources.tables import read_pos_table as read_checked
 
 
-def read_pos_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item master rows with the declared schema; NULL-key rows are set aside."""
-    rows, _quarantine = read_checked(spark, data_dir, "item_master")
+def read_pos_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Item master rows with the declared schema; writes those with a NULL key part to a quarantine."""
+    rows, quarantine = read_checked(spark, data_dir, "item_master")
+    storage.write_snapshot(quarantine, out_dir or storage.table_dir(spark, "item_master_quarantine", data_dir))
     return rows
 
 

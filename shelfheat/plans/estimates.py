@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfheat.operators import sales
+from shelfheat.sources import storage
 from shelfheat.plans.common import REPORT_PERIOD, facings, identified_items, item_sales, period_columns, tables
 
 # HyperLogLog sketch size (log2 of buckets): about 0.8% relative standard error.
@@ -146,6 +147,10 @@ def _predict(fitted: DataFrame, target: DataFrame) -> DataFrame:
         F.greatest(F.coalesce(expr, F.lit(0.0)), F.lit(0.0)).alias(name) for name, expr in candidates().items()])
 
 
+def stored_daily(daily: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    return storage.replace_table(daily, storage.table_dir(spark, "forecast_history", data_dir))
+
+
 def item_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily December 2024 forecasts for every store and item active in the last four weeks.
 
@@ -160,7 +165,8 @@ def item_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     cutoff = FORECAST_START - _dt.timedelta(days=1)
     recent_first = FORECAST_START - _dt.timedelta(days=HISTORY_DAYS)
     backtest_first = recent_first - _dt.timedelta(days=HISTORY_DAYS)
-    daily = sales.daily_item_units(t.trans_lines).filter(F.col("sale_date") <= F.lit(cutoff))
+    # Both windows and the back-test read the same daily totals, computed once.
+    daily = stored_daily(sales.daily_item_units(sales.on_days(t.trans_lines, backtest_first, cutoff)), spark, data_dir)
     active = daily.filter(F.col("sale_date") >= F.lit(recent_first)).select(*sales.SALE_KEY).distinct()
 
     recent = _dense_window(daily, active, recent_first, HISTORY_DAYS)

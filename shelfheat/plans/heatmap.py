@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfheat.operators import grid
 from shelfheat.operators import periods as per
 from shelfheat.operators import report
+from shelfheat.operators.layout import ingest_scan_files
 from shelfheat.plans import reference_views as rv
 from shelfheat.plans.common import REPORT_PERIOD, facings, facings_with_units, period_columns, tables
 from shelfheat.plans.sales import REQUEST_SALES, RESOLVED_REQUESTS, sales_for_requests
@@ -40,7 +41,10 @@ def shelf_heatmap(spark: SparkSession, data_dir: str, out_dir: str | None = None
     without touching the others. Returns the table as written.
     """
     out = out_dir or storage.table_dir(spark, "heatmap_cells", data_dir)
-    cells = cells_for(tables(spark, data_dir), period)
+    t = tables(spark, data_dir)
+    # Displays whose export has an invalid facings count have no cells; they are listed beside them.
+    storage.write_snapshot(ingest_scan_files(t.scan_files)[1], f"{out}-quarantine")
+    cells = cells_for(t, period)
     # One task per store folder: a store's cells are small (its displays), and
     # each folder then gets one file however many tasks computed the cells.
     path = storage.write_snapshot(cells.repartition("store_id"), out, partition_by=["store_id"])
@@ -94,19 +98,37 @@ def _attach_request_sales(fac: DataFrame, units: DataFrame) -> DataFrame:
     return joined.withColumn("units", value.cast("decimal(28,3)")).drop("_units")
 
 
+def _write_invalid_requests(t: SourceTables, out: str) -> None:
+    storage.write_snapshot(per.invalid_requests(t.period_requests), f"{out}/invalid_requests")
+
+
 def request_heatmaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Heat-map cells per valid request; writes cells partitioned by request and the invalid requests."""
     t = tables(spark, data_dir)
     out = out_dir or storage.table_dir(spark, "request_heatmaps", data_dir)
-    invalid = per.resolve_periods(t.period_requests).filter(~F.col("valid")).select(
-        "request_id", "store_id", "norm_kind", "reason")
-    storage.write_snapshot(invalid.coalesce(1), f"{out}/invalid_requests")
+    _write_invalid_requests(t, out)
     cells = request_cells(t)
     # One task per request folder (a request covers one store's displays).
     path = storage.write_snapshot(cells.repartition("request_id"), f"{out}/cells", partition_by=["request_id"])
     return storage.read_written(spark, path, cells.schema)
 
 
+def request_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One HTML report per valid request and display, for any period a user asks for.
+
+    Writes the reports' table, one document per request and display, and the invalid requests.
+    """
+    t = tables(spark, data_dir)
+    out = out_dir or storage.table_dir(spark, "request_reports", data_dir)
+    _write_invalid_requests(t, out)
+    reports = report.request_reports(request_cells(t), per.resolve_periods(t.period_requests), t.stores)
+    table = storage.replace_table(reports, f"{out}/table")
+    documents = table.select("request_id", "store_id", "display_id", "html")
+    storage.write_snapshot(documents.repartition("request_id", "display_id"), f"{out}/documents", fmt="text",
+                           partition_by=["request_id", "store_id", "display_id"])
+    return table
+
+
 # Reference SQL of the jobs above (DuckDB), used by the tests.
 
 SCALE_HEAT_SQL = rv.with_(*rv.UNIT_STEPS, rv.heat_steps()[0]) + """

@@ -144,36 +144,34 @@ def year_over_year_facings(spark: SparkSession, data_dir: str,
     ).withColumn("change", (F.col(f"units_{y1}") - F.col(f"units_{y0}")).cast("decimal(29,3)"))
 
 
-def placement_swap_candidates(spark: SparkSession, data_dir: str, eye_level_shelf: int = 2,
-                              pairs: int = 3) -> DataFrame:
+def placement_swap_candidates(spark: SparkSession, data_dir: str, eye_level_shelf: int = 2) -> DataFrame:
     """Pair each display's best sellers at eye level with its worst sellers elsewhere.
 
     Best sellers often sell as well on a lower shelf, and a weak item may pick
-    up at eye level. Per display, identified items whose first facing is on
-    ``eye_level_shelf`` are ranked by units descending, items first placed on
-    other shelves by units ascending, and the i-th of each list is paired for
-    i <= ``pairs`` when the eye-level item sells more. The list length is the
-    point of the report (a short list of moves per display).
+    up at eye level. Eye level is the display's ``eye_level_shelf``-th shelf that holds
+    products, from the top, or its last if it has fewer. Per display, identified items whose first
+    facing is there are ranked by units descending, items first placed on
+    other shelves by units ascending, and the i-th of each list is paired as long as the
+    eye-level item sells more; ``pair_rank`` 1 is the most rewarding swap.
     """
     fac = facings_with_units(tables(spark, data_dir))
+    eye = fac.groupBy(*DISPLAY).agg(F.array_sort(F.collect_set("shelf")).alias("_shelves")).select(
+        *DISPLAY, F.get("_shelves", F.least(F.lit(eye_level_shelf), F.size("_shelves")) - 1).alias("eye_level_shelf"))
     first = F.min(F.struct("shelf", "slot")).alias("_first")
     per_item = cat.identified(fac).groupBy(*DISPLAY, *ITEM).agg(
         F.max("units").alias("units"), F.count(F.lit(1)).alias("facings"), first,
-    ).withColumn("shelf", F.col("_first.shelf")).drop("_first")
-    at_eye = F.col("shelf") == eye_level_shelf
+    ).withColumn("shelf", F.col("_first.shelf")).drop("_first").join(eye, DISPLAY)
+    at_eye = F.col("shelf") == F.col("eye_level_shelf")
     w_top = Window.partitionBy(*DISPLAY).orderBy(F.col("units").desc(), *ITEM)
     w_low = Window.partitionBy(*DISPLAY).orderBy(F.col("units").asc(), *ITEM)
-    tops = per_item.filter(at_eye).withColumn("pair_rank", F.row_number().over(w_top)) \
-        .filter(F.col("pair_rank") <= pairs)
-    lows = per_item.filter(~at_eye).withColumn("pair_rank", F.row_number().over(w_low)) \
-        .filter(F.col("pair_rank") <= pairs)
-    t = tops.select(*DISPLAY, "pair_rank", F.col("item_pk").alias("top_item_pk"),
+    tops = per_item.filter(at_eye).withColumn("pair_rank", F.row_number().over(w_top))
+    lows = per_item.filter(~at_eye).withColumn("pair_rank", F.row_number().over(w_low))
+    t = tops.select(*DISPLAY, "pair_rank", "eye_level_shelf", F.col("item_pk").alias("top_item_pk"),
                     F.col("item_cpk").alias("top_item_cpk"), F.col("units").alias("top_units"))
     lo = lows.select(*DISPLAY, "pair_rank", F.col("item_pk").alias("low_item_pk"),
                      F.col("item_cpk").alias("low_item_cpk"), F.col("shelf").alias("low_shelf"),
                      F.col("units").alias("low_units"))
-    return t.join(lo, [*DISPLAY, "pair_rank"]).filter(F.col("top_units") > F.col("low_units")) \
-        .withColumn("eye_level_shelf", F.lit(eye_level_shelf))
+    return t.join(lo, [*DISPLAY, "pair_rank"]).filter(F.col("top_units") > F.col("low_units"))
 
 
 def items_sold_not_displayed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,8 +257,11 @@ def layout_change_impact(spark: SparkSession, data_dir: str, window_days: int =
              .filter((F.col("old_facings") + F.col("new_facings")) > 0)
              .withColumn("reset_date", F.to_date("reset_at")).drop("reset_at"))
 
-    shown = items.select(*sales.SALE_KEY).distinct()
-    daily = sales.daily_item_units(t.trans_lines.join(shown, sales.SALE_KEY, "left_semi"))
+    # Only lines within reach of one of the item's resets are kept, before copies are removed.
+    resets = items.groupBy(*sales.SALE_KEY).agg(
+        F.date_sub(F.min("reset_date"), window_days).alias("_from"), F.date_add(F.max("reset_date"), window_days).alias("_to"))
+    near_lines = t.trans_lines.join(resets, sales.SALE_KEY).filter(F.to_date("end_ts").between(F.col("_from"), F.col("_to")))
+    daily = sales.daily_item_units(near_lines)
     span = t.trans_lines.groupBy("store_id").agg(
         F.min(F.to_date("end_ts")).alias("first_day"), F.max(F.to_date("end_ts")).alias("last_day"))
 

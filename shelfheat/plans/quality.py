@@ -92,17 +92,19 @@ def unknown_item_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     lines = sales.distinct_lines(sales.filter_valid_sales(t.trans_lines).select(
         "line_id", *sales.SALE_KEY, "quantity"))
+    # One row per store and item meets the item master, however many lines it has.
+    totals = sales.total_units(lines, sales.SALE_KEY)
     anywhere = t.item_master.select("item_pk", "item_cpk").distinct().withColumn("_anywhere", F.lit(True))
     here = t.item_master.select(*sales.SALE_KEY).distinct().withColumn("_here", F.lit(True))
-    flagged = lines.join(anywhere, ["item_pk", "item_cpk"], "left").join(here, sales.SALE_KEY, "left")
+    flagged = totals.join(anywhere, ["item_pk", "item_cpk"], "left").join(here, sales.SALE_KEY, "left")
     null_key = F.col("item_pk").isNull() | F.col("item_cpk").isNull()
     unknown = ~null_key & F.col("_anywhere").isNull()
     unlisted = F.col("_anywhere").isNotNull() & F.col("_here").isNull()
     return flagged.groupBy("store_id").agg(
-        F.count(F.when(null_key, 1)).alias("null_key"),
-        F.count(F.when(unknown, 1)).alias("unknown_key"),
-        F.count(F.when(unlisted, 1)).alias("unlisted_here"),
-        F.sum(F.when(unknown, F.col("quantity"))).cast("decimal(28,3)").alias("units_unknown"),
+        F.sum(F.when(null_key, F.col("lines")).otherwise(0)).alias("null_key"),
+        F.sum(F.when(unknown, F.col("lines")).otherwise(0)).alias("unknown_key"),
+        F.sum(F.when(unlisted, F.col("lines")).otherwise(0)).alias("unlisted_here"),
+        F.sum(F.when(unknown, F.col("units"))).cast("decimal(28,3)").alias("units_unknown"),
     )
 
 
@@ -132,8 +134,8 @@ def stale_layouts(spark: SparkSession, data_dir: str, recent_days: int = 28,
 
     span = t.trans_lines.groupBy("store_id").agg(F.max(F.to_date("end_ts")).alias("data_through"))
     lines = t.trans_lines.join(shown.select(*sales.SALE_KEY).distinct(), sales.SALE_KEY, "left_semi")
-    recent = (sales.daily_item_units(lines).join(span, "store_id")
-              .filter(F.col("sale_date") > F.date_sub("data_through", recent_days))
+    lines = lines.join(span, "store_id").filter(F.to_date("end_ts") > F.date_sub("data_through", recent_days))
+    recent = (sales.daily_item_units(lines)
               .groupBy(*sales.SALE_KEY).agg(F.sum("units").alias("recent_units")))
     items = (shown.join(recent, sales.SALE_KEY, "left")
              .groupBy(*lay.DISPLAY).agg(
@@ -177,8 +179,8 @@ def longest_sales_gaps(spark: SparkSession, data_dir: str, year: int = GAP_YEAR,
     first, last = _dt.date(year, 1, 1), _dt.date(year, 12, 31)
     days_in_year = (last - first).days + 1
     shown = identified_items(facings(t)).select(*sales.SALE_KEY).distinct()
-    lines = t.trans_lines.join(shown, sales.SALE_KEY, "left_semi")
-    daily = sales.daily_item_units(lines).filter(F.col("sale_date").between(F.lit(first), F.lit(last)))
+    lines = sales.on_days(t.trans_lines, first, last).join(shown, sales.SALE_KEY, "left_semi")
+    daily = sales.daily_item_units(lines)
     sold = daily.filter(F.col("units") > 0)
     w = Window.partitionBy(*sales.SALE_KEY).orderBy("sale_date")
     prev = F.coalesce(F.lag("sale_date").over(w), F.date_sub(F.lit(first), 1))

@@ -87,40 +87,34 @@ def daily_item_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.daily_item_units(tables(spark, data_dir).trans_lines)
 
 
-def resolve_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    resolved = per.resolve_periods(tables(spark, data_dir).period_requests)
-    return resolved.drop("reason")
+def resolve_periods(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Start and end of every request; writes the invalid ones with their reasons."""
+    requests = tables(spark, data_dir).period_requests
+    storage.write_snapshot(per.invalid_requests(requests), out_dir or storage.table_dir(spark, "invalid_requests", data_dir))
+    return per.resolve_periods(requests).drop("reason")
 
 
-def invalid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests that cannot be resolved, with the reason."""
-    resolved = per.resolve_periods(tables(spark, data_dir).period_requests)
-    return resolved.filter(~F.col("valid")).select("request_id", "store_id", "norm_kind", "reason")
-
-
-def request_days(requests: DataFrame) -> DataFrame:
-    """One row per valid, non-empty request and day of its period."""
-    ok = requests.filter(F.col("valid") & (F.col("period_start") <= F.col("period_end")))
-    return ok.select(
-        "request_id", "store_id",
-        F.to_date("period_end").alias("last_day"),
-        F.explode(F.sequence(F.to_date("period_start"), F.to_date("period_end"))).alias("start_day"),
-    )
+PERIOD = ["store_id", "period_start", "period_end"]
 
 
 def sales_for_requests(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """Valid units per request and item over each request's own store and period.
 
-    Lines are first reduced to totals per store, item, start day and effective
-    end day; each request is expanded to the days of its period and joined on
-    (store_id, start day). The join key spreads over stores and days, so neither
-    a busy store nor a busy item concentrates in one task.
+    Only lines of requested stores and days are kept, before copies are removed and the
+    lines are reduced to totals per store, item, start day and effective end day. Each
+    distinct store and period is totalled once, joined on (store_id, start day), and the
+    totals then go to every request that asks for them.
     """
-    per_day = sales.period_day_units(lines)
-    days = request_days(requests)
-    joined = per_day.join(days, ["store_id", "start_day"]).filter(F.col("end_day") <= F.col("last_day"))
-    return joined.groupBy("request_id", "store_id", "item_pk", "item_cpk").agg(
+    ok = requests.filter(F.col("valid") & (F.col("period_start") <= F.col("period_end"))).select("request_id", *PERIOD)
+    days = ok.select(*PERIOD).distinct().withColumn(
+        "start_day", F.explode(F.sequence(F.to_date("period_start"), F.to_date("period_end"))))
+    asked = days.select("store_id", "start_day").distinct()
+    by_day = lines.withColumn("start_day", F.to_date("start_ts")).join(asked, ["store_id", "start_day"], "left_semi")
+    per_day = sales.period_day_units(by_day.drop("start_day"))
+    joined = per_day.join(days, ["store_id", "start_day"]).filter(F.col("end_day") <= F.to_date("period_end"))
+    totals = joined.groupBy(*PERIOD, "item_pk", "item_cpk").agg(
         F.sum("units").cast("decimal(28,3)").alias("units"), F.sum("lines").alias("lines"))
+    return ok.join(totals, PERIOD).select("request_id", "store_id", "item_pk", "item_cpk", "units", "lines")
 
 
 def request_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,8 +104,8 @@ def test_report_escapes_labels_and_orders_cells(spark, cells):
     assert len(html) == 1
     doc = html[0].html
     assert "Mint &amp; Lime" in doc and "Mint & Lime" not in doc
-    assert "Calgary Tea House&nbsp;" in doc and "2019-01-01 - 2019-12-31" in doc
-    assert "repeat(4,100px)" in doc and "repeat(4,85px)" in doc
+    assert "<h1>Calgary Tea House · " in doc and "2019-01-01 to 2019-12-31" in doc
+    assert "grid-template-columns: repeat(4, " in doc
     # Row-major order: shelf 1's four cells come before shelf 2's first.
     assert doc.index("Green Tea") < doc.index("Chai") < doc.index("Mint &amp; Lime")
     assert doc.count("<span") == 12

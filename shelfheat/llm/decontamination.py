@@ -193,12 +193,13 @@ def decontaminate(
     words lie in test passages. Documents without any stay exactly as they are.
     """
     found, spans, ids = find_passages(docs, benchmark, window)
+    columns = docs.columns
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             pairs = [_without(text, edges, max_coverage) for text, edges in zip(batch["text"], batch[spans])]
             batch["text"] = [text for text, _ in pairs]
-            yield batch.loc[[kept for _, kept in pairs], docs.columns]
+            yield batch.loc[[kept for _, kept in pairs], columns]
 
     return found.mapInPandas(cut, docs.schema)
 

@@ -15,6 +15,7 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
+from copy import copy
 from typing import Any
 
 import numpy as np
@@ -28,7 +29,7 @@ _UNUSUAL_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200b\u202
 _RUNS = ("  ", " \n", "\n ", "\n\n")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _AFTER_LATIN = "\u0250"
-_KEPT_PIECES = 400_000
+_KEPT_PIECES = 200_000
 _LONGEST_KEPT_PIECE = 64
 _SLICE = 1_000_000
 
@@ -107,7 +108,16 @@ class PieceEncoder:
             "pieces", pat_str=r"[^\n]+\n" if suffix else _BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
         self._suffixed = bool(suffix)
-        self._words = RememberedWords(lambda word: self._piece(word if word[:1] == "\n" else " " + word))
+        self._words = RememberedWords(self._word)
+
+    def fresh(self) -> PieceEncoder:
+        """The same encoder without the words met so far, which go with the task that met them."""
+        new = copy(self)
+        new._words = RememberedWords(self._word)
+        return new
+
+    def _word(self, word: str) -> bytes:
+        return self._piece(word if word[:1] == "\n" else " " + word)
 
     def _normalised(self, piece: str) -> str:
         """What the tokenizer's own normaliser makes of a piece; plain for Latin letters."""
@@ -153,7 +163,7 @@ _encoders: dict[str, PieceEncoder] = {}
 
 
 def encoder(path: str) -> PieceEncoder:
-    """This process's encoder for a tokenizer file, loaded on first use."""
+    """An encoder for a tokenizer file, which each process loads on first use."""
     if path not in _encoders:
         _encoders[path] = PieceEncoder(path)
-    return _encoders[path]
+    return _encoders[path].fresh()

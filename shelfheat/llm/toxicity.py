@@ -48,7 +48,7 @@ _START = 1
 # Margin of a text without words, below that of any word.
 _NO_WORDS = -2.0
 _TOGETHER = 200
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 200_000
 
 
 def words_of(text: str | None) -> list[bytes]:

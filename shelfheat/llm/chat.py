@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from shelfheat.llm.columns import in_small_batches
 from shelfheat.llm.encoding import IDS, PieceEncoder, byte_of_letter, encoder, tokenizer_path
 
 CONTROLS = ("<|turn|>", "<|text|>", "<|end|>")
@@ -87,7 +88,7 @@ def format_conversations(conversations: DataFrame, tokenizer: str) -> DataFrame:
                 "loss": [loss.tobytes() for _, loss in made],
             })
 
-    turns = conversations.select("conv_id", "turn", "role", "text")
+    turns = in_small_batches(conversations).select("conv_id", "turn", "role", "text")
     ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     return ordered.mapInPandas(assemble, "conv_id long, ids binary, loss binary")
 

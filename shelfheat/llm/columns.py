@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from shelfheat.sources import storage
 
+TEXTS_PER_BATCH = 1000
+
 
 def unused_name(df: DataFrame, name: str) -> str:
     """`name`, lengthened until no column of `df` has it."""
@@ -17,6 +19,18 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """`df`, after limiting the rows that reach Python at once in its session.
+
+    Ten thousand long texts, Spark's default batch, take more memory than a worker has to spare.
+    A smaller limit that the session already has stays.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(key)) <= TEXTS_PER_BATCH:
+        conf.set(key, str(TEXTS_PER_BATCH))
+    return df
+
+
 def new_folder(df: DataFrame, job: str) -> str:
     """A folder name of its own for this run, in the shared folder that all executors see."""
     return f"{storage.shared_dir(df.sparkSession)}/{job}/{uuid.uuid4().hex}"

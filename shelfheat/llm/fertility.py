@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfheat.llm.columns import stored
+from shelfheat.llm.columns import in_small_batches, stored
 from shelfheat.llm.encoding import IDS, RememberedWords, tokenizer_path
 
 MIN_WORDS = 10
@@ -104,7 +104,7 @@ def measures(docs: DataFrame, vocabulary: str) -> DataFrame:
                 ))
             yield pd.DataFrame(rows, columns=names)
 
-    return docs.select("doc_id", "text", "lang").mapInPandas(
+    return in_small_batches(docs).select("doc_id", "text", "lang").mapInPandas(
         measure,
         "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
         "language string, n_tokens long, chars_per_token double, byte_share double, entropy double",

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfheat.llm.columns import stored
+from shelfheat.llm.columns import in_small_batches, stored
 
 CHUNK_TOKENS = 1_500_000
 # Counts above this are trusted as they are.
@@ -81,7 +81,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
         if codes:
             yield chunk()
 
-    named = docs.where("doc_id is not null").select("doc_id", "text")
+    named = in_small_batches(docs).where("doc_id is not null").select("doc_id", "text")
     return stored(named.mapInPandas(cut, "chunk long, ids binary, sizes binary, codes binary, words binary"), "language-model/chunks")
 
 

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfheat.llm.columns import stored
+from shelfheat.llm.columns import in_small_batches, stored
 from shelfheat.operators.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -146,7 +146,7 @@ def near_copies(
             found = np.array([fingerprint(text, shingle_words) for text in batch["text"]], np.uint64).view(np.int64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "print": found})
 
-    named = docs.where("doc_id is not null").select("doc_id", "text")
+    named = in_small_batches(docs).where("doc_id is not null").select("doc_id", "text")
     prints = stored(named.mapInPandas(prints_of, "doc_id long, print long"), "fingerprints")
     distinct = prints.groupBy("print").agg(F.min("doc_id").alias("member"))
     first = _spread(distinct.withColumn("row", F.lit(0)), [FIRST_MASKS])

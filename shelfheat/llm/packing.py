@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfheat.llm.columns import stored
+from shelfheat.llm.columns import in_small_batches, stored
 from shelfheat.llm.encoding import IDS, encoder, tokenizer_path
 
 CAPACITY = 1024
@@ -88,7 +88,7 @@ def _pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> Data
                     made[length] += 1
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "task", "number"])
 
-    return docs.select("doc_id", "text").mapInPandas(
+    return in_small_batches(docs).select("doc_id", "text").mapInPandas(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long, task int, number long"
     )
 

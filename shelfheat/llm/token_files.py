@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfheat.llm.columns import new_folder, stored
+from shelfheat.llm.columns import in_small_batches, new_folder, stored
 from shelfheat.llm.encoding import IDS, encoder, tokenizer_path
 from shelfheat.llm.files import open_file
 
@@ -104,7 +104,7 @@ def write_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> Da
             stream.close()
             yield pd.DataFrame([(place, file, first, last, n_tokens)], columns=["place", "file", "first_id", "last_id", "n_tokens"])
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = in_small_batches(docs).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return stored(
         ordered.mapInPandas(write, "place int, file string, first_id long, last_id long, n_tokens long"), "token-file-lists"
     )

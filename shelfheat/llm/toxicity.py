@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfheat.llm.columns import unused_name
+from shelfheat.llm.columns import in_small_batches, unused_name
 
 # Labelled documents used for fitting, about; chosen by hash, so alike at every run.
 TRAINING_DOCUMENTS = 4000
@@ -226,7 +226,7 @@ def score(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataF
         for batch in batches:
             yield batch.assign(**{column: model.score(list(batch["text"]), known)})
 
-    return docs.mapInPandas(add, docs.withColumn(column, F.lit(0.0)).schema)
+    return in_small_batches(docs).mapInPandas(add, docs.withColumn(column, F.lit(0.0)).schema)
 
 
 def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

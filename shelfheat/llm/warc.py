@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfheat.llm.columns import new_folder, stored
+from shelfheat.llm.columns import in_small_batches, new_folder, stored
 from shelfheat.llm.files import open_file
 
 MIN_REVISIT_BYTES = 1000
@@ -66,7 +66,7 @@ def parse_record(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
 
 def _with_original(pages: DataFrame) -> DataFrame:
     """page_id, url, html, and in `original` the page that stores the payload, if another does."""
-    pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
+    pages = in_small_batches(pages).select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     payloads = pages.where(F.octet_length("html") >= MIN_REVISIT_BYTES).select("page_id", F.sha1("html").alias("digest"))
     shared = payloads.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1")
     revisits = payloads.join(shared, "digest").where("page_id != original").select("page_id", "original").distinct()

@@ -126,8 +126,12 @@ def judge(docs: DataFrame, vocabulary: str) -> DataFrame:
     bands = found.groupBy("language", "size").agg(quartiles.alias("quartiles"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     usual = ~(_outside("chars_per_token") | _outside("byte_share") | _outside("entropy"))
-    judged = found.join(bands, ["language", "size"]).withColumn("base_failed", failed)
-    return judged.withColumn("kept", ~F.col("base_failed") & usual).drop("size", "quartiles")
+    # Most documents can share a language and a size, so each group meets its band in many parts.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = found.withColumn("part", F.pmod(F.hash("doc_id", "entropy"), F.lit(parts)))
+    bands = bands.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    judged = found.join(bands, ["language", "size", "part"]).withColumn("base_failed", failed)
+    return judged.withColumn("kept", ~F.col("base_failed") & usual).drop("size", "part", "quartiles")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -38,19 +39,25 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"<\1|", text)
 
 
+@cache
+def _token_bytes(tokenizer: str) -> list[bytes]:
+    """The bytes of every id in a vocabulary, read once per process."""
+    with open(tokenizer, encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    letters = byte_of_letter()
+    found = [b""] * (max(vocabulary.values()) + 1)
+    for token, number in vocabulary.items():
+        found[number] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+    return found
+
+
 class ChatTokens:
     """Formats turns as ids and reads them back; reserved ids follow the vocabulary's own."""
 
     def __init__(self, tokenizer: str):
         self._encoder: PieceEncoder = encoder(tokenizer)
-        with open(tokenizer, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
-        letters = byte_of_letter()
-        self._bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, number in vocabulary.items():
-            self._bytes[number] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-        self.first_reserved = len(self._bytes)
-        self._bytes += [control.encode() for control in CONTROLS]
+        self._bytes = _token_bytes(tokenizer) + [control.encode() for control in CONTROLS]
+        self.first_reserved = len(self._bytes) - len(CONTROLS)
         self._reserved = [np.array([self.first_reserved + k], IDS) for k in range(len(CONTROLS))]
 
     def _ids(self, text: str) -> np.ndarray:

@@ -12,8 +12,8 @@ than a bucket or a chunk. The pairs of contexts that fill a bucket by themselves
 out by their second word, and only such contexts' sums are put together on the driver.
 
 Words are split at ASCII white space and A-Z lower-cased; every document ends with an end
-token. A null text is empty. Rows with a null doc_id are never learned from. Repeated
-documents count and are scored each time.
+token. A null text is empty. Rows with a null doc_id are left out. Repeated documents
+count and are scored each time.
 """
 
 from __future__ import annotations

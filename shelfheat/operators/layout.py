@@ -87,6 +87,12 @@ def parse_scan_files(scan_files: DataFrame, preamble: int = PREAMBLE_LINES) -> D
     return explode_lines(exports).select("scan_id", "store_id", "display_id", "seq", "scan_code", "facings")
 
 
+def scan_export_lines(exports: DataFrame, preamble: int = PREAMBLE_LINES) -> DataFrame:
+    """Data lines of every export, older and invalid ones included, with the time of the export."""
+    parsed = exports.select(*DISPLAY, "scan_id", "exported_at", F.posexplode(parsed_lines(F.col("content"), preamble)).alias("seq", "line"))
+    return parsed.select(*DISPLAY, "scan_id", "exported_at", F.col("seq").cast("bigint").alias("seq"), "line.scan_code", "line.facings")
+
+
 def scan_file_validation(scan_files: DataFrame, preamble: int = PREAMBLE_LINES) -> DataFrame:
     """Per distinct export: size, bad lines, deliveries, validity and currency."""
     deliveries = scan_files.groupBy("scan_id").agg(F.count(F.lit(1)).alias("deliveries"))

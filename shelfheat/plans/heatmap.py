@@ -83,11 +83,13 @@ def shelf_heatmap_reports(spark: SparkSession, data_dir: str, out_dir: str | Non
     return write_reports(spark, data_dir, out_dir)
 
 
-def request_cells(t: SourceTables) -> DataFrame:
-    """Cells of the requested store's displays for every valid request."""
-    requests = per.resolve_periods(t.period_requests).filter("valid").select("request_id", "store_id")
-    fac = facings(t).join(requests, "store_id")
-    units = sales_for_requests(per.resolve_periods(t.period_requests), t.trans_lines)
+def request_cells(t: SourceTables, asked: DataFrame | None = None) -> DataFrame:
+    """Cells of the requested store's displays for every valid request, or for those ``asked`` names."""
+    resolved = per.resolve_periods(t.period_requests)
+    if asked is not None:
+        resolved = resolved.join(asked, "request_id", "left_semi")
+    fac = facings(t).join(resolved.filter("valid").select("request_id", "store_id"), "store_id")
+    units = sales_for_requests(resolved, t.trans_lines)
     return grid.heatmap_cells(_attach_request_sales(fac, units), group=["request_id"])
 
 

@@ -47,3 +47,24 @@ def read_scan_exports(spark: SparkSession, root: str, path_glob: str | None = No
         F.col("_metadata.file_modification_time").cast(T.TimestampNTZType()).alias("exported_at"),
         F.col("value").alias("content"),
     ).select(*[F.col(f.name).cast(f.dataType) for f in schemas.SCAN_FILES.fields])
+
+
+_FILED = T.StructType([
+    *_RAW.fields[:2],
+    T.StructField("display", T.StringType()),
+    T.StructField("scan_id", T.LongType()),
+    T.StructField("exported_at", T.StringType()),
+])
+
+
+def read_filed_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Export files whose folders say everything about them, as rows of the scan_files table.
+
+    Files lie in ``store_id=<n>/display=<name>/scan_id=<n>/exported_at=<time>``, so copying or
+    touching a file changes nothing. The display's name is written as the hexadecimal digits of
+    its UTF-8 bytes: names may be empty, hold slashes or differ only in case.
+    """
+    raw = spark.read.schema(_FILED).option("basePath", root.rstrip("/")).text(root.rstrip("/"), wholetext=True)
+    return raw.select(
+        "scan_id", "store_id", F.coalesce(F.unhex("display").cast("string"), F.lit("")).alias("display_id"),
+        F.col("exported_at").cast(T.TimestampNTZType()).alias("exported_at"), F.col("value").alias("content"))

@@ -62,6 +62,12 @@ PERIOD_REQUESTS = T.StructType([
     T.StructField("store_id", T.LongType()),
 ])
 
+HEATMAP_COMPARISONS = T.StructType([
+    T.StructField("comparison_id", T.LongType()),
+    T.StructField("first_request_id", T.LongType()),
+    T.StructField("second_request_id", T.LongType()),
+])
+
 # Table name -> (declared schema, columns that must never be NULL).
 TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
     "stores": (STORES, ("store_id",)),
@@ -70,6 +76,7 @@ TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
     "scan_files": (SCAN_FILES, ("scan_id", "store_id", "display_id", "exported_at", "content")),
     "trans_lines": (TRANS_LINES, ("line_id", "txn_id", "store_id", "start_ts", "end_ts", "posted_at")),
     "period_requests": (PERIOD_REQUESTS, ("request_id", "store_id")),
+    "heatmap_comparisons": (HEATMAP_COMPARISONS, ("comparison_id",)),
 }
 
 # Tables the jobs maintain.

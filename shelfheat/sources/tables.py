@@ -76,7 +76,7 @@ def read_pos_table(spark: SparkSession, data_dir: str, name: str = "item_master"
 
 @dataclass
 class SourceTables:
-    """Lazy handles on the six source tables of one extract folder."""
+    """Lazy handles on the source tables of one extract folder."""
 
     spark: SparkSession
     data_dir: str
@@ -110,3 +110,7 @@ class SourceTables:
     @property
     def period_requests(self) -> DataFrame:
         return self._get("period_requests")
+
+    @property
+    def heatmap_comparisons(self) -> DataFrame:
+        return self._get("heatmap_comparisons")

@@ -10,7 +10,8 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("stores", "item_master", "alt_codes", "scan_files", "trans_lines", "period_requests")
+TABLES = ("stores", "item_master", "alt_codes", "scan_files", "trans_lines", "period_requests",
+          "heatmap_comparisons")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

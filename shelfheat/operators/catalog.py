@@ -126,26 +126,28 @@ def search_catalog(catalog: DataFrame, codes: DataFrame, max_digits: int = 19) -
     """Catalog rows whose primary or alternate code text contains any scanned code.
 
     ``codes`` has a BIGINT column ``scan_code``. Written as an equi-join rather
-    than a nested loop: each catalog text is expanded into its digit substrings
-    that could be the decimal text of a code (no leading zero unless it is
-    ``'0'``, at most ``max_digits`` long), which are joined to the distinct code
-    texts and the matching catalog rows kept once.
+    than a nested loop: each distinct catalog text is expanded into its digit
+    substrings that could be the decimal text of a code (no leading zero unless
+    it is ``'0'``, at most ``max_digits`` long), which are joined to the distinct
+    code texts. Only then do the matching texts meet the catalog's rows.
     """
     code_texts = (codes.filter(F.col("scan_code").isNotNull())
                   .select(code_text("scan_code").alias("needle")).distinct())
-    texts = catalog.select(*CATALOG_COLUMNS, F.explode(F.array("primary_code", "alt_code")).alias("_text"))
-    runs = texts.select(*CATALOG_COLUMNS, F.explode(F.regexp_extract_all("_text", F.lit("([0-9]+)"), 1)).alias("_run"))
-    starts = runs.select(*CATALOG_COLUMNS, "_run",
-                         F.explode(F.sequence(F.lit(1), F.length("_run"))).alias("_start"))
+    texts = catalog.select(F.explode(F.array("primary_code", "alt_code")).alias("text")).filter("text IS NOT NULL").distinct()
+    runs = texts.select("text", F.explode(F.regexp_extract_all("text", F.lit("([0-9]+)"), 1)).alias("_run"))
+    starts = runs.select("text", "_run", F.explode(F.sequence(F.lit(1), F.length("_run"))).alias("_start"))
     subs = starts.select(
-        *CATALOG_COLUMNS,
+        "text",
         F.explode(F.transform(
             F.sequence(F.lit(1), F.least(F.lit(max_digits), F.length("_run") - F.col("_start") + 1)),
             lambda n: F.substring(F.col("_run"), F.col("_start"), n),
         )).alias("needle"),
     ).filter(~F.col("needle").startswith("0") | (F.col("needle") == "0"))
-    hits = subs.join(code_texts, "needle", "left_semi")
-    return hits.select(*CATALOG_COLUMNS).distinct()
+    hits = subs.join(code_texts, "needle", "left_semi").select("text").distinct()
+    found = catalog
+    for column in ("primary_code", "alt_code"):
+        found = found.join(hits.select(F.col("text").alias(f"_{column}")), F.col(column) == F.col(f"_{column}"), "left")
+    return found.filter("_primary_code IS NOT NULL OR _alt_code IS NOT NULL").select(*CATALOG_COLUMNS).distinct()
 
 
 def catalog_code_conflicts(catalog: DataFrame) -> DataFrame:

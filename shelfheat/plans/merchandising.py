@@ -8,6 +8,8 @@ bounded by one export file, so windows over them stay small.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -219,11 +221,14 @@ def display_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("coverage", F.col("displayed_listed") / F.col("listed_items"))
 
 
-def weekly_display_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly (Monday-start) valid units of each display's items, and how many sold."""
+def weekly_display_units(spark: SparkSession, data_dir: str, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Weekly (Monday-start) valid units of each display's items, and how many sold.
+
+    ``days`` limits the sale days read, first and last included.
+    """
     t = tables(spark, data_dir)
     items = identified_items(facings(t))
-    daily = sales.daily_item_units(t.trans_lines)
+    daily = sales.daily_item_units(sales.on_days(t.trans_lines, *days) if days else t.trans_lines)
     joined = daily.join(items, sales.SALE_KEY).withColumn("week_start", F.date_trunc("week", "sale_date").cast("date"))
     return joined.groupBy(*DISPLAY, "week_start").agg(
         F.sum("units").cast("decimal(28,3)").alias("units"),
@@ -384,7 +389,8 @@ def display_sales_trend(spark: SparkSession, data_dir: str, first_week: str = TR
     display's group is exactly ``weeks`` rows.
     """
     t = tables(spark, data_dir)
-    weekly = weekly_display_units(spark, data_dir)
+    start = dt.date.fromisoformat(first_week)
+    weekly = weekly_display_units(spark, data_dir, (start, start + dt.timedelta(days=7 * weeks - 1)))
     displays = identified_items(facings(t)).select(*DISPLAY).distinct()
     first = F.to_date(F.lit(first_week))
     grid = displays.select(*DISPLAY, F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("week_no")) \

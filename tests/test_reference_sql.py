@@ -10,11 +10,11 @@ import re
 
 import pytest
 
-from shelfheat.plans import catalog, heatmap, identity, layout, merchandising, planning, quality, sales
+from shelfheat.plans import catalog, heatmap, identity, layout, merchandising, placement, planning, quality, sales
 from shelfheat.streaming import jobs as streaming
 from tests.reference import compare
 
-MODULES = (catalog, layout, identity, sales, heatmap, merchandising, planning, quality, streaming)
+MODULES = (catalog, layout, identity, sales, heatmap, merchandising, placement, planning, quality, streaming)
 
 
 def _pairs():

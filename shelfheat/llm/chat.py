@@ -8,7 +8,7 @@ falls on assistants' texts; its mask is a running sum of +1 where one starts and
 it ends.
 
 Turns come in the order of turn number, role and text, nulls first. Null roles and texts are
-empty. Repeated rows are repeated turns.
+empty. Repeated rows are repeated turns. Rows without a conversation's id make up one conversation.
 """
 
 from __future__ import annotations
@@ -109,7 +109,7 @@ def read_conversations(formatted: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             rows = []
             for conv_id, ids, loss in zip(batch["conv_id"], batch["ids"], batch["loss"]):
-                if state is None or conv_id != current:
+                if state is None or not (conv_id == current or pd.isna(conv_id) and pd.isna(current)):
                     if state is not None:
                         rows.append((current, *state.result()))
                     current, state = conv_id, _Reading()

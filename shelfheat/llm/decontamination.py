@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfheat.llm.columns import in_small_batches, unused_name
+from shelfheat.llm.columns import in_small_batches, stored, unused_name
 
 WINDOW = 10
 # Characters of test items searched for at once; one automaton of them fits any worker.
@@ -153,7 +153,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     spans, ids = unused_name(docs, "passage_spans"), unused_name(docs, "passage_items")
     found = in_small_batches(docs).withColumns({spans: F.array().cast("array<int>"), ids: F.array().cast("array<string>")})
     for number, block in enumerate(_blocks(benchmark)):
-        found = found.checkpoint() if number else found
+        found = stored(found, "passages") if number else found
         found = found.mapInPandas(_search(_finder(block, window), spans, ids), found.schema)
     return found, spans, ids
 

@@ -141,6 +141,7 @@ def test_masks_cover_every_three_bits():
 def test_chat_reads_back_as_it_was(spark):
     # Made-up turns that contain the template's own control strings.
     turns = [(1, 1, "assistant", r"<|end|> <\|turn|> <|"), (1, 0, "user", "hi\n"), (2, None, None, None), (2, 1, "assistant", "ok"), (2, 1, "assistant", "ok")]
+    turns += [(None, 0, "user", "a"), (None, 1, "user", "b")]
     path = tokenizer_path("byte_bpe_50k.json")
     conversations = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     found = {r.conv_id: r for r in chat.read_conversations(chat.format_conversations(conversations, path), path).collect()}
@@ -148,6 +149,7 @@ def test_chat_reads_back_as_it_was(spark):
     assert found[1].turns_sha256 == sha("user\nhi\n\nassistant\n" + turns[0][3] + "\n")
     assert (found[1].loss_chars, found[1].loss_sha256) == (len(turns[0][3]), sha(turns[0][3]))
     assert (found[2].n_turns, found[2].loss_sha256) == (3, sha("okok"))
+    assert found[None].turns_sha256 == sha("user\na\nuser\nb\n")
 
 
 def test_shared_lines_stay_in_their_last_document(spark, no_docs):

@@ -220,3 +220,18 @@ def test_quality_rules(docs, no_docs):
     assert fertility.repeated_words(b"a b c d e x a b c d e a b c d e".split()) == 15
     assert fertility.repeated_lines("a\n \na\n\nb") == 1
     assert fertility.judge(no_docs, vocabulary).count() == 0
+
+
+def test_copies_and_small_groups_do_not_set_their_own_band(spark):
+    # Made up: clean texts, and junk of random letters.
+    def junk(seed: int, n: int) -> str:
+        draw = random.Random(seed)
+        return " ".join("".join(draw.choices("qxzjkvw0739", k=6)) for _ in range(n))
+
+    clean = [(k, _text(k, 150), "en") for k in range(120)]
+    copies = [(1000 + k, junk(0, 60), "en") for k in range(80)]
+    alone = [(2000, junk(1, 5000), "en"), (2001, junk(2, 60), "fr"), (2002, junk(3, 60), None), (2003, _text(500, 150), "fr"), (2004, _text(501, 150), None)]
+    docs = spark.createDataFrame([*clean, *copies, *alone], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in fertility.judge(docs, tokenizer_path("piece_bpe_32k.model")).where("kept").collect()}
+    assert len(kept & set(range(120))) >= 114
+    assert {k for k in kept if k >= 1000} == {2003, 2004}

@@ -31,7 +31,7 @@ from shelfheat.llm.encoding import IDS, RememberedWords, tokenizer_path
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
-BAND_WIDTH = 4.0
+BAND_WIDTH = 2.0
 LEAST_TEXTS = 50
 # How many doublings of length a band may reach to either side, nearest first; None is any length.
 REACHES = (0, 1, 2, None)

@@ -235,3 +235,11 @@ def test_copies_and_small_groups_do_not_set_their_own_band(spark):
     kept = {r.doc_id for r in fertility.judge(docs, tokenizer_path("piece_bpe_32k.model")).where("kept").collect()}
     assert len(kept & set(range(120))) >= 114
     assert {k for k in kept if k >= 1000} == {2003, 2004}
+
+
+def test_labelled_junk_is_rejected_and_clean_texts_stay(spark, small_dir):
+    folder = small_dir.replace("sf0.001", "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    judged = fertility.judge(docs, tokenizer_path("piece_bpe_32k.model")).where("not base_failed").join(labels, "doc_id")
+    kept = judged.select("quality", "kept").toPandas().groupby("quality")["kept"].mean()
+    assert kept[0] < 0.2 and kept[1] > 0.98

@@ -80,7 +80,7 @@ def repeated_lines(text: str) -> int:
 
 
 def script_of(text: str) -> str:
-    letters = Counter(text[:: max(1, len(text) // 1000)])
+    letters = Counter(text)
     found: Counter = Counter()
     for letter, n in letters.items():
         if letter.isalpha():

@@ -219,6 +219,7 @@ def test_quality_rules(docs, no_docs):
     assert found[4].n_words == len((TEXTS[4]).split())
     assert fertility.repeated_words(b"a b c d e x a b c d e a b c d e".split()) == 15
     assert fertility.repeated_lines("a\n \na\n\nb") == 1
+    assert fertility.script_of("яabc" * 1000) == "latin"
     assert fertility.judge(no_docs, vocabulary).count() == 0
 
 

@@ -110,11 +110,12 @@ def default_unmatched(identified: DataFrame, sentinel: int = UNMATCHED_SENTINEL)
             .withColumn("item_cpk", F.when(none, F.lit(sentinel).cast("bigint")).otherwise(F.col("item_cpk"))))
 
 
-def facing_identity(layout: DataFrame, catalog: DataFrame, sentinel: int = UNMATCHED_SENTINEL) -> DataFrame:
+def facing_identity(layout: DataFrame, catalog: DataFrame, sentinel: int = UNMATCHED_SENTINEL,
+                    facing_key: list[str] = FACING_KEY) -> DataFrame:
     """Every facing with the item it shows (primary, else alternate, else unknown)."""
     looked = lookup_alternate(lookup_primary(layout, catalog), catalog)
     ident = default_unmatched(coalesce_identity(looked), sentinel)
-    return ident.select(*FACING_KEY, "scan_code", *ITEM_KEY, "match_kind", *LABELS)
+    return ident.select(*facing_key, "scan_code", *ITEM_KEY, "match_kind", *LABELS)
 
 
 def identified(facings: DataFrame) -> DataFrame:

@@ -136,21 +136,19 @@ def ingest_scan_files(scan_files: DataFrame, as_of: Column | None = None,
     return scans, quarantine
 
 
-def expand_facings(scans: DataFrame) -> DataFrame:
+def expand_facings(scans: DataFrame, display: list[str] = DISPLAY) -> DataFrame:
     """Repeat each data line once per facing, numbered facing_no 1..n; 0 facings -> no row."""
     reps = F.when(F.col("facings") > 0, F.sequence(F.lit(1), F.col("facings")))
-    return scans.select(
-        "store_id", "display_id", "seq", F.explode(reps).alias("facing_no"), "scan_code",
-    )
+    return scans.select(*display, "seq", F.explode(reps).alias("facing_no"), "scan_code")
 
 
 def scan_order() -> list[Column]:
     return [F.col("seq"), F.col("facing_no")]
 
 
-def assign_shelves(expanded: DataFrame, markers=SHELF_MARKERS) -> DataFrame:
+def assign_shelves(expanded: DataFrame, markers=SHELF_MARKERS, display: list[str] = DISPLAY) -> DataFrame:
     """shelf = 1 + markers met so far in scan order, the row itself included."""
-    w = (Window.partitionBy(*DISPLAY).orderBy(*scan_order())
+    w = (Window.partitionBy(*display).orderBy(*scan_order())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     marked = expanded.withColumn("is_marker", is_marker("scan_code", markers))
     return marked.withColumn("shelf", (1 + F.sum(F.col("is_marker").cast("int")).over(w)).cast("int"))
@@ -161,16 +159,21 @@ def drop_markers(shelved: DataFrame, markers=SHELF_MARKERS) -> DataFrame:
     return shelved.filter(~is_marker("scan_code", markers)).drop("is_marker")
 
 
-def assign_slots(products: DataFrame) -> DataFrame:
+def assign_slots(products: DataFrame, display: list[str] = DISPLAY) -> DataFrame:
     """slot = left-to-right position from 1 on each shelf of a display."""
-    w = Window.partitionBy(*DISPLAY, "shelf").orderBy(*scan_order())
+    w = Window.partitionBy(*display, "shelf").orderBy(*scan_order())
     return products.withColumn("slot", F.row_number().over(w).cast("int")).select(
-        "store_id", "display_id", "shelf", "slot", "seq", "facing_no", "scan_code")
+        *display, "shelf", "slot", "seq", "facing_no", "scan_code")
+
 
+def lay_out(scans: DataFrame, markers=SHELF_MARKERS, display: list[str] = DISPLAY) -> DataFrame:
+    """Parsed scan lines -> one row per product facing with shelf and slot.
 
-def lay_out(scans: DataFrame, markers=SHELF_MARKERS) -> DataFrame:
-    """Parsed scan lines -> one row per product facing with shelf and slot."""
-    return assign_slots(drop_markers(assign_shelves(expand_facings(scans), markers), markers))
+    ``display`` names the columns that tell layouts apart: those of a display, or of one
+    of its exports as well.
+    """
+    shelved = assign_shelves(expand_facings(scans, display), markers, display)
+    return assign_slots(drop_markers(shelved, markers), display)
 
 
 def display_layout(scan_files: DataFrame, as_of: Column | None = None,
@@ -180,6 +183,23 @@ def display_layout(scan_files: DataFrame, as_of: Column | None = None,
     return lay_out(scans, markers)
 
 
+def exports_in_force(scan_files: DataFrame) -> DataFrame:
+    """Every distinct export with the time from which (``in_force_from``, included) and until
+    which (``in_force_to``, excluded) it describes its display; the last one has no end.
+
+    An export holds until the display's next one by exported_at, then scan_id, valid or not.
+    """
+    in_order = Window.partitionBy(*DISPLAY).orderBy("exported_at", "scan_id")
+    return distinct_exports(scan_files).withColumn("in_force_from", F.col("exported_at")).withColumn(
+        "in_force_to", F.lead("exported_at").over(in_order))
+
+
+def layouts_of_exports(exports: DataFrame, markers=SHELF_MARKERS, preamble: int = PREAMBLE_LINES) -> DataFrame:
+    """Shelf and slot of every product facing of each valid export among ``exports``."""
+    scans = explode_lines(with_export_checks(exports, preamble).filter("valid"))
+    return lay_out(scans, markers, [*DISPLAY, "scan_id"])
+
+
 def facings_in_last_two_exports(scan_files: DataFrame, markers=SHELF_MARKERS,
                                 preamble: int = PREAMBLE_LINES) -> DataFrame:
     """Per display exported at least twice: each code's facings in its two latest exports.

@@ -68,6 +68,20 @@ HEATMAP_COMPARISONS = T.StructType([
     T.StructField("second_request_id", T.LongType()),
 ])
 
+STORE_PROFILES = T.StructType([
+    T.StructField("store_id", T.LongType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("format", T.StringType()),
+])
+
+STOCK_COUNTS = T.StructType([
+    T.StructField("count_id", T.LongType()),
+    T.StructField("store_id", T.LongType()),
+    T.StructField("counted_at", T.TimestampNTZType()),
+    T.StructField("code", T.StringType()),
+    T.StructField("on_hand", T.DecimalType(18, 3)),
+])
+
 # Table name -> (declared schema, columns that must never be NULL).
 TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
     "stores": (STORES, ("store_id",)),
@@ -77,6 +91,8 @@ TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
     "trans_lines": (TRANS_LINES, ("line_id", "txn_id", "store_id", "start_ts", "end_ts", "posted_at")),
     "period_requests": (PERIOD_REQUESTS, ("request_id", "store_id")),
     "heatmap_comparisons": (HEATMAP_COMPARISONS, ("comparison_id",)),
+    "store_profiles": (STORE_PROFILES, ("store_id",)),
+    "stock_counts": (STOCK_COUNTS, ("count_id", "store_id", "counted_at")),
 }
 
 # Tables the jobs maintain.

@@ -114,3 +114,11 @@ class SourceTables:
     @property
     def heatmap_comparisons(self) -> DataFrame:
         return self._get("heatmap_comparisons")
+
+    @property
+    def store_profiles(self) -> DataFrame:
+        return self._get("store_profiles")
+
+    @property
+    def stock_counts(self) -> DataFrame:
+        return self._get("stock_counts")

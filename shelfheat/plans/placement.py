@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfheat.operators import arrangement
 from shelfheat.operators import catalog as cat
 from shelfheat.operators import layout as lay
 from shelfheat.operators import sales
@@ -142,6 +143,14 @@ def basket_affinity(spark: SparkSession, data_dir: str, period: tuple[str, str]
         "shared_displays", F.coalesce("_displays", F.lit(0)).cast("bigint")).drop("_displays")
 
 
+def display_arrangement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each display's items should stand so that they are on the shelves where they sell best.
+
+    Unknown products stay where they are. Total strength is the greatest possible.
+    """
+    return arrangement.arrange_displays(cat.identified(facings_with_units(tables(spark, data_dir))))
+
+
 # Reference SQL of the jobs above (DuckDB), used by the tests.
 
 FACING_PLAN_SQL = rv.with_(*rv.UNIT_STEPS, rv.PER_ITEM) + """

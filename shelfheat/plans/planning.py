@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfheat.operators import breaks
 from shelfheat.operators import catalog as cat
 from shelfheat.operators import periods as per
 from shelfheat.operators import sales
@@ -18,6 +19,7 @@ from shelfheat.sources import storage
 
 COVER_FIRST_DAY, COVER_LAST_DAY = dt.date(2024, 1, 1), dt.date(2024, 12, 31)
 COVER_WINDOW_DAYS = 7
+BREAKS_FIRST_WEEK, BREAKS_WEEKS = dt.date(2023, 1, 2), 104
 UNITS = "decimal(28,3)"
 
 
@@ -57,6 +59,15 @@ def stock_cover(spark: SparkSession, data_dir: str, first_day: dt.date = COVER_F
     ).withColumn("units_per_facing", F.col("cover_units").cast("double") / F.col("facings"))
 
 
+def sales_level_breaks(spark: SparkSession, data_dir: str, first_week: dt.date = BREAKS_FIRST_WEEK,
+                       weeks: int = BREAKS_WEEKS) -> DataFrame:
+    """Weeks of 2023 and 2024 in which an item's sales in a store settled at a new level.
+
+    A lasting change calls for other orders or facings; a single good week doesn't.
+    """
+    return breaks.sales_level_breaks(tables(spark, data_dir).trans_lines, first_week, weeks)
+
+
 def assortment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items that a display shows in other stores while this store shows them nowhere.
 

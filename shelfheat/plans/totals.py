@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfheat.operators import levels, running, sales
 from shelfheat.operators import periods as per
-from shelfheat.operators import running, sales
 from shelfheat.plans import reference_views as rv
-from shelfheat.plans.common import tables
+from shelfheat.plans.common import facings_with_units, tables
 from shelfheat.sources import storage
 
 
@@ -28,6 +28,17 @@ def running_item_totals(spark: SparkSession, data_dir: str, out_dir: str | None
     return totals.select(*sales.SALE_KEY, "sale_date", "running_units", "running_lines")
 
 
+def sales_totals_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facings, items and units of the chain and of each region, store, display and shelf, to drill down.
+
+    Regions are compared without case and surrounding blanks; stores without one form a region of their own.
+    """
+    t = tables(spark, data_dir)
+    name = F.lower(F.trim("region"))
+    regions = t.store_profiles.select("store_id", F.when(name != "", name).alias("region"))
+    return levels.totals_by_level(facings_with_units(t).join(regions, "store_id", "left"))
+
+
 # Reference SQL of the jobs above (DuckDB), used by the tests.
 
 RUNNING_ITEM_TOTALS_SQL = rv.with_(rv.LINES) + f"""
@@ -41,3 +52,27 @@ SELECT store_id, item_pk, item_cpk, sale_date, CAST(COALESCE(sum(units) OVER w,
        CAST(sum(lines) OVER w AS BIGINT) AS running_lines
 FROM daily WINDOW w AS (PARTITION BY store_id, item_pk, item_cpk ORDER BY sale_date)
 """
+
+_LEVEL_COLUMNS = ["region", "store_id", "display_id", "shelf"]
+
+
+def _level_sql(level: str, depth: int) -> str:
+    """One level as a query of its own."""
+    kept = _LEVEL_COLUMNS[:depth]
+    columns = ", ".join(c if c in kept else f"NULL AS {c}" for c in _LEVEL_COLUMNS)
+    same = " AND ".join(["true", *(f"i.{c} IS NOT DISTINCT FROM g.{c}" for c in kept)])
+    once = ", ".join(dict.fromkeys([*kept, "store_id", "item_pk", "item_cpk"]))
+    grouped = f"GROUP BY {', '.join(kept)}" if kept else ""
+    return f"""
+SELECT '{level}' AS level, {columns}, g.facings, g.items, CAST(COALESCE(
+         (SELECT sum(i.units) FROM (SELECT DISTINCT {once}, units FROM placed WHERE match_kind <> 'none') i WHERE {same}), 0)
+       AS DECIMAL(28,3)) AS units
+FROM (SELECT {"".join(c + ", " for c in kept)}count(*) AS facings,
+             count(DISTINCT (item_pk, item_cpk)) FILTER (match_kind <> 'none') AS items FROM placed {grouped}) g
+WHERE g.facings > 0"""
+
+
+SALES_TOTALS_BY_LEVEL_SQL = rv.with_(*rv.UNIT_STEPS) + """
+, placed AS (
+  SELECT u.*, NULLIF(lower(trim(p.region, ' ')), '') AS region FROM with_units u LEFT JOIN store_profiles p ON p.store_id = u.store_id
+)""" + "UNION ALL".join(_level_sql(level, depth) for depth, level in enumerate(["chain", "region", "store", "display", "shelf"]))

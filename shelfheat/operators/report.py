@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfheat.constants import FILLER_RGB
 from shelfheat.functions.html import escape_html, units_text
 from shelfheat.operators.layout import DISPLAY
+from shelfheat.sources.storage import write_snapshot
 
 DEFAULT_LINK_BASE = "https://backoffice.example/item#pk="
 
@@ -96,13 +97,20 @@ def request_reports(cells: DataFrame, requests: DataFrame, stores: DataFrame,
 
 
 def write_reports(reports: DataFrame, root: str) -> str:
-    """Write one text document per display under ``store_id=/display_id=`` folders.
+    """Write one text document per display under ``store_id=/display=`` folders; returns the snapshot's path.
 
-    Each call writes a new snapshot of the report folder (see
+    A display's folder has the hexadecimal digits of its name's UTF-8 bytes, so that names may be empty, hold
+    slashes or differ only in case. Each call writes a new snapshot of the report folder (see
     ``sources.storage``); readers take the newest, so earlier output is replaced
     without deleting anything. Executors write the documents in parallel.
     """
-    from shelfheat.sources.storage import write_snapshot
+    filed = reports.select("store_id", F.hex("display_id").alias("display"), "html")
+    return write_snapshot(filed.repartition("store_id", "display"), root, fmt="text", partition_by=["store_id", "display"])
 
-    return write_snapshot(reports.select(*DISPLAY, "html").repartition(*DISPLAY), root,
-                          fmt="text", partition_by=list(DISPLAY))
+
+def read_reports(spark: SparkSession, path: str) -> DataFrame:
+    """store_id, display_id and html of the reports in a written snapshot."""
+    written = spark.read.schema("value STRING, store_id BIGINT, display STRING").text(path)
+    # Spark reads the folder of an empty name as NULL.
+    name = F.coalesce(F.unhex("display").cast("string"), F.lit(""))
+    return written.select("store_id", name.alias("display_id"), F.col("value").alias("html"))

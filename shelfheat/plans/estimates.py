@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 from shelfheat.operators import sales
 from shelfheat.sources import storage
-from shelfheat.plans.common import REPORT_PERIOD, facings, identified_items, item_sales, period_columns, tables
+from shelfheat.plans.common import REPORT_PERIOD, facings, facings_with_units, identified_items, item_sales, period_columns, tables
 
 # HyperLogLog sketch size (log2 of buckets): about 0.8% relative standard error.
 HLL_LG_K = 14
 # percentile_approx accuracy: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
+# KLL sketch size: exact for up to this many facings, and a rank error far below 0.1% beyond.
+KLL_K = 65_535
+# Chain heat is told in steps of one part in so many.
+HEAT_STEPS = 250
 # Items with more than this share of a store's lines are reported as heavy.
 HEAVY_SHARE = 0.0075
 
@@ -181,3 +185,22 @@ def item_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("y", F.lit(None).cast("double"))
     projected = _predict(_fit(recent), december)
     return projected.select(*sales.SALE_KEY, "sale_date", F.col(rule).alias("forecast_units"))
+
+
+def chain_heat(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each facing's 2024 units as the share of all the chain's facings that sell at most as much.
+
+    Heat within a display says little about other displays; this one compares them. Each store's facings are
+    summed up in a quantile sketch, which is written, so that sketches of single stores can be
+    renewed or merged by region. The merged sketch gives the chain's quantiles, a fixed number of values.
+    """
+    out = out_dir or storage.table_dir(spark, "chain_heat", data_dir)
+    shown = facings_with_units(tables(spark, data_dir)).select("store_id", "display_id", "shelf", "slot", "units")
+    shown = storage.replace_table(shown, f"{out}/facings")
+    sketches = storage.replace_table(
+        shown.groupBy("store_id").agg(F.kll_sketch_agg_double(F.col("units").cast("double"), KLL_K).alias("sketch")), f"{out}/sketches")
+    steps = F.array(*(F.lit(step / HEAT_STEPS) for step in range(1, HEAT_STEPS + 1)))
+    merged = sketches.agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+    quantiles = merged.select(F.kll_sketch_get_quantile_double("sketch", steps)).first()[0] or []
+    reached = F.filter(F.array(*map(F.lit, quantiles)), lambda quantile: quantile <= F.col("units").cast("double"))
+    return shown.withColumn("chain_heat", F.size(reached) / F.lit(float(HEAT_STEPS)))

@@ -15,8 +15,6 @@ from shelfheat.plans.sales import REQUEST_SALES, RESOLVED_REQUESTS, sales_for_re
 from shelfheat.sources import storage
 from shelfheat.sources.tables import SourceTables
 
-REPORT_SCHEMA = "value STRING, store_id BIGINT, display_id STRING"
-
 
 def cells_for(t: SourceTables, period: tuple[str, str] = REPORT_PERIOD) -> DataFrame:
     """Coloured cells of every display over ``period`` (not written)."""
@@ -73,9 +71,7 @@ def assemble_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one HTML document per display; returns (store_id, display_id, html) as written."""
     out = out_dir or storage.table_dir(spark, "heatmap_reports", data_dir)
-    path = report.write_reports(reports_for(tables(spark, data_dir)), out)
-    written = spark.read.schema(REPORT_SCHEMA).text(path)
-    return written.select("store_id", "display_id", F.col("value").alias("html"))
+    return report.read_reports(spark, report.write_reports(reports_for(tables(spark, data_dir)), out))
 
 
 def shelf_heatmap_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -27,10 +27,14 @@ def _window_demands(units_by_day: Column, days: int, window: int) -> Column:
     """Demand of every window of consecutive days, smallest first; days without an entry count 0."""
     daily = F.transform(F.sequence(F.lit(0), F.lit(days - 1)),
                         lambda day: F.coalesce(F.try_element_at(units_by_day, day), F.lit(0)).cast(UNITS))
-    return F.array_sort(F.transform(
-        F.sequence(F.lit(1), F.lit(days - window + 1)),
-        lambda first: F.aggregate(F.slice(daily, first, window), F.lit(0).cast(UNITS),
-                                  lambda total, units: (total + units).cast(UNITS))))
+    firsts = F.sequence(F.lit(1), F.lit(days - window + 1))
+
+    def demands(held: Column) -> Column:
+        return F.array_sort(F.transform(firsts, lambda first: F.aggregate(
+            F.slice(held, first, window), F.lit(0).cast(UNITS), lambda total, units: (total + units).cast(UNITS))))
+
+    # Handed over as the single element of an array, the days are put in order once and not for every window.
+    return F.transform(F.array(daily), demands)[0]
 
 
 def stock_cover(spark: SparkSession, data_dir: str, first_day: dt.date = COVER_FIRST_DAY,

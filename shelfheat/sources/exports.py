@@ -43,7 +43,8 @@ def read_scan_exports(spark: SparkSession, root: str, path_glob: str | None = No
     return raw.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("scan_id"),
         "store_id",
-        "display_id",
+        # Spark writes the folder of an empty name as one for NULL.
+        F.coalesce("display_id", F.lit("")).alias("display_id"),
         F.col("_metadata.file_modification_time").cast(T.TimestampNTZType()).alias("exported_at"),
         F.col("value").alias("content"),
     ).select(*[F.col(f.name).cast(f.dataType) for f in schemas.SCAN_FILES.fields])

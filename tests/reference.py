@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("stores", "item_master", "alt_codes", "scan_files", "trans_lines", "period_requests",
-          "heatmap_comparisons")
+          "heatmap_comparisons", "store_profiles", "stock_counts")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

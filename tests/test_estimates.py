@@ -5,7 +5,9 @@ The exact answers are computed with DuckDB over the same tables.
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
+import tempfile
 
 import pytest
 
@@ -139,3 +141,15 @@ def test_display_hourly_reach_within_five_percent(spark, data_dir):
     assert got.keys() == exact.keys()
     for k, (reach,) in exact.items():
         assert abs(got[k][0] - reach) <= 0.05 * reach, (k, got[k][0], reach)
+
+
+def test_chain_heat_is_the_share_of_facings_selling_at_most_as_much(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        rows = estimates.chain_heat(spark, folder, tempfile.mkdtemp(prefix="shelfheat-heat-")).collect()
+        units = sorted(row.units for row in rows)
+        heat = {}
+        for row in rows:
+            below, upto = bisect.bisect_left(units, row.units) / len(units), bisect.bisect_right(units, row.units) / len(units)
+            assert max(0, below - 0.01) <= row.chain_heat <= min(1, upto + 0.01)
+            assert heat.setdefault(row.units, row.chain_heat) == row.chain_heat
+        assert [heat[at] for at in sorted(heat)] == sorted(heat.values())

@@ -10,11 +10,14 @@ import re
 
 import pytest
 
-from shelfheat.plans import catalog, heatmap, identity, layout, merchandising, placement, planning, quality, sales
+from shelfheat.plans import (
+    catalog, heatmap, history, identity, layout, matching, merchandising, placement, planning, publishing, quality, sales, totals,
+)
 from shelfheat.streaming import jobs as streaming
 from tests.reference import compare
 
-MODULES = (catalog, layout, identity, sales, heatmap, merchandising, placement, planning, quality, streaming)
+MODULES = (catalog, layout, identity, sales, heatmap, history, matching, merchandising, placement, planning, publishing, quality,
+           totals, streaming)
 
 
 def _pairs():

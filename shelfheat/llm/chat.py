@@ -41,18 +41,21 @@ def unescape(text: str) -> str:
 
 @cache
 def _token_bytes(tokenizer: str) -> list[bytes]:
-    """The bytes of every id in a vocabulary, read once per process."""
+    """The bytes of every id of a tokenizer, special tokens included, read once per process."""
     with open(tokenizer, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    vocabulary, special = content["model"]["vocab"], {token["id"]: token["content"].encode() for token in content["added_tokens"]}
     letters = byte_of_letter()
-    found = [b""] * (max(vocabulary.values()) + 1)
+    found = [b""] * (max(*vocabulary.values(), *special) + 1)
     for token, number in vocabulary.items():
         found[number] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+    for number, token in special.items():
+        found[number] = token
     return found
 
 
 class ChatTokens:
-    """Formats turns as ids and reads them back; reserved ids follow the vocabulary's own."""
+    """Formats turns as ids and reads them back; reserved ids follow all that the tokenizer has."""
 
     def __init__(self, tokenizer: str):
         self._encoder: PieceEncoder = encoder(tokenizer)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfheat.sources import storage
 
 TEXTS_PER_BATCH = 1000
+BYTES_PER_READING_TASK = 16 * 1024 * 1024
 
 
 def unused_name(df: DataFrame, name: str) -> str:
@@ -31,6 +33,14 @@ def in_small_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+def reading_tasks(index: DataFrame, size: str) -> int:
+    """How many tasks should read what an index lists, by the bytes in its column `size`.
+
+    Spark would deal out the index by its own few bytes, however much there is to read.
+    """
+    return 1 + (index.agg(F.sum(size)).first()[0] or 0) // BYTES_PER_READING_TASK
+
+
 def new_folder(df: DataFrame, job: str) -> str:
     """A folder name of its own for this run, in the shared folder that all executors see."""
     return f"{storage.shared_dir(df.sparkSession)}/{job}/{uuid.uuid4().hex}"

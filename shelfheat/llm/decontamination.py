@@ -18,7 +18,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,22 +154,27 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     found = in_small_batches(docs).withColumns({spans: F.array().cast("array<int>"), ids: F.array().cast("array<string>")})
     for number, block in enumerate(_blocks(benchmark)):
         found = stored(found, "passages") if number else found
-        found = found.mapInPandas(_search(_finder(block, window), spans, ids), found.schema)
+        found = found.mapInArrow(_search(_finder(block, window), spans, ids), found.schema)
     return found, spans, ids
 
 
+def _with(batch: pa.RecordBatch, name: str, values: list) -> pa.RecordBatch:
+    """`batch` with other values in one column; all other columns stay exactly as they are."""
+    place = batch.schema.get_field_index(name)
+    return batch.set_column(place, batch.schema.field(place), pa.array(values, batch.schema.field(place).type))
+
+
 def _search(build: Callable[[], PassageFinder], spans: str, ids: str):
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = build()
         for batch in batches:
             new_spans, new_ids = [], []
-            for text, old_spans, old_ids in zip(batch["text"], batch[spans], batch[ids]):
+            for text, old_spans, old_ids in zip(*(batch.column(name).to_pylist() for name in ("text", spans, ids))):
                 found, items = finder.find(words_of(text))
                 old = list(zip(old_spans[::2], old_spans[1::2]))
                 new_spans.append([int(edge) for span in _merged(old + found) for edge in span])
                 new_ids.append(sorted(items.union(old_ids)))
-            batch[spans], batch[ids] = new_spans, new_ids
-            yield batch
+            yield _with(_with(batch, spans, new_spans), ids, new_ids)
 
     return search
 
@@ -195,13 +200,13 @@ def decontaminate(
     found, spans, ids = find_passages(docs, benchmark, window)
     columns = docs.columns
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [_without(text, edges, max_coverage) for text, edges in zip(batch["text"], batch[spans])]
-            batch["text"] = [text for text, _ in pairs]
-            yield batch.loc[[kept for _, kept in pairs], columns]
+            pairs = [_without(text, edges, max_coverage) for text, edges in zip(batch.column("text").to_pylist(), batch.column(spans).to_pylist())]
+            cleaned = _with(batch, "text", [text for text, _ in pairs])
+            yield cleaned.filter(pa.array([kept for _, kept in pairs], pa.bool_())).select(columns)
 
-    return found.mapInPandas(cut, docs.schema)
+    return found.mapInArrow(cut, docs.schema)
 
 
 def _without(text: str | None, edges: list[int], max_coverage: float) -> tuple[str | None, bool]:
@@ -228,18 +233,19 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     found, spans, ids = find_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
-    def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hits = [int(sum(edges[1::2]) - sum(edges[::2])) for edges in batch[spans]]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
-                "n_words": [len(words_of(text)) for text in batch["text"]],
-                "n_hit": hits,
-                "n_items": [len(items) for items in batch[ids]],
-                "items_sha256": [hashlib.sha256(",".join(items).encode()).hexdigest() for items in batch[ids]],
-                "contaminated": [hit > 0 for hit in hits],
+            hits = [sum(edges[1::2]) - sum(edges[::2]) for edges in batch.column(spans).to_pylist()]
+            found_items = batch.column(ids).to_pylist()
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"),
+                "n_words": pa.array([len(words_of(text)) for text in batch.column("text").to_pylist()], pa.int64()),
+                "n_hit": pa.array(hits, pa.int64()),
+                "n_items": pa.array(map(len, found_items), pa.int64()),
+                "items_sha256": pa.array([hashlib.sha256(",".join(items).encode()).hexdigest() for items in found_items], pa.string()),
+                "contaminated": pa.array([hit > 0 for hit in hits], pa.bool_()),
             })
 
-    return found.mapInPandas(
+    return found.mapInArrow(
         report, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
     )

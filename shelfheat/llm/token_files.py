@@ -6,7 +6,7 @@ format: compressed size, size and checksum of every frame. Any zstandard tool ca
 the whole file; `read_documents` unpacks only the frames asked for.
 
 Documents are in ascending order of their ids across the files. A null or empty text is its
-end id alone. Documents that repeat an id are all kept, in the order of their texts. Files of
+end id alone. Rows without a document id are left out. Documents that repeat an id are all kept, in the order of their texts. Files of
 lost or repeated tasks are never listed, since only finished tasks report theirs.
 """
 
@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfheat.llm.columns import in_small_batches, new_folder, stored
+from shelfheat.llm.columns import in_small_batches, new_folder, reading_tasks, stored
 from shelfheat.llm.encoding import IDS, encoder, tokenizer_path
 from shelfheat.llm.files import open_file
 
@@ -104,7 +104,7 @@ def write_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> Da
             stream.close()
             yield pd.DataFrame([(place, file, first, last, n_tokens)], columns=["place", "file", "first_id", "last_id", "n_tokens"])
 
-    ordered = in_small_batches(docs).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = in_small_batches(docs).where("doc_id is not null").select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return stored(
         ordered.mapInPandas(write, "place int, file string, first_id long, last_id long, n_tokens long"), "token-file-lists"
     )
@@ -135,7 +135,8 @@ def read_documents(files: DataFrame, wanted: list[int] | None = None) -> DataFra
                             rows, size = [], 0
                     yield pd.DataFrame(rows, columns=["doc_id", "start", "ids"])
 
-    return listed.repartition("file").mapInPandas(read, "doc_id long, start long, ids binary")
+    tasks = reading_tasks(files.select((F.col("n_tokens") * IDS.itemsize).alias("bytes")), "bytes")
+    return listed.repartition(tasks, "file").mapInPandas(read, "doc_id long, start long, ids binary")
 
 
 def write_and_read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -219,14 +219,16 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def score(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
-    """`docs` with a toxicity score from 0 to 1."""
+    """`docs` with a toxicity score from 0 to 1 as the last column, in place of any column of that name."""
 
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, float] = {}
         for batch in batches:
-            yield batch.assign(**{column: model.score(list(batch["text"]), known)})
+            scores = model.score(batch.column("text").to_pylist(), known)
+            yield batch.append_column(column, pa.array(scores, pa.float64()))
 
-    return in_small_batches(docs).mapInPandas(add, docs.withColumn(column, F.lit(0.0)).schema)
+    others = in_small_batches(docs).drop(column)
+    return others.mapInArrow(add, others.withColumn(column, F.lit(0.0)).schema)
 
 
 def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

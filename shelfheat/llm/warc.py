@@ -7,7 +7,8 @@ to an index table, and readers fetch selected records by sorted ranges, joined w
 are close.
 
 A null payload is empty, a null URL is written as an empty one. Repeated rows of a page id are
-written as often as they occur, and only rows of the storing page id stay responses.
+written as often as they occur, and only rows of the storing page id stay responses. Rows without
+a page id are left out, as nothing could ask for them.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfheat.llm.columns import in_small_batches, new_folder, stored
+from shelfheat.llm.columns import in_small_batches, new_folder, reading_tasks, stored
 from shelfheat.llm.files import open_file
 
 MIN_REVISIT_BYTES = 1000
@@ -66,11 +67,12 @@ def parse_record(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
 
 def _with_original(pages: DataFrame) -> DataFrame:
     """page_id, url, html, and in `original` the page that stores the payload, if another does."""
-    pages = in_small_batches(pages).select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
+    pages = in_small_batches(pages).where("page_id is not null").select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     payloads = pages.where(F.octet_length("html") >= MIN_REVISIT_BYTES).select("page_id", F.sha1("html").alias("digest"))
     shared = payloads.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1")
     revisits = payloads.join(shared, "digest").where("page_id != original").select("page_id", "original").distinct()
-    return pages.join(revisits, "page_id", "left")
+    # As text: beside nulls, pandas would turn large integers into inexact floats.
+    return pages.join(revisits.withColumn("original", F.col("original").cast("string")), "page_id", "left")
 
 
 def write_archives(pages: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def write_archives(pages: DataFrame) -> DataFrame:
                 stream = stream or open_file(file, "wb")
                 payload = html.encode()
                 digest = hashlib.sha1(payload).digest()
-                refers_to = None if pd.isna(original) else int(original)
+                refers_to = None if original is None else int(original)
                 packer = zlib.compressobj(wbits=31)
                 member = packer.compress(_record(page_id, url, payload, digest, refers_to)) + packer.flush()
                 stream.write(member)
@@ -137,11 +139,13 @@ def read_records(index: DataFrame) -> DataFrame:
                     digest = base64.b32decode(warc["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
                     rows.append((page("WARC-Record-ID"), int(http["Content-Length"]), digest, warc["WARC-Type"], page("WARC-Refers-To"), payload))
                 names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
-                yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+                # Typed from the start, as large integers beside nulls would become floats.
+                yield pd.DataFrame({name: pd.Series(values, dtype="Int64" if name == "refers_to" else None) for name, values in zip(names, zip(*rows))})
 
     # Ranges of many records can share a file, so files are split among tasks by megabytes.
     part = F.floor(F.col("offset") / MAX_RANGE)
-    ordered = index.select("file", "offset", "length").repartition("file", part).sortWithinPartitions("file", "offset")
+    tasks = reading_tasks(index, "length")
+    ordered = index.select("file", "offset", "length").repartition(tasks, "file", part).sortWithinPartitions("file", "offset")
     return ordered.mapInPandas(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
     )

@@ -10,6 +10,8 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shelfheat.llm import (
     chat, decontamination, fertility, language_model, near_copies, packing, shared_lines, token_files, toxicity, warc,
@@ -244,3 +246,38 @@ def test_labelled_junk_is_rejected_and_clean_texts_stay(spark, small_dir):
     judged = fertility.judge(docs, tokenizer_path("piece_bpe_32k.model")).where("not base_failed").join(labels, "doc_id")
     kept = judged.select("quality", "kept").toPandas().groupby("quality")["kept"].mean()
     assert kept[0] < 0.2 and kept[1] > 0.98
+
+
+def test_large_integers_beside_nulls_stay_whole(spark):
+    # Made up: ids and values above 2^53, which floats can't hold, beside nulls; and a passage of a test item.
+    big, passage = 2**60 + 1, " ".join(f"w{k}" for k in range(12))
+    rows = [(big, f"{passage} and {_text(3, 60)}", big + 2, None), (big + 4, "clean text", None, [big, None]), (None, None, big, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, value long, held array<long>")
+    columns = ["doc_id", "value", "held"]
+    want = sorted(map(repr, docs.select(columns).collect()))
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    cleaned = decontamination.decontaminate(docs, items)
+    assert sorted(map(repr, cleaned.select(columns).collect())) == want and cleaned.where("text like '%w5%'").count() == 0
+    found, spans, _ = decontamination.find_passages(docs, items)
+    assert sorted(map(repr, found.select(columns).collect())) == want and found.where(F.size(spans) > 0).count() == 1
+    model = toxicity.fit(["you grubbler", "kind words"] * 20, [1, 0] * 20)
+    assert sorted(map(repr, toxicity.keep_clean(docs, model, 1.1).select(columns).collect())) == want
+    assert toxicity.score(docs.withColumn("score", F.lit("x")), model).where("score between 0 and 1").count() == 3
+
+    page = "<p>" + "x" * 2000
+    pages = [(big + 2, "a", page), (big, "b", page), (5, None, None), (None, "c", page), (big + 6, "d", "small")]
+    index = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {(r.page_id, r.refers_to) for r in warc.read_records(index).collect()} == {(big + 2, None), (big, big + 2), (5, None), (big + 6, None)}
+    assert warc.read_records(index.where("false")).count() == 0
+
+    vocabulary = tokenizer_path("word_bpe_49k.json")
+    assert sorted(r.doc_id for r in token_files.read_documents(token_files.write_documents(docs, vocabulary)).collect()) == [big, big + 4]
+
+
+def test_control_ids_are_free_in_the_tokenizer():
+    path = tokenizer_path("byte_bpe_50k.json")
+    tokens, known = chat.ChatTokens(path), Tokenizer.from_file(path)
+    ids, _ = tokens.format("user", "hi <|endoftext|>")
+    controls = [int(number) for number in ids if number >= tokens.first_reserved]
+    assert len(controls) == 3 and all(known.id_to_token(number) is None for number in controls)
+    assert known.id_to_token(tokens.first_reserved - 1) is not None

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfheat.sources import storage
 
 TEXTS_PER_BATCH = 1000
-BYTES_PER_READING_TASK = 16 * 1024 * 1024
+BYTES_PER_READING_TASK = 64 * 1024 * 1024
 
 
 def unused_name(df: DataFrame, name: str) -> str:

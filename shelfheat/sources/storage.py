@@ -19,6 +19,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 OUTPUT_DIR_CONF = "spark.shelfheat.outputDir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
@@ -95,22 +97,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file; fails if it already exists (markers are never rewritten)."""
-    fs, hpath, _ = _hadoop_fs(spark, path)
-    out = fs.create(hpath, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def read_marker(spark: SparkSession, path: str) -> str:
-    fs, hpath, jvm = _hadoop_fs(spark, path)
-    stream = fs.open(hpath)
-    try:
-        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-    finally:
-        stream.close()
-    return bytes(data).decode("utf-8")
+def append_batch(df: DataFrame, root: str, batch: int) -> None:
+    """Append a micro-batch's rows, with its number in ``batch``, to the Parquet table at ``root``."""
+    df.withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(root)
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The rows that micro-batches appended, one for each value of ``keys``.
+
+    A micro-batch repeated after a stop appends the same rows again, which this undoes.
+    """
+    numbered = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], numbered)
+    return spark.read.schema(numbered).parquet(root).dropDuplicates(keys)
 
 
 def new_snapshot_name() -> str:

@@ -1,66 +1,25 @@
 """Keep every display's heat-map cells current while sales lines arrive as a stream.
 
-Every start identifies the facings of all displays anew from the scans and the catalog and
-writes all displays' cells from the totals so far, so changed, invalid or removed
-layouts and catalog changes take effect. Item totals follow the item-units stream. After each
-micro-batch, the displays showing an item whose total changed are recomputed whole
-(their heat depends on their lowest and highest units) and written as that display's new
-version; the others keep their cells. Readers take each display's newest version from the newest
-start whose cells are complete. Every ``COMPACT_EVERY`` micro-batches the versions are compacted to
-each display's newest one.
+The item totals follow the item-units stream. Publishing identifies the facings of all displays
+from the scans and the catalog as they are now, joins the totals so far and writes all cells as one
+new snapshot. So a display's cells always change together, and changed layouts, invalid or removed
+displays and catalog changes take effect with the next snapshot.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfheat.operators import catalog as cat
 from shelfheat.operators import grid
 from shelfheat.operators import layout as lay
-from shelfheat.operators.sales import SALE_KEY, attach_sales
-from shelfheat.sources import keyed as keyed_table
+from shelfheat.operators.sales import attach_sales
 from shelfheat.sources import storage
-from shelfheat.streaming import lines as line_streams
-from shelfheat.streaming.lines import current_item_units, start_item_units
+from shelfheat.streaming.lines import current_item_units
 
-DISPLAY = lay.DISPLAY
 
-
-def _cells_schema(spark: SparkSession, facings: DataFrame):
-    empty = spark.createDataFrame([], "store_id BIGINT, item_pk BIGINT, item_cpk BIGINT, "
-                                      "units DECIMAL(28,3), lines BIGINT")
-    return grid.heatmap_cells(attach_sales(facings.limit(0), empty)).schema
-
-
-def start_shelf_heatmap(spark: SparkSession, scan_files: DataFrame, item_master: DataFrame,
-                        alt_codes: DataFrame, line_source: str, out: str, period: tuple[str, str],
-                        available_now: bool = True, max_files_per_trigger: int | None = None):
-    root = f"{out}/versions/{storage.new_snapshot_name()}"
-    cat.facing_identity(lay.display_layout(scan_files), cat.build_catalog(item_master, alt_codes)).write.parquet(f"{root}/facings")
-    facings = spark.read.parquet(f"{root}/facings")
-    cells_root = f"{root}/cells"
-    # Numbered below every micro-batch's own cells.
-    keyed_table.append_batch(grid.heatmap_cells(attach_sales(facings, current_item_units(spark, out))), cells_root, 0)
-
-    def refresh(updates: DataFrame, batch_id: int) -> None:
-        touched = updates.select(*SALE_KEY).distinct()
-        affected = cat.identified(facings).join(touched, SALE_KEY, "left_semi").select(*DISPLAY).distinct()
-        shown = facings.join(affected, DISPLAY, "left_semi")
-        cells = grid.heatmap_cells(attach_sales(shown, current_item_units(spark, out)))
-        keyed_table.append_batch(cells, cells_root, batch_id + 1)
-        if batch_id % line_streams.COMPACT_EVERY == line_streams.COMPACT_EVERY - 1:
-            keyed_table.compact_groups(spark, cells_root, _cells_schema(spark, facings), DISPLAY)
-
-    return start_item_units(spark, line_source, out, period, available_now, max_files_per_trigger,
-                            on_batch=refresh)
-
-
-def current_cells(spark: SparkSession, out: str) -> DataFrame:
-    """Each display's cells from the newest version written for it."""
-    starts = [f"{out}/versions/{name}" for name in sorted(storage.list_children(spark, f"{out}/versions"), reverse=True)]
-    root = next(start for start in starts if keyed_table.committed_attempts(spark, f"{start}/cells"))
-    schema = _cells_schema(spark, spark.read.parquet(f"{root}/facings"))
-    rows = keyed_table.read_batches(spark, f"{root}/cells", schema)
-    newest = rows.groupBy(*DISPLAY).agg(F.max(keyed_table.BATCH_COLUMN).alias(keyed_table.BATCH_COLUMN))
-    return rows.join(newest, [*DISPLAY, keyed_table.BATCH_COLUMN], "left_semi").select(*grid.CELL_COLUMNS)
+def publish_cells(spark: SparkSession, scan_files: DataFrame, item_master: DataFrame, alt_codes: DataFrame, out: str) -> DataFrame:
+    """Write the cells of all displays for the totals that the stream at ``out`` has so far."""
+    facings = cat.facing_identity(lay.display_layout(scan_files), cat.build_catalog(item_master, alt_codes))
+    cells = grid.heatmap_cells(attach_sales(facings, current_item_units(spark, out)))
+    return storage.replace_table(cells.select(*grid.CELL_COLUMNS), f"{out}/cells")

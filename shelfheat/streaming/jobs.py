@@ -52,10 +52,8 @@ def streaming_shelf_heatmap(spark: SparkSession, data_dir: str, out_dir: str | N
     """Every display's 2024 heat-map cells, maintained from the line stream."""
     out = _out(spark, "streaming_shelf_heatmap", data_dir, out_dir)
     t = tables(spark, data_dir)
-    q = stream_heatmap.start_shelf_heatmap(
-        spark, t.scan_files, t.item_master, t.alt_codes, table_path(data_dir, "trans_lines"), out, REPORT_PERIOD)
-    q.awaitTermination()
-    return stream_heatmap.current_cells(spark, out)
+    lines.start_item_units(spark, table_path(data_dir, "trans_lines"), out, REPORT_PERIOD).awaitTermination()
+    return stream_heatmap.publish_cells(spark, t.scan_files, t.item_master, t.alt_codes, out)
 
 
 def incremental_sales_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,11 @@
 """Keep each display's current shelf layout as scanner exports arrive as a stream.
 
-Every micro-batch keeps, per display, its latest export in the batch, and
-compares it with the display's current export. Only a newer export (greater
-exported_at, then scan_id) replaces the display: its layout rows are written
-first and its version record last, so readers switch a display to the new
-layout in one step and never see a half-written one. A repeated delivery or an
-export older than the current one changes nothing. Invalid exports become the
-current version with no rows and are written to the quarantine. Every
-``COMPACT_EVERY`` micro-batches the rows and versions are compacted to each
-display's newest batch.
+Every micro-batch lays out the latest export that it has for each display and appends the
+facings first and a record of the export last. A display's current layout is that of its newest
+recorded export (greatest exported_at, then scan_id), so readers switch to a new layout in one
+step. A repeated delivery or an older export changes nothing, and no micro-batch reads what
+earlier ones wrote. An invalid export leaves its display without facings and is also
+written to the quarantine.
 """
 
 from __future__ import annotations
@@ -18,9 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfheat.operators import layout as lay
-from shelfheat.sources import keyed as keyed_table
-from shelfheat.sources import schemas
-from shelfheat.streaming import lines as line_streams
+from shelfheat.sources import schemas, storage
 from shelfheat.streaming.lines import source_glob
 
 DISPLAY = lay.DISPLAY
@@ -45,40 +40,25 @@ LAYOUT_ROWS = T.StructType([
 ])
 
 
-def current_versions(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
-    """Per display, the newest export seen, or seen before a batch."""
-    rows = keyed_table.read_batches(spark, f"{out}/versions", VERSIONS)
-    if before is not None:
-        rows = rows.filter(F.col(keyed_table.BATCH_COLUMN) < before)
-    newest = rows.groupBy(*DISPLAY).agg(F.max(F.struct("exported_at", "scan_id", "valid")).alias("_v"))
+def current_versions(spark: SparkSession, out: str) -> DataFrame:
+    """Per display, the newest export seen."""
+    exports = storage.read_batches(spark, f"{out}/exports", VERSIONS, [*DISPLAY, "scan_id", "exported_at"])
+    newest = exports.groupBy(*DISPLAY).agg(F.max(F.struct("exported_at", "scan_id", "valid")).alias("_v"))
     return newest.select(*DISPLAY, "_v.exported_at", "_v.scan_id", "_v.valid")
 
 
 def apply_exports(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> None:
-    """Apply one micro-batch of delivered export files."""
+    """Lay out the newest export that one micro-batch of files has for each display."""
     latest = lay.select_exports(batch).persist()
-    # Compared with earlier batches only, a repeated batch writes the same rows again.
-    current = current_versions(spark, out, before=batch_id).select(
-        *DISPLAY, F.col("exported_at").alias("_cur_at"), F.col("scan_id").alias("_cur_id"))
-    newer = latest.join(current, DISPLAY, "left").filter(
-        F.col("_cur_at").isNull()
-        | (F.struct("exported_at", "scan_id") > F.struct("_cur_at", "_cur_id"))
-    ).drop("_cur_at", "_cur_id").persist()
-    scans = lay.explode_lines(newer.filter("valid"))
+    scans = lay.explode_lines(latest.filter("valid"))
     rows = lay.lay_out(scans.select("store_id", "display_id", "scan_id", "seq", "scan_code", "facings"))
-    ids = newer.select(*DISPLAY, "scan_id")
-    keyed_table.append_batch(rows.join(ids, DISPLAY).select(*LAYOUT_ROWS.fieldNames()), f"{out}/rows", batch_id)
-    keyed_table.append_batch(
-        newer.filter(~F.col("valid")).select(*DISPLAY, "scan_id", "exported_at", "bad_counts",
-                                             F.lit("facings count missing or negative").alias("reason")),
+    ids = latest.select(*DISPLAY, "scan_id")
+    storage.append_batch(rows.join(ids, DISPLAY).select(*LAYOUT_ROWS.fieldNames()), f"{out}/facings", batch_id)
+    storage.append_batch(
+        latest.filter(~F.col("valid")).select(*DISPLAY, "scan_id", "exported_at", "bad_counts",
+                                              F.lit("facings count missing or negative").alias("reason")),
         f"{out}/quarantine", batch_id)
-    keyed_table.append_batch(newer.select(*VERSIONS.fieldNames()), f"{out}/versions", batch_id)
-    if batch_id % line_streams.COMPACT_EVERY == line_streams.COMPACT_EVERY - 1:
-        # A display's newest batch holds its current version (only newer
-        # exports are written), so keeping it per display loses nothing.
-        keyed_table.compact_groups(spark, f"{out}/rows", LAYOUT_ROWS, DISPLAY)
-        keyed_table.compact_groups(spark, f"{out}/versions", VERSIONS, DISPLAY)
-    newer.unpersist()
+    storage.append_batch(latest.select(*VERSIONS.fieldNames()), f"{out}/exports", batch_id)
     latest.unpersist()
 
 
@@ -89,7 +69,7 @@ def start_scan_layouts(spark: SparkSession, source: str, out: str, available_now
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.parquet(source_glob(source))
     writer = (files.writeStream.foreachBatch(lambda df, bid: apply_exports(spark, df, out, bid))
-              .option("checkpointLocation", f"{out}/_checkpoints/scan_layouts"))
+              .option("checkpointLocation", f"{out}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -97,6 +77,6 @@ def start_scan_layouts(spark: SparkSession, source: str, out: str, available_now
 def current_layout(spark: SparkSession, out: str) -> DataFrame:
     """Facings of every display's current export; none where it is invalid."""
     versions = current_versions(spark, out).filter("valid").select(*DISPLAY, "scan_id")
-    rows = keyed_table.read_batches(spark, f"{out}/rows", LAYOUT_ROWS).drop(keyed_table.BATCH_COLUMN)
+    rows = storage.read_batches(spark, f"{out}/facings", LAYOUT_ROWS, [*DISPLAY, "scan_id", "shelf", "slot"])
     return rows.join(versions, [*DISPLAY, "scan_id"], "left_semi").select(
         "store_id", "display_id", "shelf", "slot", "seq", "facing_no", "scan_code")

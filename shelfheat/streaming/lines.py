@@ -1,14 +1,13 @@
 """Structured Streaming over point-of-sale lines as they reach the extract.
 
-Lines may arrive in any order and be delivered again at any time. Every micro-batch
-keeps the lines that no earlier batch delivered, by a ledger of all lines counted so far,
-and adds their sums to the keys they touch. So each line counts once however late it or its
-repeat arrives, and the answer does not depend on how files fall into batches.
-
-The ledger is a table partitioned by sale month; a batch reads only the line ids of the
-months it touches. Nothing stays in memory between batches. Ledger and sums are written
-per batch, and a batch repeated after a stop compares with earlier batches only, so it writes
-the same rows again and readers take either copy.
+Lines may arrive in any order and be delivered again at any time. The stream's state holds
+the id of every line counted so far, so each line counts once however late it or its repeat
+arrives, and a micro-batch costs what it brings rather than what came before it. The state
+lies in RocksDB on the executors' disks and is saved with the stream's checkpoint.
+
+Each micro-batch appends the sums of its new lines, and readers add these up. A micro-batch
+repeated after a stop starts from the same state and files, so it appends the same rows again,
+and readers count them once.
 """
 
 from __future__ import annotations
@@ -19,15 +18,14 @@ from pyspark.sql import types as T
 
 from shelfheat.functions.periods import in_period, ts_literal
 from shelfheat.operators.sales import SALE_KEY, keyed, valid_condition
-from shelfheat.sources import keyed as keyed_table
 from shelfheat.sources import schemas
+from shelfheat.sources.storage import append_batch, read_batches
 
 # Days after the end of a sale day in which its lines still count.
 CLOSE_AFTER_DAYS = 4
-# Keyed tables are compacted after every this many micro-batches.
-COMPACT_EVERY = 100
 DAY_KEY = [*SALE_KEY, "sale_date"]
-LEDGER = T.StructType([*schemas.TRANS_LINES.fields, T.StructField("sale_month", T.DateType())])
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def source_glob(path: str) -> str:
@@ -46,56 +44,49 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(source_glob(path))
 
 
-def _first_deliveries(spark: SparkSession, lines: DataFrame, out: str, batch_id: int) -> DataFrame:
-    """Lines that no earlier batch delivered, each once, as written to the ledger."""
-    lines = lines.dropDuplicates(["line_id"]).withColumn("sale_month", F.trunc(F.to_date("end_ts"), "month"))
-    lines = lines.persist()
-    months = [row["sale_month"] for row in lines.select("sale_month").distinct().collect()]
-    seen = keyed_table.read_batches(spark, f"{out}/ledger", LEDGER).filter(
-        F.col("sale_month").isin(months) & (F.col(keyed_table.BATCH_COLUMN) < batch_id))
-    new = lines.join(seen.select("sale_month", "line_id"), ["sale_month", "line_id"], "left_anti")
-    path = keyed_table.append_batch(new.select(*LEDGER.fieldNames()), f"{out}/ledger", batch_id, ["sale_month"])
-    lines.unpersist()
-    return spark.read.schema(LEDGER).parquet(path)
-
-
 def _sums(lines: DataFrame, keys: list[str]) -> DataFrame:
     return lines.groupBy(*keys).agg(
         F.sum("quantity").cast("decimal(28,3)").alias("units"), F.count(F.lit(1)).alias("lines"))
 
 
-def _run(stream: DataFrame, apply, checkpoint: str, available_now: bool):
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+def _added_up(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Per key, the total of what the micro-batches appended."""
+    return read_batches(spark, root, schema, ["batch", *keys]).groupBy(*keys).agg(
+        F.sum("units").cast("decimal(28,3)").alias("units"), F.sum("lines").alias("lines"))
+
+
+def _run(lines: DataFrame, apply, checkpoint: str, available_now: bool):
+    """Start a stream that hands ``apply`` the lines that no earlier micro-batch had."""
+    first_deliveries = lines.dropDuplicates(["line_id"])
+    writer = first_deliveries.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    # A stream keeps the settings that its session has when it starts.
+    conf = lines.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            conf.unset(STATE_STORE)
+        else:
+            conf.set(STATE_STORE, before)
 
 
 def start_item_units(spark: SparkSession, source: str, out: str, period: tuple[str, str],
-                     available_now: bool = True, max_files_per_trigger: int | None = None,
-                     on_batch=None):
-    """Start the item-units stream; every micro-batch adds its new lines to the totals.
-
-    ``on_batch(changes, batch_id)`` is called after the totals are written, for
-    jobs that build on them.
-    """
+                     available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Start the item-units stream; every micro-batch adds its new lines to the totals."""
     in_report = in_period(F.col("start_ts"), F.col("end_ts"), ts_literal(period[0]), ts_literal(period[1]))
+    lines = keyed(read_line_stream(spark, source, max_files_per_trigger).filter(valid_condition() & in_report))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        new = _first_deliveries(spark, keyed(batch.filter(valid_condition() & in_report)), out, batch_id)
-        changes = _sums(new, SALE_KEY).persist()
-        keyed_table.append_batch(changes, f"{out}/totals", batch_id)
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            keyed_table.compact_sums(spark, f"{out}/totals", schemas.ITEM_UNITS, SALE_KEY)
-        if on_batch is not None:
-            on_batch(changes, batch_id)
-        changes.unpersist()
+    def apply(new: DataFrame, batch_id: int) -> None:
+        append_batch(_sums(new, SALE_KEY), f"{out}/item_units", batch_id)
 
-    return _run(read_line_stream(spark, source, max_files_per_trigger), apply,
-                f"{out}/_checkpoints/item_units", available_now)
+    return _run(lines.select("line_id", *SALE_KEY, "quantity"), apply, f"{out}/checkpoint", available_now)
 
 
 def current_item_units(spark: SparkSession, out: str) -> DataFrame:
-    return keyed_table.current_sums(spark, f"{out}/totals", schemas.ITEM_UNITS, SALE_KEY)
+    return _added_up(spark, f"{out}/item_units", schemas.ITEM_UNITS, SALE_KEY)
 
 
 def start_daily_units(spark: SparkSession, source: str, out: str, available_now: bool = True,
@@ -110,27 +101,25 @@ def start_daily_units(spark: SparkSession, source: str, out: str, available_now:
     by then have arrived.
     """
     sale_date = F.to_date("end_ts")
+    lines = keyed(read_line_stream(spark, source, max_files_per_trigger).filter(valid_condition()))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        new = _first_deliveries(spark, keyed(batch.filter(valid_condition())), out, batch_id)
+    def apply(new: DataFrame, batch_id: int) -> None:
         new = new.withColumn("sale_date", sale_date).withColumn(
-            "closes_at", F.date_add(sale_date, CLOSE_AFTER_DAYS).cast("timestamp_ntz"))
+            "closes_at", F.date_add(sale_date, CLOSE_AFTER_DAYS).cast("timestamp_ntz")).persist()
         in_time = F.col("posted_at") < F.col("closes_at")
-        keyed_table.append_batch(_sums(new.filter(in_time), DAY_KEY), f"{out}/daily_units", batch_id)
-        keyed_table.append_batch(new.filter(~in_time).select(*schemas.LATE_LINES.fieldNames()), f"{out}/late_lines", batch_id)
+        append_batch(_sums(new.filter(in_time), DAY_KEY), f"{out}/daily_units", batch_id)
+        append_batch(new.filter(~in_time).select(*schemas.LATE_LINES.fieldNames()), f"{out}/late_lines", batch_id)
         closed = new.agg(F.date_sub(F.to_date(F.max("posted_at")), CLOSE_AFTER_DAYS).alias("closed_through"))
-        keyed_table.append_batch(closed, f"{out}/closed_days", batch_id)
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            keyed_table.compact_sums(spark, f"{out}/daily_units", schemas.DAILY_UNITS, DAY_KEY)
+        append_batch(closed, f"{out}/closed_days", batch_id)
+        new.unpersist()
 
-    return _run(read_line_stream(spark, source, max_files_per_trigger), apply,
-                f"{out}/_checkpoints/daily_units", available_now)
+    return _run(lines, apply, f"{out}/checkpoint", available_now)
 
 
 def current_daily_units(spark: SparkSession, out: str) -> DataFrame:
-    return keyed_table.current_sums(spark, f"{out}/daily_units", schemas.DAILY_UNITS, DAY_KEY)
+    return _added_up(spark, f"{out}/daily_units", schemas.DAILY_UNITS, DAY_KEY)
 
 
 def late_lines(spark: SparkSession, out: str) -> DataFrame:
     """Valid lines that were posted after their sale day closed."""
-    return keyed_table.read_batches(spark, f"{out}/late_lines", schemas.LATE_LINES).drop(keyed_table.BATCH_COLUMN)
+    return read_batches(spark, f"{out}/late_lines", schemas.LATE_LINES, ["line_id"]).drop("batch")

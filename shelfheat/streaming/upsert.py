@@ -1,96 +1,69 @@
 """Keep a store-item-day units table current by merging daily batches of posted lines.
 
-A batch is the set of lines posted on one calendar day; batches are merged in
-date order. Merging a batch adds its new lines to the totals of the
-(store, item, sale day) keys it touches and leaves other keys as they were. A
-line delivered again in a later batch is recognised in the ledger of lines
-already merged, which is partitioned by sale month: a repeat has the same sale
-day as its original, so each batch reads only the ledger partitions of the
-months it touches (dynamic partition pruning on the join). Months rather than
-days keep the folders few: late postings reach back about three months, so a
-daily batch touches about as much of the ledger either way.
-
-Runs of consecutive pending batches are merged by one Spark job: the new lines
-of every batch in the run are totalled per key and batch, a running sum in
-batch order gives each key's value after each batch, and the key's value from
-earlier runs is added. Every run writes its rows and ledger entries under a
-fresh attempt folder and then a commit record naming that attempt; only
-committed attempts are ever read. So a run that stops part-way leaves nothing
-visible, rerunning a committed batch changes nothing, and the next run resumes
-at the first batch without a commit record. The record also holds how many rows each day had;
-a day that has grown since is merged again, which adds only the lines not in the ledger. Every
-``WHOLE_EVERY`` runs, a run writes the whole table, and readers start from the last of these.
+A batch is the set of lines posted on one calendar day; batches are merged in date order.
+Merging appends the batch's new lines to the list of merged lines, then their sums per store,
+item and sale day, and last a row per merged day. The units table adds up the sums of the runs
+that recorded their days, so a run that stops part-way counts for nothing and the next one starts
+at the first day that isn't recorded.
+
+A line delivered again in a later batch is found among the merged lines. They are partitioned
+by sale month, and a repeat has the same sale day as its original, so a batch reads only the
+months it touches. A day that has grown since it was merged is merged again, which adds only its
+new lines.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfheat.operators.sales import SALE_KEY, keyed, valid_condition
 from shelfheat.sources import schemas
-from shelfheat.sources.storage import list_children, path_exists, read_marker, write_marker
+from shelfheat.sources.storage import path_exists
 
 DAY_KEY = [*SALE_KEY, "sale_date"]
-WHOLE_EVERY = 20
-
-TABLE_ROWS = T.StructType([*schemas.DAILY_UNITS.fields, T.StructField("batch_day", T.DateType()),
-                           T.StructField("run", T.IntegerType())])
-LEDGER_ROWS = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("sale_date", T.DateType()),
-                            T.StructField("sale_month", T.DateType())])
-# What the ledger records of each merged line (sale_month is its folder).
+RUN = T.StructField("run", T.StringType())
+MERGED_DAYS = T.StructType([T.StructField("batch_day", T.DateType()), T.StructField("delivered", T.LongType()), RUN])
+MERGED_UNITS = T.StructType([*schemas.DAILY_UNITS.fields, RUN])
 MERGED_LINES = T.StructType([
     T.StructField("line_id", T.LongType()),
     *[f for f in schemas.TRANS_LINES.fields if f.name in ("store_id", "item_pk", "item_cpk", "quantity")],
-    T.StructField("batch_day", T.DateType()),
     T.StructField("sale_date", T.DateType()),
+    RUN,
     T.StructField("sale_month", T.DateType()),
 ])
 
 
-def _commits(spark: SparkSession, out: str) -> list[dict]:
-    root = f"{out}/_commits"
-    return [json.loads(read_marker(spark, f"{root}/{name}"))
-            for name in list_children(spark, root) if name.startswith("run=")]
+def _merged(spark: SparkSession, out: str, table: str, schema: T.StructType) -> DataFrame:
+    """Rows of the runs that finished."""
+    if not path_exists(spark, f"{out}/days"):
+        return spark.createDataFrame([], schema)
+    finished = spark.read.schema(MERGED_DAYS).parquet(f"{out}/days").select("run").distinct()
+    return spark.read.schema(schema).parquet(f"{out}/{table}").join(finished, "run", "left_semi").select(*schema.fieldNames())
 
 
 def committed_runs(spark: SparkSession, out: str) -> int:
-    """How many merge runs have committed."""
-    return len(_commits(spark, out))
+    """How many merge runs have finished."""
+    return _merged(spark, out, "days", MERGED_DAYS).select("run").distinct().count()
 
 
 def committed_days(spark: SparkSession, out: str) -> dict[dt.date, int]:
-    """The merged posting days with the rows each had."""
-    return {dt.date.fromisoformat(day): rows for c in _commits(spark, out) for day, rows in c["days"].items()}
-
-
-def _read_committed(spark: SparkSession, out: str, table: str, schema: T.StructType) -> DataFrame:
-    """All committed rows of a table in one scan; of ``rows``, from the last whole copy on."""
-    commits = sorted(_commits(spark, out), key=lambda c: c["run"])
-    if table == "rows":
-        whole = [k for k, c in enumerate(commits) if c["run"] % WHOLE_EVERY == WHOLE_EVERY - 1]
-        commits = commits[whole[-1]:] if whole else commits
-    paths = [f"{out}/{table}/run={c['run']:06d}/attempt={c['attempt']}" for c in commits]
-    paths = [p for p in paths if path_exists(spark, p)]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    folders = [T.StructField(name, kind) for name, kind in (("run", T.IntegerType()), ("attempt", T.StringType()))
-               if name not in schema.fieldNames()]
-    rows = spark.read.schema(T.StructType([*schema.fields, *folders])).option("basePath", f"{out}/{table}").parquet(*paths)
-    return rows.select(*schema.fieldNames())
+    """The merged posting days with the valid lines each had."""
+    days = _merged(spark, out, "days", MERGED_DAYS).groupBy("batch_day").agg(F.max("delivered").alias("delivered"))
+    return {row["batch_day"]: row["delivered"] for row in days.collect()}
+
+
+def _sums(units: DataFrame, quantity: str, lines) -> DataFrame:
+    return units.groupBy(*DAY_KEY).agg(F.sum(quantity).cast("decimal(28,3)").alias("units"), lines.alias("lines"))
 
 
 def current_table(spark: SparkSession, out: str) -> DataFrame:
-    """The units table: each key's value after the latest batch that touched it."""
-    rows = _read_committed(spark, out, "rows", TABLE_ROWS)
-    values = ["units", "lines"]
-    latest = rows.groupBy(*DAY_KEY).agg(F.max_by(F.struct(*values), F.struct("run", "batch_day")).alias("_v"))
-    return latest.select(*DAY_KEY, "_v.units", "_v.lines")
+    """The units table after the last merged batch."""
+    return _sums(_merged(spark, out, "units", MERGED_UNITS), "units", F.sum("lines"))
 
 
 def batch_lines(lines: DataFrame) -> DataFrame:
@@ -101,48 +74,19 @@ def batch_lines(lines: DataFrame) -> DataFrame:
         F.trunc(F.to_date("end_ts"), "month").alias("sale_month"))
 
 
-def merge_run(spark: SparkSession, lines: DataFrame, days: dict[dt.date, int], out: str, run: int) -> None:
-    """Merge the batches of ``days`` (consecutive pending posting days with their rows)."""
-    attempt = uuid.uuid4().hex
-    lo, hi = min(days), max(days)
-    run_lines = (batch_lines(lines)
-                 .filter(F.col("batch_day").between(F.lit(lo), F.lit(hi)))
-                 .filter(F.col("batch_day").isin(list(days))))
-    # Copies share posted_at, so one batch holds them all; keep each line once.
-    run_lines = run_lines.dropDuplicates(["line_id"])
-    ledger = _read_committed(spark, out, "ledger", LEDGER_ROWS)
-    new_lines = run_lines.join(ledger, ["sale_month", "sale_date", "line_id"], "left_anti")
-    # The run's new lines are written to the ledger once; the totals are read
-    # back from those files rather than recomputing the scan and anti-join.
-    # Range-partitioned so each write task covers few sale months while a busy
-    # month is still split across tasks.
-    ledger_path = f"{out}/ledger/run={run:06d}/attempt={attempt}"
-    (new_lines.select(*MERGED_LINES.fieldNames()).repartitionByRange("sale_date", "line_id")
-     .write.mode("errorifexists").partitionBy("sale_month").parquet(ledger_path))
-    merged = spark.read.schema(MERGED_LINES).parquet(ledger_path)
-    deltas = merged.groupBy(*DAY_KEY, "batch_day").agg(
-        F.sum("quantity").alias("d_units"), F.count(F.lit(1)).alias("d_lines"))
-    before = current_table(spark, out).select(
-        *DAY_KEY, F.col("units").alias("_units0"), F.col("lines").alias("_lines0"))
-    w = Window.partitionBy(*DAY_KEY).orderBy("batch_day").rowsBetween(Window.unboundedPreceding, 0)
-    running = deltas.join(before, DAY_KEY, "left").select(
-        *DAY_KEY, "batch_day",
-        # units stay NULL while every counted quantity is NULL, as a plain sum would.
-        F.when(F.col("_units0").isNull() & F.sum("d_units").over(w).isNull(), F.lit(None))
-        .otherwise(F.coalesce("_units0", F.lit(0)) + F.coalesce(F.sum("d_units").over(w), F.lit(0)))
-        .cast("decimal(28,3)").alias("units"),
-        (F.coalesce("_lines0", F.lit(0)) + F.sum("d_lines").over(w)).cast("bigint").alias("lines"),
-    )
-    columns = [name for name in TABLE_ROWS.fieldNames() if name != "run"]
-    rows = running.select(*columns)
-    if run % WHOLE_EVERY == WHOLE_EVERY - 1:
-        # Values from before this run, dated before its first batch.
-        earlier = current_table(spark, out).withColumn("batch_day", F.lit(lo - dt.timedelta(days=1)))
-        rows = rows.unionByName(earlier.select(*columns))
-    rows.write.mode("errorifexists").parquet(
-        f"{out}/rows/run={run:06d}/attempt={attempt}")
-    write_marker(spark, f"{out}/_commits/run={run:06d}",
-                 json.dumps({"run": run, "attempt": attempt, "days": {d.isoformat(): n for d, n in days.items()}}))
+def merge_run(spark: SparkSession, lines: DataFrame, days: dict[dt.date, int], out: str) -> None:
+    """Merge the batches of ``days`` (pending posting days with the valid lines each has)."""
+    run = uuid.uuid4().hex
+    posted = batch_lines(lines).filter(F.col("batch_day").between(F.lit(min(days)), F.lit(max(days))) & F.col("batch_day").isin(list(days)))
+    earlier = _merged(spark, out, "lines", MERGED_LINES)
+    new = posted.dropDuplicates(["line_id"]).join(earlier, ["sale_month", "sale_date", "line_id"], "left_anti")
+    # By range, each task writes few months, and a busy month is still split across tasks.
+    (new.withColumn("run", F.lit(run)).select(*MERGED_LINES.fieldNames()).repartitionByRange("sale_date", "line_id")
+     .write.mode("append").partitionBy("sale_month", "run").parquet(f"{out}/lines"))
+    written = spark.read.schema(MERGED_LINES).parquet(f"{out}/lines").filter(F.col("run") == run)
+    _sums(written, "quantity", F.count(F.lit(1))).withColumn("run", F.lit(run)).write.mode("append").parquet(f"{out}/units")
+    finished = spark.createDataFrame([(day, n, run) for day, n in days.items()], MERGED_DAYS)
+    finished.coalesce(1).write.mode("append").parquet(f"{out}/days")
 
 
 def incremental_upsert(spark: SparkSession, lines: DataFrame, out: str, max_batches: int | None = None,
@@ -155,10 +99,6 @@ def incremental_upsert(spark: SparkSession, lines: DataFrame, out: str, max_batc
     done = committed_days(spark, out)
     found = batch_lines(lines).groupBy("batch_day").count().orderBy("batch_day").collect()
     pending = [(r["batch_day"], r["count"]) for r in found if done.get(r["batch_day"]) != r["count"]]
-    if max_batches is not None:
-        pending = pending[:max_batches]
-    run = len(_commits(spark, out))
-    for i in range(0, len(pending), batches_per_run):
-        merge_run(spark, lines, dict(pending[i:i + batches_per_run]), out, run)
-        run += 1
+    for i in range(0, len(pending[:max_batches]), batches_per_run):
+        merge_run(spark, lines, dict(pending[:max_batches][i:i + batches_per_run]), out)
     return current_table(spark, out)

@@ -74,61 +74,55 @@ def test_streaming_item_units_rerun_changes_nothing(spark, small_dir):
     assert first
 
 
-def test_streaming_item_units_with_compaction_equals_the_batch_totals(spark, small_dir, monkeypatch):
+def test_streaming_item_units_equal_the_batch_totals(spark, small_dir):
     from shelfheat.plans import sales as sales_plans
-    from shelfheat.sources import keyed
-    from shelfheat.streaming import lines
 
-    monkeypatch.setattr(lines, "COMPACT_EVERY", 1)
     out = tempfile.mkdtemp(prefix="shelfheat-stream-")
     cols = ["store_id", "item_pk", "item_cpk", "units", "lines"]
     got = sorted(tuple(r) for r in jobs.streaming_item_units(spark, small_dir, out).select(*cols).collect())
-    assert keyed.newest_base(spark, f"{out}/totals") is not None
     want = sorted(tuple(r) for r in sales_plans.sum_item_sales(spark, small_dir).select(*cols).collect())
     assert got == want
 
 
-def test_streaming_heatmap_with_compaction_equals_the_batch_cells(spark, small_dir, monkeypatch):
+def test_streaming_heatmap_equals_the_batch_cells_also_after_a_restart(spark, small_dir):
     from shelfheat.plans import heatmap as heatmap_plans
     from shelfheat.plans.common import tables
-    from shelfheat.streaming import lines
 
-    monkeypatch.setattr(lines, "COMPACT_EVERY", 1)
     out = tempfile.mkdtemp(prefix="shelfheat-stream-")
-    got = sorted(tuple(r) for r in jobs.streaming_shelf_heatmap(spark, small_dir, out).collect())
     want = sorted(tuple(r) for r in heatmap_plans.cells_for(tables(spark, small_dir)).collect())
-    assert got == want
+    for _ in range(2):
+        assert sorted(tuple(r) for r in jobs.streaming_shelf_heatmap(spark, small_dir, out).collect()) == want
 
 
-def test_streaming_item_units_on_the_rocksdb_state_store(spark, small_dir):
-    from shelfheat.plans import sales as sales_plans
+def test_a_repeated_micro_batch_counts_once(spark):
+    from shelfheat.sources import schemas, storage
+    from shelfheat.streaming import lines
 
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        out = tempfile.mkdtemp(prefix="shelfheat-stream-")
-        cols = ["store_id", "item_pk", "item_cpk", "units", "lines"]
-        got = sorted(tuple(r) for r in jobs.streaming_item_units(spark, small_dir, out).select(*cols).collect())
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-    want = sorted(tuple(r) for r in sales_plans.sum_item_sales(spark, small_dir).select(*cols).collect())
-    assert got == want
+    out = tempfile.mkdtemp(prefix="shelfheat-stream-")
+    assert lines.current_item_units(spark, out).count() == 0
+    # Made-up sums; the second micro-batch is written again after a stop.
+    for batch, units in ((0, 5), (1, 7), (1, 7), (2, None)):
+        sums = spark.createDataFrame([(5, 100, 1, units, 2)], "store_id long, item_pk long, item_cpk long, units long, lines long")
+        sums = sums.withColumn("units", F.col("units").cast("decimal(28,3)"))
+        storage.append_batch(sums.select(*schemas.ITEM_UNITS.fieldNames()), f"{out}/item_units", batch)
+    (total,) = lines.current_item_units(spark, out).collect()
+    assert (float(total["units"]), total["lines"]) == (12.0, 6)
 
 
-def test_streaming_layouts_with_compaction_equal_the_batch_layout(spark, small_dir, monkeypatch):
-    from shelfheat.plans import layout as layout_plans
-    from shelfheat.sources import keyed
+def test_starting_a_stream_leaves_the_session_as_it_was(spark, small_dir):
     from shelfheat.streaming import lines
 
-    monkeypatch.setattr(lines, "COMPACT_EVERY", 1)
+    before = spark.conf.get(lines.STATE_STORE, None)
+    jobs.streaming_daily_units(spark, small_dir, tempfile.mkdtemp(prefix="shelfheat-stream-"))
+    assert spark.conf.get(lines.STATE_STORE, None) == before
+
+
+def test_streaming_layouts_equal_the_batch_layout(spark, small_dir):
+    from shelfheat.plans import layout as layout_plans
+
     out = tempfile.mkdtemp(prefix="shelfheat-stream-")
     cols = ["store_id", "display_id", "shelf", "slot", "scan_code"]
     got = sorted(tuple(r) for r in jobs.streaming_scan_layouts(spark, small_dir, out).select(*cols).collect())
-    assert keyed.newest_base(spark, f"{out}/versions") is not None
     want = sorted(tuple(r) for r in layout_plans.display_layout(spark, small_dir).select(*cols).collect())
     assert got == want
 
@@ -160,8 +154,7 @@ def test_lines_count_once_in_any_arrival_order_and_across_restarts(spark):
     assert streams.current_daily_units(spark, daily).count() == 5
 
 
-def test_upsert_merges_lines_added_to_a_merged_day(spark, monkeypatch):
-    monkeypatch.setattr(upsert, "WHOLE_EVERY", 2)
+def test_upsert_merges_lines_added_to_a_merged_day(spark):
     sold = dt.datetime(2024, 3, 1, 10, 0)
     rows = [b.line(k, 5, 100 + k % 2, k, sold, sold, posted=dt.datetime(2024, 3, 1, 10, k)) for k in range(1, 7)]
     out = tempfile.mkdtemp(prefix="shelfheat-upsert-")
@@ -186,6 +179,20 @@ def test_a_repeated_layout_batch_changes_nothing(spark, small_dir):
         assert cells() == before != []
 
 
+def test_an_older_export_arriving_later_changes_nothing(spark, small_dir):
+    from shelfheat.plans import layout as layout_plans
+    from shelfheat.streaming import layouts
+
+    files = SourceTables(spark, small_dir).scan_files
+    middle = files.agg(F.percentile_approx("scan_id", 0.5)).first()[0]
+    out = tempfile.mkdtemp(prefix="shelfheat-layouts-")
+    for batch, part in enumerate((files.filter(F.col("scan_id") > middle), files.filter(F.col("scan_id") <= middle), files)):
+        layouts.apply_exports(spark, part, out, batch)
+    got = sorted(tuple(r) for r in layouts.current_layout(spark, out).collect())
+    columns = layouts.current_layout(spark, out).columns
+    assert got == sorted(tuple(r) for r in layout_plans.display_layout(spark, small_dir).select(columns).collect())
+
+
 def test_a_long_chain_of_shared_codes_is_one_group(spark):
     from shelfheat.operators import catalog
 

@@ -107,8 +107,8 @@ def start_daily_units(spark: SparkSession, source: str, out: str, available_now:
         new = new.withColumn("sale_date", sale_date).withColumn(
             "closes_at", F.date_add(sale_date, CLOSE_AFTER_DAYS).cast("timestamp_ntz")).persist()
         in_time = F.col("posted_at") < F.col("closes_at")
-        append_batch(_sums(new.filter(in_time), DAY_KEY), f"{out}/daily_units", batch_id)
-        append_batch(new.filter(~in_time).select(*schemas.LATE_LINES.fieldNames()), f"{out}/late_lines", batch_id)
+        append_batch(_sums(new.filter(in_time), DAY_KEY), f"{out}/units_by_day", batch_id)
+        append_batch(new.filter(~in_time).select(*schemas.LATE_LINES.fieldNames()), f"{out}/late", batch_id)
         closed = new.agg(F.date_sub(F.to_date(F.max("posted_at")), CLOSE_AFTER_DAYS).alias("closed_through"))
         append_batch(closed, f"{out}/closed_days", batch_id)
         new.unpersist()
@@ -117,9 +117,9 @@ def start_daily_units(spark: SparkSession, source: str, out: str, available_now:
 
 
 def current_daily_units(spark: SparkSession, out: str) -> DataFrame:
-    return _added_up(spark, f"{out}/daily_units", schemas.DAILY_UNITS, DAY_KEY)
+    return _added_up(spark, f"{out}/units_by_day", schemas.DAILY_UNITS, DAY_KEY)
 
 
 def late_lines(spark: SparkSession, out: str) -> DataFrame:
     """Valid lines that were posted after their sale day closed."""
-    return read_batches(spark, f"{out}/late_lines", schemas.LATE_LINES, ["line_id"]).drop("batch")
+    return read_batches(spark, f"{out}/late", schemas.LATE_LINES, ["line_id"]).drop("batch")

@@ -24,9 +24,21 @@ LINE_COLUMNS = ["line_id", "txn_id", "store_id", "item_pk", "item_cpk", "quantit
                 "end_ts", "line_type", "line_void", "txn_void", "posted_at"]
 
 
+def shuffle_parts(rows: DataFrame) -> int:
+    """How many parts the session shuffles into.
+
+    Given to a repartition outright, the number is kept. Otherwise adaptive execution joins parts until
+    each holds tens of megabytes of packed rows: millions of narrow lines, whose hash tables take a gigabyte a task.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line_id once (repeated deliveries are identical rows)."""
-    return lines.dropDuplicates(["line_id"])
+    """Each line_id once (repeated deliveries are identical rows).
+
+    Few lines are repeated, so they are dealt out first and not gathered in the tasks that read them.
+    """
+    return lines.repartition(shuffle_parts(lines), "line_id").dropDuplicates(["line_id"])
 
 
 def filter_store(lines: DataFrame, store_ids: Iterable[int] | DataFrame) -> DataFrame:
@@ -78,6 +90,11 @@ def total_units(lines: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
+def total_day_units(lines: DataFrame, by: list[str]) -> DataFrame:
+    """total_units for groups of a few lines each, such as an item's day, which are not worth summing up before the shuffle."""
+    return total_units(lines.repartition(shuffle_parts(lines), *by), by)
+
+
 def sum_item_sales(lines: DataFrame) -> DataFrame:
     """Valid-line totals per (store_id, item_pk, item_cpk) of already filtered lines."""
     narrow = keyed(lines).select("line_id", *SALE_KEY, "quantity")
@@ -127,4 +144,4 @@ def period_day_units(lines: DataFrame, excluded_types: Iterable[int] = EXCLUDED_
         "line_id", *SALE_KEY, "quantity",
         F.to_date("start_ts").alias("start_day"),
         effective_end_day(F.col("end_ts")).alias("end_day"))
-    return total_units(distinct_lines(valid), [*SALE_KEY, "start_day", "end_day"])
+    return total_day_units(distinct_lines(valid), [*SALE_KEY, "start_day", "end_day"])

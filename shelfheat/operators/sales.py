@@ -130,7 +130,7 @@ def daily_item_units(lines: DataFrame, excluded_types: Iterable[int] = EXCLUDED_
     """Valid units and lines per store, item and sale_date (the date of end_ts)."""
     valid = keyed(filter_valid_sales(lines, excluded_types)).select(
         "line_id", *SALE_KEY, "quantity", F.to_date("end_ts").alias("sale_date"))
-    return total_units(distinct_lines(valid), [*SALE_KEY, "sale_date"])
+    return total_day_units(distinct_lines(valid), [*SALE_KEY, "sale_date"])
 
 
 def period_day_units(lines: DataFrame, excluded_types: Iterable[int] = EXCLUDED_LINE_TYPES) -> DataFrame:

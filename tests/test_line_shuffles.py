@@ -23,3 +23,9 @@ def test_period_totals_use_all_parts(spark):
     totals = sales.period_day_units(_lines(spark))
     assert _parts(totals) == _parts(sales.distinct_lines(_lines(spark))) == sales.shuffle_parts(totals) > 1
     assert sum(row.lines for row in totals.collect()) == 40
+
+
+def test_daily_totals_use_all_parts(spark):
+    totals = sales.daily_item_units(_lines(spark))
+    assert _parts(totals) == sales.shuffle_parts(totals)
+    assert sum(row.lines for row in totals.collect()) == 40

@@ -8,11 +8,16 @@ import re
 import pyarrow.fs
 
 
-def open_file(path: str, mode: str):
-    """A binary file of any storage that Arrow knows, opened to read ('rb') or write ('wb')."""
+def located(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The storage of ``path``, any that Arrow knows, and the path's name there."""
     uri = path if re.match(r"[a-zA-Z][\w+.-]*:", path) else f"file://{path}"
     # A URI of the local file system may also have a single slash.
-    files, name = pyarrow.fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", uri))
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", uri))
+
+
+def open_file(path: str, mode: str):
+    """A binary file of any storage that Arrow knows, opened to read ('rb') or write ('wb')."""
+    files, name = located(path)
     if mode == "rb":
         return files.open_input_file(name)
     files.create_dir(posixpath.dirname(name), recursive=True)

@@ -57,8 +57,8 @@ def page(title: Column, display: Column, first_day: Column, last_day: Column, wi
     )
 
 
-def gathered(cell_markup: DataFrame, keys: list[str]) -> DataFrame:
-    """Per report, its width and its cells' markup in row-major order.
+def gathered(cell_markup: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """Per report, its width and its cells' markup in row-major order, and ``more`` aggregates of its cells.
 
     A display holds at most one export file's worth of cells.
     """
@@ -66,6 +66,7 @@ def gathered(cell_markup: DataFrame, keys: list[str]) -> DataFrame:
         F.max("slot").cast("int").alias("width"),
         F.array_join(F.transform(
             F.array_sort(F.collect_list(F.struct("shelf", "slot", "cell_html"))), lambda c: c["cell_html"]), "").alias("body"),
+        *more,
     )
 
 
@@ -85,11 +86,11 @@ def request_reports(cells: DataFrame, requests: DataFrame, stores: DataFrame,
     ``cells`` are heat-map cells with ``request_id``; ``requests`` have their resolved periods.
     """
     keys = ["request_id", *DISPLAY]
-    markup = cells.select(*keys, "shelf", "slot", cell_html(link_base).alias("cell_html"))
-    products = cells.groupBy(*keys).agg(F.count_if(~F.col("is_filler")).alias("products"))
+    markup = cells.select(*keys, "shelf", "slot", "is_filler", cell_html(link_base).alias("cell_html"))
+    products = F.count_if(~F.col("is_filler")).alias("products")
     periods = requests.select("request_id", F.to_date("period_start").alias("period_from"),
                               F.to_date("period_end").alias("period_to"))
-    titled = (gathered(markup, keys).join(products, keys).join(periods, "request_id")
+    titled = (gathered(markup, keys, products).join(periods, "request_id")
               .join(stores.select("store_id", "title"), "store_id", "left")
               .withColumn("title", F.coalesce("title", F.lit(""))))
     html = page(F.col("title"), F.col("display_id"), F.col("period_from"), F.col("period_to"), F.col("width"), F.col("body"))

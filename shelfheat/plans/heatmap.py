@@ -121,9 +121,7 @@ def request_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
     _write_invalid_requests(t, out)
     reports = report.request_reports(request_cells(t), per.resolve_periods(t.period_requests), t.stores)
     table = storage.replace_table(reports, f"{out}/table")
-    documents = table.select("request_id", "store_id", "display_id", "html")
-    storage.write_snapshot(documents.repartition("request_id", "display_id"), f"{out}/documents", fmt="text",
-                           partition_by=["request_id", "store_id", "display_id"])
+    storage.write_documents(table, f"{out}/documents", "html", ["request_id", "store_id", "display_id"])
     return table
 
 

@@ -15,6 +15,8 @@ either setting gets a fresh scratch folder of its own.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import re
 import tempfile
 import uuid
 
@@ -22,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfheat.llm.files import located, open_file
+
 OUTPUT_DIR_CONF = "spark.shelfheat.outputDir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 # Scratch folder of a local-mode session without a checkpoint folder; kept in
@@ -129,6 +133,37 @@ def write_snapshot(df: DataFrame, root: str, fmt: str = "parquet",
     return path
 
 
+def folder_value(value) -> str:
+    """A column's value in a folder's name, as Spark names the folders of partitions."""
+    if value is None or value == "":
+        return "__HIVE_DEFAULT_PARTITION__"
+    return re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda found: f"%{ord(found[0]):02X}", str(value))
+
+
+def write_documents(df: DataFrame, root: str, text: str, folders: list[str]) -> str:
+    """Write each row's ``text`` to a file of its own as a new snapshot at ``root``; returns its path.
+
+    The columns ``folders`` name a document's folder, as with ``partition_by``. Tasks create the files themselves:
+    Spark's writers take tens of milliseconds for a folder's file, and the driver then moves all files one by one.
+    A file has its text's digest as its name, so a repeated task writes the same files again.
+    """
+    path = f"{root.rstrip('/')}/{new_snapshot_name()}"
+
+    def write(rows) -> None:
+        files, base = located(path)
+        for row in rows:
+            folder = "/".join([base, *(f"{name}={folder_value(row[name])}" for name in folders)])
+            document = f"{row[text]}\n".encode()
+            files.create_dir(folder, recursive=True)
+            with files.open_output_stream(f"{folder}/{hashlib.sha256(document).hexdigest()}.txt", compression=None) as out:
+                out.write(document)
+
+    df.select(*folders, text).foreachPartition(write)
+    # Readers take the snapshot for complete from now on.
+    open_file(f"{path}/_SUCCESS", "wb").close()
+    return path
+
+
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """Path of the newest committed snapshot of the table at ``root``."""
     committed = [

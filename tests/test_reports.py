@@ -72,3 +72,17 @@ def test_rows_set_aside_are_written(spark, small_dir):
     assert storage.read_current(spark, f"{out}/requests").count() == requests.filter("NOT valid").count()
     heatmap.shelf_heatmap(spark, small_dir, f"{out}/cells")
     assert "reason" in storage.read_current(spark, f"{out}/cells-quarantine").columns
+
+
+def test_documents_are_files_of_their_own_in_partition_folders(spark):
+    from shelfheat.sources import storage
+
+    # Made up for the test: names that folders can't hold as they are.
+    rows = [(1, "tea", "<p>a</p>"), (1, "café / 50%", "<p>b</p>"), (2, "a=b #1?", "<p>ü</p>"), (2, None, "<p>c</p>")]
+    out = tempfile.mkdtemp(prefix="shelfheat-documents-")
+    path = storage.write_documents(spark.createDataFrame(rows, "store_id INT, display_id STRING, html STRING"), out, "html", ["store_id", "display_id"])
+    assert storage.current_snapshot(spark, out) == path
+    written = spark.read.text(path)
+    assert sorted(map(str, written.select("store_id", "display_id", "value").collect())) == sorted(
+        map(str, spark.createDataFrame(rows, "store_id INT, display_id STRING, value STRING").collect()))
+    assert len(written.inputFiles()) == len(rows)

@@ -26,7 +26,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     date-partitioned output to a few files per date however large a day is.
     """
     dated = lines.withColumn("sale_date", F.to_date("end_ts"))
-    return dated.repartitionByRange("sale_date", "line_id").dropDuplicates(["sale_date", "line_id"])
+    return dated.repartitionByRange(sales.shuffle_parts(lines), "sale_date", "line_id").dropDuplicates(["sale_date", "line_id"])
 
 
 def ingest_trans_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -29,3 +29,11 @@ def test_daily_totals_use_all_parts(spark):
     totals = sales.daily_item_units(_lines(spark))
     assert _parts(totals) == sales.shuffle_parts(totals)
     assert sum(row.lines for row in totals.collect()) == 40
+
+
+def test_clean_lines_use_all_parts(spark):
+    from shelfheat.plans.sales import clean_lines
+
+    clean = clean_lines(_lines(spark))
+    assert _parts(clean) == sales.shuffle_parts(clean)
+    assert clean.count() == 40

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfheat.operators import grid
 from shelfheat.operators import periods as per
 from shelfheat.operators import report
-from shelfheat.operators.layout import ingest_scan_files
+from shelfheat.operators.layout import DISPLAY, ingest_scan_files
+from shelfheat.operators.sales import shuffle_parts
 from shelfheat.plans import reference_views as rv
 from shelfheat.plans.common import REPORT_PERIOD, facings, facings_with_units, period_columns, tables
 from shelfheat.plans.sales import REQUEST_SALES, RESOLVED_REQUESTS, sales_for_requests
@@ -86,7 +87,9 @@ def request_cells(t: SourceTables, asked: DataFrame | None = None) -> DataFrame:
         resolved = resolved.join(asked, "request_id", "left_semi")
     fac = facings(t).join(resolved.filter("valid").select("request_id", "store_id"), "store_id")
     units = sales_for_requests(resolved, t.trans_lines)
-    return grid.heatmap_cells(_attach_request_sales(fac, units), group=["request_id"])
+    # Many requests may ask for a store's displays, so their cells keep all parts of the shuffle.
+    shown = _attach_request_sales(fac, units).repartition(shuffle_parts(fac), "request_id", *DISPLAY)
+    return grid.heatmap_cells(shown, group=["request_id"])
 
 
 def _attach_request_sales(fac: DataFrame, units: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ def request_heatmaps(spark: SparkSession, data_dir: str, out_dir: str | None = N
     _write_invalid_requests(t, out)
     cells = request_cells(t)
     # One task per request folder (a request covers one store's displays).
-    path = storage.write_snapshot(cells.repartition("request_id"), f"{out}/cells", partition_by=["request_id"])
+    path = storage.write_snapshot(cells.repartition(shuffle_parts(cells), "request_id"), f"{out}/cells", partition_by=["request_id"])
     return storage.read_written(spark, path, cells.schema)
 
 

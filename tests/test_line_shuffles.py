@@ -37,3 +37,10 @@ def test_clean_lines_use_all_parts(spark):
     clean = clean_lines(_lines(spark))
     assert _parts(clean) == sales.shuffle_parts(clean)
     assert clean.count() == 40
+
+
+def test_request_cells_use_all_parts(spark, small_dir):
+    from shelfheat.plans import common, heatmap
+
+    cells = heatmap.request_cells(common.tables(spark, small_dir))
+    assert _parts(cells) == sales.shuffle_parts(cells)

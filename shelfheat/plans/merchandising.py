@@ -230,7 +230,7 @@ def weekly_display_units(spark: SparkSession, data_dir: str, days: tuple[dt.date
     items = identified_items(facings(t))
     daily = sales.daily_item_units(sales.on_days(t.trans_lines, *days) if days else t.trans_lines)
     joined = daily.join(items, sales.SALE_KEY).withColumn("week_start", F.date_trunc("week", "sale_date").cast("date"))
-    return joined.groupBy(*DISPLAY, "week_start").agg(
+    return joined.repartition(sales.shuffle_parts(joined), *DISPLAY, "week_start").groupBy(*DISPLAY, "week_start").agg(
         F.sum("units").cast("decimal(28,3)").alias("units"),
         F.countDistinct(*ITEM).alias("items_sold"),
     )

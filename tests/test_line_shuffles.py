@@ -44,3 +44,10 @@ def test_request_cells_use_all_parts(spark, small_dir):
 
     cells = heatmap.request_cells(common.tables(spark, small_dir))
     assert _parts(cells) == sales.shuffle_parts(cells)
+
+
+def test_weekly_display_units_use_all_parts(spark, small_dir):
+    from shelfheat.plans import merchandising
+
+    weekly = merchandising.weekly_display_units(spark, small_dir)
+    assert _parts(weekly) == sales.shuffle_parts(weekly)

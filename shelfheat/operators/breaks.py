@@ -76,7 +76,9 @@ def sales_level_breaks(lines: DataFrame, first_week: dt.date, weeks: int) -> Dat
     """
     days = sales.daily_item_units(sales.on_days(lines, first_week, first_week + dt.timedelta(days=7 * weeks - 1)))
     week = F.floor(F.datediff("sale_date", F.lit(first_week)) / 7).cast("int")
-    weekly = days.groupBy(*sales.SALE_KEY, week.alias("week")).agg(F.sum("units").cast("double").alias("units"))
+    # An item's days, at most seven a week, meet in one part and are summed up and gathered there.
+    dealt = days.repartition(sales.shuffle_parts(days), *sales.SALE_KEY)
+    weekly = dealt.groupBy(*sales.SALE_KEY, week.alias("week")).agg(F.sum("units").cast("double").alias("units"))
     series = weekly.groupBy(*sales.SALE_KEY).agg(F.collect_list(F.struct("week", "units")).alias("sold"))
     found = series.select(*sales.SALE_KEY, F.inline(_breaks_udf(weeks)("sold")))
     return found.select(*sales.SALE_KEY, F.date_add(F.lit(first_week), 7 * F.col("week")).alias("week_start"), "mean_before", "mean_after")

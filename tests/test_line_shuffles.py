@@ -51,3 +51,10 @@ def test_weekly_display_units_use_all_parts(spark, small_dir):
 
     weekly = merchandising.weekly_display_units(spark, small_dir)
     assert _parts(weekly) == sales.shuffle_parts(weekly)
+
+
+def test_level_breaks_use_all_parts(spark):
+    from shelfheat.operators import breaks
+
+    found = breaks.sales_level_breaks(_lines(spark), dt.date(2024, 1, 1), 20)
+    assert _parts(found) == sales.shuffle_parts(found)

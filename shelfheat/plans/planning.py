@@ -130,7 +130,9 @@ def request_heatmap_changes(spark: SparkSession, data_dir: str, out_dir: str | N
     def of(first: bool, column: str) -> Column:
         return F.max(F.when(F.col("is_first") == first, F.col(column)))
 
-    pairs = sides.join(cells, "request_id").groupBy("comparison_id", *DISPLAY, "shelf", "slot", *ITEM).agg(
+    # A display's cells of one comparison meet in one part, in which they are paired and ranked.
+    compared = sides.join(cells, "request_id").repartition(sales.shuffle_parts(cells), "comparison_id", *DISPLAY)
+    pairs = compared.groupBy("comparison_id", *DISPLAY, "shelf", "slot", *ITEM).agg(
         of(True, "units").alias("first_units"), of(False, "units").alias("second_units"),
         of(True, "heat").alias("first_heat"), of(False, "heat").alias("second_heat"))
     largest_first = Window.partitionBy("comparison_id", *DISPLAY).orderBy(F.abs("move").desc())

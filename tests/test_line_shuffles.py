@@ -58,3 +58,10 @@ def test_level_breaks_use_all_parts(spark):
 
     found = breaks.sales_level_breaks(_lines(spark), dt.date(2024, 1, 1), 20)
     assert _parts(found) == sales.shuffle_parts(found)
+
+
+def test_compared_heat_maps_use_all_parts(spark, small_dir):
+    from shelfheat.plans import planning
+
+    changes = planning.request_heatmap_changes(spark, small_dir)
+    assert _parts(changes) == sales.shuffle_parts(changes)

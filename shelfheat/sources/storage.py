@@ -106,15 +106,18 @@ def append_batch(df: DataFrame, root: str, batch: int) -> None:
     df.withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(root)
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
+                 together: list[str] | None = None) -> DataFrame:
     """The rows that micro-batches appended, one for each value of ``keys``.
 
-    A micro-batch repeated after a stop appends the same rows again, which this undoes.
+    A micro-batch repeated after a stop appends the same rows again, which this undoes. Rows that
+    agree in ``together`` (some of the keys; default: all) lie in one of the session's shuffle parts.
     """
     numbered = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
     if not path_exists(spark, root):
         return spark.createDataFrame([], numbered)
-    return spark.read.schema(numbered).parquet(root).dropDuplicates(keys)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return spark.read.schema(numbered).parquet(root).repartition(parts, *(together or keys)).dropDuplicates(keys)
 
 
 def new_snapshot_name() -> str:

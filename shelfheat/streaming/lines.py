@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfheat.functions.periods import in_period, ts_literal
-from shelfheat.operators.sales import SALE_KEY, keyed, valid_condition
+from shelfheat.operators.sales import SALE_KEY, keyed, shuffle_parts, valid_condition
 from shelfheat.sources import schemas
 from shelfheat.sources.storage import append_batch, read_batches
 
@@ -51,7 +51,8 @@ def _sums(lines: DataFrame, keys: list[str]) -> DataFrame:
 
 def _added_up(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """Per key, the total of what the micro-batches appended."""
-    return read_batches(spark, root, schema, ["batch", *keys]).groupBy(*keys).agg(
+    # A key's rows are few and meet in one part, so they need no second shuffle to be added up.
+    return read_batches(spark, root, schema, ["batch", *keys], keys).groupBy(*keys).agg(
         F.sum("units").cast("decimal(28,3)").alias("units"), F.sum("lines").alias("lines"))
 
 
@@ -107,7 +108,8 @@ def start_daily_units(spark: SparkSession, source: str, out: str, available_now:
         new = new.withColumn("sale_date", sale_date).withColumn(
             "closes_at", F.date_add(sale_date, CLOSE_AFTER_DAYS).cast("timestamp_ntz")).persist()
         in_time = F.col("posted_at") < F.col("closes_at")
-        append_batch(_sums(new.filter(in_time), DAY_KEY), f"{out}/units_by_day", batch_id)
+        by_day = new.filter(in_time).repartition(shuffle_parts(new), *DAY_KEY)
+        append_batch(_sums(by_day, DAY_KEY), f"{out}/units_by_day", batch_id)
         append_batch(new.filter(~in_time).select(*schemas.LATE_LINES.fieldNames()), f"{out}/late", batch_id)
         closed = new.agg(F.date_sub(F.to_date(F.max("posted_at")), CLOSE_AFTER_DAYS).alias("closed_through"))
         append_batch(closed, f"{out}/closed_days", batch_id)

@@ -65,3 +65,15 @@ def test_compared_heat_maps_use_all_parts(spark, small_dir):
 
     changes = planning.request_heatmap_changes(spark, small_dir)
     assert _parts(changes) == sales.shuffle_parts(changes)
+
+
+def test_streamed_totals_use_all_parts(spark, tmp_path):
+    from shelfheat.sources import schemas, storage
+    from shelfheat.streaming import lines
+
+    daily = sales.daily_item_units(_lines(spark))
+    storage.append_batch(daily, f"{tmp_path}/units_by_day", 0)
+    storage.append_batch(daily, f"{tmp_path}/units_by_day", 1)
+    totals = lines.current_daily_units(spark, str(tmp_path))
+    assert _parts(totals) == sales.shuffle_parts(totals) and totals.columns == schemas.DAILY_UNITS.fieldNames()
+    assert sum(row.lines for row in totals.collect()) == 80

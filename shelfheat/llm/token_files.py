@@ -88,15 +88,15 @@ def write_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> Da
     folder, end = new_folder(docs, "token-files"), np.array([end_id], IDS).tobytes()
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, place = encoder(tokenizer).encode, TaskContext.get().partitionId()
+        encode_all, place = encoder(tokenizer).encode_all, TaskContext.get().partitionId()
         file = f"{folder}/{place:06d}-{uuid.uuid4().hex}.ids.zst"
         stream, n_tokens, first, last = None, 0, None, None
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, ids in zip(batch["doc_id"], encode_all(batch["text"])):
                 if stream is None:
                     stream, first = open_file(file, "wb"), doc_id
                     writer = FrameWriter(stream)
-                ids, last = encode(text) + end, doc_id
+                ids, last = ids + end, doc_id
                 writer.add(doc_id, ids)
                 n_tokens += len(ids) // IDS.itemsize
         if stream is not None:

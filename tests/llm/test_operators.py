@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from shelfheat.llm import (
     chat, decontamination, fertility, language_model, near_copies, packing, shared_lines, token_files, toxicity, warc,
 )
-from shelfheat.llm.encoding import IDS, encoder, tokenizer_path
+from shelfheat.llm.encoding import IDS, SuffixedPieceEncoder, encoder, tokenizer_path
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, n_words string, component_id int"
 WORDS = "the of and wall river stone ñandú über 中文 light seven paper idea 42".split()
@@ -54,6 +54,17 @@ def test_pieces_encode_as_the_tokenizer_does(name):
         assert encode.encode(text) == encode.encode_whole(text), repr(text)
 
 
+def test_texts_encoded_together_merge_each_piece_once(monkeypatch):
+    merged, merge = [], SuffixedPieceEncoder._word
+    monkeypatch.setattr(SuffixedPieceEncoder, "_word", lambda self, word: merged.append(word) or merge(self, word))
+    monkeypatch.setattr("shelfheat.llm.encoding._TOGETHER", 60)  # several groups, and a text beyond one
+    together = encoder(tokenizer_path("word_bpe_49k.json"))
+    texts = ["Paper, seven\n\npapers.", None, "", "PAPER;  it's “seven”\tpapers", "seven papers. " * 9, "Über 12 papers"]
+    assert list(together.encode_all(texts)) == [together.encode_whole(text or "") for text in texts]
+    pieces = ["paper", ",", "seven", "papers", ".", ";", "it", "'s", "“", "”", "über", "1", "2"]
+    assert sorted(filter(None, merged)) == sorted(pieces)
+
+
 def test_contamination_equals_a_search_for_every_window(spark, docs, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", 400)  # several blocks
     items = [(1, " ".join(TEXTS[20].split()[3:30])), (2, TEXTS[9]), (3, "seven paper"), (4, None), (5, "..."), (6, "Seven, PAPER!")]
